@@ -77,12 +77,14 @@ def prefix_scan(
     keys: Sequence[str] = (),
     inclusive: bool = True,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    then: Sequence[str] = (),
 ) -> DataFrame:
     """Add one column per spec: its aggregate over the earlier rows of the key.
 
-    ``inclusive`` includes the current row.  Rows that tie on ``order`` are
-    taken in an arbitrary but consistent order, so callers use a unique order
-    (or ties between identical rows, where the choice cannot show).
+    ``order`` is an integer column; ``then`` breaks its ties.  ``inclusive``
+    includes the current row.  Rows that still tie are taken in an arbitrary
+    order, so callers use a unique order (or ties between identical rows,
+    where the choice cannot show).
     """
     if bucket_rows < 1:
         raise ValueError("bucket_rows must be positive")
@@ -92,7 +94,7 @@ def prefix_scan(
     data = df.withColumn(_BUCKET, F.expr(f"`{order}` div {int(bucket_rows)}")).withColumns(vals)
 
     frame_end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(*keys, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    w_local = Window.partitionBy(*keys, _BUCKET).orderBy(order, *then).rowsBetween(Window.unboundedPreceding, frame_end)
     local = data.withColumns(
         {f"__scan_l{i}": _agg(s.kind, F.col(f"__scan_v{i}")).over(w_local) for i, s in enumerate(specs)}
     )
