@@ -24,3 +24,6 @@ def insert_employees(spark: SparkSession, folder: str, url: str, user: str | Non
 def jdbc_insert_employees(spark: SparkSession, folder: str) -> DataFrame:
     """What one run into an empty ``emp`` table leaves there: every input row, as it is."""
     return employee_rows(spark, folder)
+
+
+JDBC_INSERT_EMPLOYEES_SQL = "SELECT name, age, dates FROM employees"

@@ -135,3 +135,65 @@ def co_flat_map_shared_state(spark: SparkSession, folder: str) -> DataFrame:
     ordered = both.withColumn("__arrival", F.col("seq") * 2 + F.col("side_no"))
     seen = prefix_scan(ordered, "__arrival", [Prefix("seen", "count")], keys=["token"], then=["pos"])
     return seen.select("side", "seq", "pos", "token", "seen")
+
+
+# ----------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+MAP_DOUBLE_SQL = "SELECT seq, value, value::BIGINT * 2 AS doubled FROM int_feeds"
+
+UNION_FEEDS_SQL = """
+SELECT seq, feed, value FROM int_feeds WHERE feed = 'first'
+UNION ALL
+SELECT seq, feed, value FROM int_feeds WHERE feed = 'second'
+"""
+
+SPLIT_SELECT_OTHER_SQL = "SELECT seq, feed, value FROM int_feeds WHERE value IS NULL OR value <> 2"
+
+_MULTI_TAGS = """
+WITH t AS (
+  SELECT seq, value, list_filter([CASE WHEN value % 2 = 0 THEN 'even' END,
+                                  CASE WHEN value >= 100 THEN 'large' END,
+                                  CASE WHEN value < 0 THEN 'negative' END], lambda x: x IS NOT NULL) AS l
+  FROM int_feeds
+),
+tagged AS (SELECT seq, value, CASE WHEN len(l) = 0 THEN ['other'] ELSE l END AS tags FROM t)
+"""
+
+SPLIT_MULTI_TAG_SQL = _MULTI_TAGS + "SELECT seq, value, tags FROM tagged"
+
+SELECT_TAGS_SQL = _MULTI_TAGS + """
+SELECT seq, value, tags FROM tagged WHERE list_contains(tags, 'even') OR list_contains(tags, 'negative')
+"""
+
+SHARD_PARITY_FLAT_MAP_SQL = """
+WITH d AS (SELECT seq, value, ((row_number() OVER (ORDER BY seq)) % 2)::INTEGER AS shard FROM int_feeds)
+SELECT seq, shard, value FROM d WHERE value % 2 = shard
+"""
+
+CUSTOM_PARTITION_SQL = """
+SELECT seq, value, coalesce(((value % 3) + 3) % 3, 0)::INTEGER AS partition FROM int_feeds
+"""
+
+PARALLEL_TEXT_WRITE_SQL = """
+WITH d AS (SELECT value, ((row_number() OVER (ORDER BY seq)) % 2)::INTEGER + 1 AS file_no FROM int_feeds)
+SELECT file_no, value::VARCHAR AS line FROM d WHERE value IS NOT NULL
+"""
+
+LITERAL_ROWS_SQL = """
+SELECT CASE WHEN feed = 'first' THEN 'fromCollection' ELSE 'fromElements' END AS source,
+       row_number() OVER (PARTITION BY feed ORDER BY seq) - 1 AS pos, value
+FROM int_feeds
+"""
+
+LONG_SEQUENCE_SQL = "SELECT range AS value FROM range(0, (SELECT count(*) FROM int_feeds) + 1)"
+
+GENERATED_SERIES_SQL = "SELECT range::INTEGER AS value FROM range(1, (SELECT count(*) FROM int_feeds) + 1)"
+
+COUNTER_SOURCE_SQL = "SELECT range AS value FROM range(0, (SELECT count(*) FROM int_feeds))"
+
+CO_MAP_STREAMS_SQL = """
+SELECT 'left' AS side, seq, value::VARCHAR AS text FROM int_feeds
+UNION ALL
+SELECT 'right' AS side, seq, value AS text FROM kv_lines
+"""

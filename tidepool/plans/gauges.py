@@ -81,3 +81,56 @@ def alert_documents(alerts: DataFrame, index: str) -> DataFrame:
 def alerts_to_search_index(spark: SparkSession, folder: str, index: str = "gauge_alerts") -> DataFrame:
     """The keyed alerts as search-index actions (send them with ``sinks.search.send_bulk``)."""
     return alert_documents(threshold_alerts_keyed(spark, folder), index)
+
+
+# ----------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): the alert and window rules as plain window-function SQL.
+
+_GAUGE_ROWS = "WITH r AS (SELECT DISTINCT seq, key, value, ts FROM gauge_readings)"
+
+THRESHOLD_ALERTS_KEYED_SQL = _GAUGE_ROWS + """,
+h AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq) - 1 AS p FROM r WHERE value >= 400),
+g AS (SELECT key, count(*) AS c, max(seq) AS fired_seq, list(value ORDER BY seq) AS vals FROM h GROUP BY key, p // 3)
+SELECT key, fired_seq, vals AS "values" FROM g WHERE c = 3
+"""
+
+THRESHOLD_ALERTS_CHECKPOINTED_SQL = _GAUGE_ROWS + """,
+h AS (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS p FROM r WHERE value >= 400),
+g AS (
+  SELECT p // 3 + 1 AS alert_no, count(*) AS c, max(seq) AS fired_seq,
+         list(struct_pack(key := key, value := value) ORDER BY seq) AS records
+  FROM h GROUP BY p // 3
+)
+SELECT alert_no, fired_seq, records FROM g WHERE c = 3
+"""
+
+COUNT_WINDOW_SQL = _GAUGE_ROWS + """,
+h AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq) - 1 AS p FROM r),
+g AS (
+  SELECT key, p // 5 + 1 AS window_no, count(*) AS c, min(seq) AS first_seq, max(seq) AS last_seq,
+         sum(value)::BIGINT AS total, max(value) AS max_value
+  FROM h GROUP BY key, p // 5
+)
+SELECT key, window_no, first_seq, last_seq, total, max_value FROM g WHERE c = 5
+"""
+
+GAUGE_WINDOW_MAX_SQL = _GAUGE_ROWS + """,
+w AS (
+  SELECT *, epoch_ms(ts) AS ms,
+         max(epoch_ms(ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm
+  FROM r
+),
+x AS (SELECT *, ms - (((ms % 10000) + 10000) % 10000) AS ws FROM w)
+SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end,
+       count(*) AS n, max(value) AS max_value, count(*) FILTER (WHERE value >= 400) AS hits
+FROM x WHERE wm IS NULL OR ws + 10000 - 1 > wm
+GROUP BY key, ws
+"""
+
+ALERTS_TO_SEARCH_INDEX_SQL = _GAUGE_ROWS + """,
+h AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq) - 1 AS p FROM r WHERE value >= 400),
+g AS (SELECT key, count(*) AS c, max(seq) AS fired_seq, list(value ORDER BY seq) AS vals FROM h GROUP BY key, p // 3)
+SELECT fired_seq::VARCHAR AS id, 'gauge_alerts' AS "index",
+       to_json(struct_pack(key := key, "values" := vals)) AS source
+FROM g WHERE c = 3
+"""

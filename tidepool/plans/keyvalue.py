@@ -50,3 +50,43 @@ def labelled_result_lines(spark: SparkSession, folder: str, label: str | None =
     """Running arg-min results rendered like a print: ``label> (key,min_value)``."""
     res = running_min_by_key(spark, folder)
     return res.select("seq", tuple_lines("key", "min_value", label=label).alias("line"))
+
+
+# ----------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): the strict line parser and the per-key aggregates.
+
+_PARSED = r"""
+WITH f AS (
+  SELECT seq,
+         CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(lower(value), ' '), ' ') END AS parts
+  FROM kv_lines
+),
+p AS (
+  SELECT seq, parts[1] AS k,
+         CASE WHEN len(parts) >= 2 AND regexp_full_match(parts[2], '[+-]?[0-9]+') THEN TRY_CAST(parts[2] AS INTEGER) END AS v
+  FROM f
+),
+parsed AS (SELECT seq, CASE WHEN v IS NOT NULL THEN k END AS key, v AS value, v IS NULL AS bad FROM p),
+good AS (SELECT seq, key, value FROM parsed WHERE NOT bad)
+"""
+
+PARSE_KEY_VALUE_LINES_SQL = _PARSED + "SELECT seq, key, value, bad FROM parsed"
+
+_RUNNING_MIN = _PARSED + """,
+m AS (
+  SELECT seq, key, min(struct_pack(v := value, s := seq)) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS best
+  FROM good
+)
+"""
+
+RUNNING_MIN_BY_KEY_SQL = _RUNNING_MIN + "SELECT seq, key, best.v AS min_value, best.s AS min_seq FROM m"
+
+LABELLED_RESULT_LINES_SQL = _RUNNING_MIN + "SELECT seq, '(' || key || ',' || best.v::VARCHAR || ')' AS line FROM m"
+
+RUNNING_SUM_BY_KEY_SQL = _PARSED + """
+SELECT seq, key, (sum(value) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING))::BIGINT AS running_sum
+FROM good
+"""
+
+GROUPED_SUM_BY_KEY_SQL = _PARSED + "SELECT key, sum(value)::BIGINT AS total, count(*) AS n FROM good GROUP BY key"

@@ -166,3 +166,88 @@ def sensor_temperature_alerts(spark: SparkSession, folder: str, threshold: float
         F.col("hits")[0]["times"].alias("first_time"),
         F.element_at("hits", -1)["times"].alias("last_time"),
     )
+
+
+# ----------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names).  Each states the
+# same rule in plain window-function SQL over one ordered table, as an independent check.
+
+_SENSOR_WATERMARKED = """
+WITH r AS (SELECT DISTINCT seq, sensor_id, times, temperature FROM sensor_readings),
+w AS (
+  SELECT *, max(times) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm
+  FROM r
+)"""
+
+TUMBLING_WINDOW_SUM_SQL = _SENSOR_WATERMARKED + """
+, x AS (SELECT *, times - (((times % 6000) + 6000) % 6000) AS ws FROM w)
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 6000) * 1000) AS window_end,
+       count(*) AS n, sum(temperature) AS total, max(temperature) AS max_temperature
+FROM x WHERE wm IS NULL OR ws + 6000 - 1 > wm
+GROUP BY sensor_id, ws
+"""
+
+TUMBLING_OFFSET_WINDOW_SQL = _SENSOR_WATERMARKED + """
+, x AS (SELECT *, times - ((((times - 2000) % 6000) + 6000) % 6000) AS ws FROM w)
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 6000) * 1000) AS window_end,
+       count(*) AS n, sum(temperature) AS total
+FROM x WHERE wm IS NULL OR ws + 6000 - 1 > wm
+GROUP BY sensor_id, ws
+"""
+
+SLIDING_WINDOW_SQL = _SENSOR_WATERMARKED + """
+, x AS (SELECT *, times - (((times % 2000) + 2000) % 2000) - unnest([0, 2000, 4000]) AS ws FROM w)
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 6000) * 1000) AS window_end,
+       count(*) AS n, sum(temperature) AS total
+FROM x WHERE wm IS NULL OR ws + 6000 - 1 > wm
+GROUP BY sensor_id, ws
+"""
+
+WINDOW_FOLD_EVENTS_SQL = _SENSOR_WATERMARKED + """
+, x AS (SELECT *, times - (((times % 6000) + 6000) % 6000) AS ws FROM w)
+SELECT sensor_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 6000) * 1000) AS window_end,
+       'events' || string_agg('-' || times::VARCHAR, '' ORDER BY seq) AS trail
+FROM x WHERE wm IS NULL OR ws + 6000 - 1 > wm
+GROUP BY sensor_id, ws
+"""
+
+LATE_ROW_DROP_SQL = _SENSOR_WATERMARKED + """
+, x AS (SELECT *, times - (((times % 6000) + 6000) % 6000) AS ws FROM w)
+SELECT seq, sensor_id, times, make_timestamp(wm * 1000) AS watermark
+FROM x WHERE wm IS NOT NULL AND ws + 6000 - 1 <= wm
+"""
+
+SENSOR_WATERMARK_PASSTHROUGH_SQL = """
+SELECT seq, sensor_id, make_timestamp(times * 1000) AS event_time, temperature FROM sensor_readings
+"""
+
+PROCESSING_TIME_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT seq, sensor_id, epoch_us(arrival_ts) AS us, temperature FROM sensor_readings),
+f AS (
+  SELECT *, CASE WHEN max(us) OVER (PARTITION BY sensor_id ORDER BY seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
+                   OR us - max(us) OVER (PARTITION BY sensor_id ORDER BY seq
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 5000000
+            THEN 1 ELSE 0 END AS opened
+  FROM r
+),
+s AS (SELECT *, sum(opened) OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT sensor_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 5000000) AS session_end,
+       count(*) AS n, sum(temperature) AS total
+FROM s GROUP BY sensor_id, sid
+"""
+
+ROUND_ROBIN_REDISTRIBUTE_SQL = """
+SELECT seq, ((row_number() OVER (ORDER BY seq) - 1) % 4)::INTEGER AS partition FROM sensor_readings
+"""
+
+SENSOR_TEMPERATURE_ALERTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, sensor_id, times, temperature FROM sensor_readings),
+h AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) - 1 AS p FROM r WHERE temperature >= 30.0),
+g AS (
+  SELECT sensor_id, count(*) AS c, max(seq) AS fired_seq, list(temperature ORDER BY seq) AS temperatures,
+         arg_min(times, seq) AS first_time, arg_max(times, seq) AS last_time
+  FROM h GROUP BY sensor_id, p // 3
+)
+SELECT sensor_id, fired_seq, temperatures, first_time, last_time FROM g WHERE c = 3
+"""

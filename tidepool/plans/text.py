@@ -88,3 +88,48 @@ def kafka_windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 3 s window of message time, each message counted once."""
     decoded = kafka.decode_lines(kafka.distinct_messages(messages(spark, folder)), keep=("timestamp",))
     return windowed_counts(decoded, streaming_tokens("line"), "timestamp", "3 seconds")
+
+
+# ----------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).  DuckDB's lower() has no final-sigma rule, so a capital sigma
+# that ends a word is mapped to the final form first; the rest is the plain lower-case mapping.
+
+_LOWER = r"lower(regexp_replace(value, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+_BATCH_TOKENS = f"list_filter(string_split({_LOWER}, ' '), lambda t: t <> '')"
+_STREAMING_TOKENS = f"list_filter(regexp_split_to_array({_LOWER}, '[\\n ,]'), lambda t: t <> '')"
+_RAW_TOKENS = ("CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
+               "ELSE string_split(rtrim(value, ' '), ' ') END")
+
+BATCH_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({_BATCH_TOKENS}) AS word FROM text_lines) GROUP BY word
+"""
+
+WORD_COUNT_TEXT_EXPORT_SQL = f"""
+SELECT '(' || word || ',' || count(*)::VARCHAR || ')' AS value
+FROM (SELECT unnest({_BATCH_TOKENS}) AS word FROM text_lines) GROUP BY word
+"""
+
+TOKENIZE_BATCH_SQL = f"SELECT line_id, {_BATCH_TOKENS} AS tokens FROM text_lines"
+
+TOKENIZE_STREAMING_SQL = f"SELECT line_id, {_STREAMING_TOKENS} AS tokens FROM text_lines"
+
+TOKENIZE_RAW_SQL = f"SELECT line_id, {_RAW_TOKENS} AS tokens FROM text_lines"
+
+WINDOWED_WORD_COUNT_SQL = f"""
+WITH t AS (SELECT epoch_us(arrival_ts) - (epoch_us(arrival_ts) % 3000000) AS ws, unnest({_STREAMING_TOKENS}) AS word
+           FROM text_lines)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 3000000) AS window_end, word, count(*) AS count
+FROM t GROUP BY ws, word
+"""
+
+RAW_TOKEN_WINDOW_COUNT_SQL = f"""
+WITH t AS (SELECT epoch_us(arrival_ts) - (epoch_us(arrival_ts) % 3000000) AS ws, unnest({_RAW_TOKENS}) AS token
+           FROM text_lines)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 3000000) AS window_end, token, count(*) AS count
+FROM t GROUP BY ws, token
+"""
+
+SEARCH_INDEX_STRINGS_SQL = """
+SELECT line_id, 'text_lines' AS "index", to_json(map(['data'], [value])) AS source FROM text_lines
+"""

@@ -36,3 +36,43 @@ def timed_line_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, event-time sessions with a 5 s gap and 1 s watermark delay."""
     s = event_time_sessions(good_lines(spark, folder), "key", "seq", "ms", 5000, WATERMARK_DELAY_MS)
     return s.select("key", "session_start", "session_end", "n")
+
+
+# ----------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+_PARSED = r"""
+WITH f AS (
+  SELECT seq,
+         CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS parts
+  FROM timed_lines
+),
+p AS (
+  SELECT seq, parts[1] AS k,
+         CASE WHEN len(parts) >= 2 AND regexp_full_match(parts[2], '[+-]?[0-9]+') THEN TRY_CAST(parts[2] AS BIGINT) END AS ms0
+  FROM f
+),
+parsed AS (
+  SELECT seq, CASE WHEN abs(ms0) <= 9223372036854775 THEN ms0 END AS ms, k FROM p
+)
+"""
+
+PARSE_TIMED_LINES_SQL = _PARSED + """
+SELECT seq, CASE WHEN ms IS NOT NULL THEN k END AS key, make_timestamp(ms * 1000) AS ts,
+       CASE WHEN ms IS NOT NULL THEN 1 END AS tag, ms IS NULL AS bad
+FROM parsed
+"""
+
+EVENT_TIME_WINDOW_MAX_SQL = _PARSED + """,
+w AS (
+  SELECT seq, k AS key, ms,
+         max(ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm,
+         ms - (((ms % 2000) + 2000) % 2000) AS ws
+  FROM parsed WHERE ms IS NOT NULL
+)
+SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 2000) * 1000) AS window_end,
+       count(*) AS n, make_timestamp(max(ms) * 1000) AS max_ts
+FROM w WHERE wm IS NULL OR ws + 2000 - 1 > wm
+GROUP BY key, ws
+"""
