@@ -34,14 +34,16 @@ def count_groups(
     aggs: Sequence[Column],
     group_col: str = "group_no",
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Per key, consecutive groups of ``n`` rows in ``order``; full groups only.
 
     ``group_col`` numbers the groups from 1.  ``aggs`` run over each group's
     rows; a group holds exactly ``n`` rows, so collecting them is bounded.
+    With ``distinct``, rows sharing an ``order`` value are copies kept once.
     """
     _check_n(n)
-    pos = positions(df, order, "__pos", keys=keys, bucket_rows=bucket_rows)
+    pos = positions(df, order, "__pos", keys=keys, bucket_rows=bucket_rows, distinct=distinct)
     grouped = pos.withColumn(group_col, F.floor(F.col("__pos") / F.lit(int(n))).cast("long") + F.lit(1))
     out = grouped.groupBy(*keys, group_col).agg(F.count(F.lit(1)).alias("__size"), *aggs)
     return out.where(F.col("__size") == F.lit(int(n))).drop("__size")
@@ -61,6 +63,7 @@ def threshold_alerts(
     n: int,
     carry: Sequence[str] = (),
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Alerts of ``n`` readings at or over ``threshold`` per key (no expiry).
 
@@ -80,6 +83,7 @@ def threshold_alerts(
         [F.max(order).alias("fired_seq"), ordered_values(order, *fields).alias("__hits")],
         group_col="alert_no",
         bucket_rows=bucket_rows,
+        distinct=distinct,
     )
     return out.withColumn(
         "hits", F.transform("__hits", lambda h: F.struct(*[h[f].alias(f) for f in fields]))

@@ -35,12 +35,15 @@ def with_watermark(
     delay_ms: int,
     name: str = "watermark_ms",
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add the watermark seen by each row: max earlier ``time_ms`` minus ``delay_ms``.
 
-    The first row has no watermark (null).  ``order`` must be unique.
+    The first row has no watermark (null).  ``order`` must be unique, or, with
+    ``distinct``, rows sharing an ``order`` value are copies kept once.
     """
-    out = prefix_scan(df, order, [Prefix("__wm_max", "max", time_ms)], inclusive=False, bucket_rows=bucket_rows)
+    out = prefix_scan(df, order, [Prefix("__wm_max", "max", time_ms)], inclusive=False, bucket_rows=bucket_rows,
+                      distinct=distinct)
     return out.withColumn(name, F.col("__wm_max") - F.lit(int(delay_ms))).drop("__wm_max")
 
 

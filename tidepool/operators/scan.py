@@ -15,9 +15,9 @@ are no keys) into one task.  Here the order column is cut into buckets of
 
 Only associative aggregates are supported: ``sum``, ``count``, ``max`` and
 ``min`` (``min``/``max`` also work on structs, which gives arg-min/arg-max).
-The join in step 4 is a plain equi-join on ``(keys, bucket)``; adaptive query
-execution turns it into a broadcast only when the measured offset table is
-below the broadcast threshold.
+The rows are shuffled once, by ``(keys, bucket)``; the bucket totals are
+aggregated on that same partitioning, and the join in step 4 re-shuffles only
+the offset table (one row per ``(keys, bucket)``), never the rows.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_ROWS = 1 << 20
 
 _BUCKET = "__scan_bucket"
+_KEY = "__scan_key"
 
 
 @dataclass(frozen=True)
@@ -78,51 +79,68 @@ def prefix_scan(
     inclusive: bool = True,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     then: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Add one column per spec: its aggregate over the earlier rows of the key.
 
     ``order`` is an integer column; ``then`` breaks its ties.  ``inclusive``
     includes the current row.  Rows that still tie are taken in an arbitrary
     order, so callers use a unique order (or ties between identical rows,
-    where the choice cannot show).
+    where the choice cannot show).  With ``distinct``, rows that share an
+    ``order`` value are copies and only one of them is kept; this happens in
+    the same stage as the scan, without a shuffle of its own.
+
+    Plan: one shuffle of the rows by ``(keys, bucket)``; the local prefix and
+    the bucket totals are computed on that partitioning; only the small
+    table of bucket offsets is shuffled again and joined back.
     """
     if bucket_rows < 1:
         raise ValueError("bucket_rows must be positive")
     keys = list(keys)
     specs = list(specs)
-    vals = {f"__scan_v{i}": s.column() for i, s in enumerate(specs)}
-    data = df.withColumn(_BUCKET, F.expr(f"`{order}` div {int(bucket_rows)}")).withColumns(vals)
+    data = df.withColumn(_BUCKET, F.expr(f"`{order}` div {int(bucket_rows)}"))
+    part = [_BUCKET]
+    if keys:
+        # one struct column holds the key: struct equality treats null fields as equal,
+        # so null keys form their own group and the join needs no null-safe rewrite
+        data = data.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        part = [_KEY, _BUCKET]
+    data = data.repartition(*part)
+    if distinct:
+        w_copy = Window.partitionBy(*part, order).orderBy(order)
+        data = data.withColumn("__scan_copy", F.row_number().over(w_copy)).where("__scan_copy = 1").drop("__scan_copy")
+    data = data.withColumns({f"__scan_v{i}": s.column() for i, s in enumerate(specs)})
 
     frame_end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(*keys, _BUCKET).orderBy(order, *then).rowsBetween(Window.unboundedPreceding, frame_end)
+    w_local = Window.partitionBy(*part).orderBy(order, *then).rowsBetween(Window.unboundedPreceding, frame_end)
     local = data.withColumns(
         {f"__scan_l{i}": _agg(s.kind, F.col(f"__scan_v{i}")).over(w_local) for i, s in enumerate(specs)}
     )
 
-    totals = data.groupBy(*keys, _BUCKET).agg(
+    totals = local.groupBy(*part).agg(
         *[_agg(s.kind, F.col(f"__scan_v{i}")).alias(f"__scan_t{i}") for i, s in enumerate(specs)]
     )
-    w_off = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_off = (Window.partitionBy(_KEY) if keys else Window).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *[F.col(k).alias(f"__scan_k{j}") for j, k in enumerate(keys)],
-        F.col(_BUCKET).alias("__scan_b"),
+        *([F.col(_KEY).alias("__scan_ok")] if keys else []),
+        F.col(_BUCKET).alias("__scan_ob"),
         *[_agg(s.kind, F.col(f"__scan_t{i}")).over(w_off).alias(f"__scan_o{i}") for i, s in enumerate(specs)],
     )
-    cond = [local[_BUCKET] == offsets["__scan_b"]] + [
-        local[k].eqNullSafe(offsets[f"__scan_k{j}"]) for j, k in enumerate(keys)
-    ]
+    cond = [local[_BUCKET] == offsets["__scan_ob"]]
+    if keys:
+        cond = [local[_KEY] == offsets["__scan_ok"]] + cond
     joined = local.join(offsets, on=cond, how="left")
     out = joined.withColumns(
         {s.name: _combine(s.kind, F.col(f"__scan_o{i}"), F.col(f"__scan_l{i}")) for i, s in enumerate(specs)}
     )
-    drop = [_BUCKET, "__scan_b"] + [f"__scan_k{j}" for j in range(len(keys))]
+    drop = [_BUCKET, _KEY, "__scan_ob", "__scan_ok"]
     for i in range(len(specs)):
         drop += [f"__scan_v{i}", f"__scan_l{i}", f"__scan_o{i}"]
     return out.drop(*drop)
 
 
 def positions(df: DataFrame, order: str, name: str = "pos", keys: Sequence[str] = (),
-              bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+              bucket_rows: int = DEFAULT_BUCKET_ROWS, distinct: bool = False) -> DataFrame:
     """Zero-based position of each row in ``order`` (within ``keys``)."""
-    out = prefix_scan(df, order, [Prefix(name, "count")], keys=keys, inclusive=False, bucket_rows=bucket_rows)
-    return out
+    return prefix_scan(df, order, [Prefix(name, "count")], keys=keys, inclusive=False, bucket_rows=bucket_rows,
+                       distinct=distinct)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, prefix_scan
+from tidepool.session import stage
 
 EPOCH = "epoch"
 _NO_TIME = -(1 << 62)
@@ -35,6 +36,7 @@ def with_epochs(
     time_col: str,
     starts_fresh: Callable[[Column], Column],
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``epoch``: the number of fresh starts of the key up to this row.
 
@@ -43,7 +45,8 @@ def with_epochs(
     state can survive from those rows.
     """
     prev = prefix_scan(df, order, [Prefix("__prev_max", "max", time_col)], keys=[key], inclusive=False,
-                       bucket_rows=bucket_rows)
+                       bucket_rows=bucket_rows, distinct=distinct)
+    prev = stage(prev, "epochs")
     flagged = prev.withColumn("__fresh", F.col("__prev_max").isNull() | starts_fresh(F.col("__prev_max")))
     out = prefix_scan(flagged, order, [Prefix(EPOCH, "count", "__fresh")], keys=[key], inclusive=True,
                       bucket_rows=bucket_rows)
@@ -173,6 +176,7 @@ def event_time_sessions(
     value: str | None = None,
     members: bool = False,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Event-time session windows with a bounded-delay watermark and late-row drop.
 
@@ -182,7 +186,8 @@ def event_time_sessions(
     reaches its end minus 1 ms.  A row joins (and merges) the sessions still
     open that touch ``[t, t + gap]``; a row that touches none and whose own
     window ``[t, t + gap)`` has already closed is dropped.  At end of input all
-    sessions close.  ``order`` must be unique.
+    sessions close.  ``order`` must be unique, or, with ``distinct``, rows
+    sharing an ``order`` value are copies kept once.
 
     Output: ``key`` (renamed to the input key column), ``epoch`` and
     ``session_no`` (together unique per key), ``session_start``/``session_end`` timestamps and ms, ``last_ms``,
@@ -199,8 +204,8 @@ def event_time_sessions(
     )
     from tidepool.operators.eventtime import with_watermark
 
-    wm = with_watermark(prepared, "seq", "t", delay_ms, name="wm", bucket_rows=bucket_rows)
-    wm = wm.withColumn("wm", F.coalesce(F.col("wm"), F.lit(_NO_TIME)))
+    wm = with_watermark(prepared, "seq", "t", delay_ms, name="wm", bucket_rows=bucket_rows, distinct=distinct)
+    wm = stage(wm.withColumn("wm", F.coalesce(F.col("wm"), F.lit(_NO_TIME))), "watermarks")
     epochs = with_epochs(wm, "key", "seq", "t", lambda prev: prev + F.lit(gap - 1) <= F.col("wm"),
                          bucket_rows=bucket_rows)
     schema = SESSION_MEMBER_SCHEMA if members else SESSION_SCHEMA
@@ -254,6 +259,7 @@ def expiring_alerts(
     ttl: int,
     value_type: str = "long",
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Alerts of ``n`` buffered hits per key where each buffered hit expires.
 
@@ -277,7 +283,7 @@ def expiring_alerts(
         F.col(value).alias("v"),
     )
     epochs = with_epochs(prepared, "key", "seq", "t", lambda prev: prev + F.lit(int(ttl)) <= F.col("t"),
-                         bucket_rows=bucket_rows)
+                         bucket_rows=bucket_rows, distinct=distinct)
     schema = f"key string, fired_seq long, values array<{value_type}>, first_t long, last_t long"
     out = run_sorted(epochs.select("key", EPOCH, "seq", "t", "v"), "key", "seq", _ttl_machine(int(n), int(ttl)),
                      schema)

@@ -23,12 +23,12 @@ TTL_MS = 5000
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Gauge readings with each arrival position once."""
-    return load(spark, folder, "gauge_readings").dropDuplicates(["seq"])
+    """Gauge readings as delivered; jobs keep each ``seq`` once inside their first scan."""
+    return load(spark, folder, "gauge_readings").select("seq", "key", "value", "ts")
 
 
 def keyed_alerts(df: DataFrame, threshold: int = THRESHOLD, n: int = ALERT_SIZE) -> DataFrame:
-    a = threshold_alerts(df, ["key"], "seq", "value", threshold, n)
+    a = threshold_alerts(df, ["key"], "seq", "value", threshold, n, distinct=True)
     return a.select("key", "fired_seq", F.transform("hits", lambda h: h["value"]).alias("values"))
 
 
@@ -39,7 +39,8 @@ def threshold_alerts_keyed(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_alerts_checkpointed(spark: SparkSession, folder: str) -> DataFrame:
     """One buffer across all keys: every 3 readings at or over 400 fire an alert."""
-    a = threshold_alerts(readings(spark, folder), [], "seq", "value", THRESHOLD, ALERT_SIZE, carry=["key"])
+    a = threshold_alerts(readings(spark, folder), [], "seq", "value", THRESHOLD, ALERT_SIZE, carry=["key"],
+                         distinct=True)
     records = F.transform("hits", lambda h: F.struct(h["key"].alias("key"), h["value"].alias("value")))
     return a.select("alert_no", "fired_seq", records.alias("records"))
 
@@ -47,7 +48,7 @@ def threshold_alerts_checkpointed(spark: SparkSession, folder: str) -> DataFrame
 def threshold_alerts_keyed_ttl(spark: SparkSession, folder: str, ttl_ms: int = TTL_MS) -> DataFrame:
     """Per key, alerts of 3 buffered hits where each hit expires 5 s (of ``ts``) after it was added."""
     hits = readings(spark, folder).where(F.col("value") >= F.lit(THRESHOLD)).withColumn("__us", F.unix_micros("ts"))
-    a = expiring_alerts(hits, "key", "seq", "__us", "value", ALERT_SIZE, ttl_ms * 1000)
+    a = expiring_alerts(hits, "key", "seq", "__us", "value", ALERT_SIZE, ttl_ms * 1000, distinct=True)
     return a.select("key", "fired_seq", "values",
                     F.timestamp_micros("first_t").alias("first_ts"), F.timestamp_micros("last_t").alias("last_ts"))
 
@@ -59,6 +60,7 @@ def count_window(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
         [F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
          F.sum("value").alias("total"), F.max("value").alias("max_value")],
         group_col="window_no",
+        distinct=True,
     )
     return out.select("key", "window_no", "first_seq", "last_seq", "total", "max_value")
 
@@ -66,7 +68,7 @@ def count_window(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 def gauge_window_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per meter and 10 s tumbling window (1 s delay): kept rows, largest value, hits at or over 400."""
     df = readings(spark, folder).withColumn("__ms", F.unix_millis("ts"))
-    wm = et.with_watermark(df, "seq", "__ms", 1000)
+    wm = et.with_watermark(df, "seq", "__ms", 1000, distinct=True)
     aggs = [F.count(F.lit(1)).alias("n"), F.max("value").alias("max_value"),
             F.count(F.when(F.col("value") >= F.lit(THRESHOLD), 1)).alias("hits")]
     return et.windowed_aggregate(wm, ["key"], "__ms", aggs, 10000)

@@ -24,12 +24,12 @@ WINDOW_MS = 6000
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The sensor readings with each delivery position once."""
-    return load(spark, folder, "sensor_readings").dropDuplicates(["seq"])
+    """The sensor readings as delivered; jobs keep each ``seq`` once inside their first scan."""
+    return load(spark, folder, "sensor_readings").select("seq", "sensor_id", "times", "temperature", "arrival_ts")
 
 
 def _watermarked(spark: SparkSession, folder: str) -> DataFrame:
-    return et.with_watermark(readings(spark, folder), "seq", "times", WATERMARK_DELAY_MS)
+    return et.with_watermark(readings(spark, folder), "seq", "times", WATERMARK_DELAY_MS, distinct=True)
 
 
 def _window_sums(spark: SparkSession, folder: str, slide_ms: int | None = None, offset_ms: int = 0,
@@ -79,7 +79,7 @@ def sensor_watermark_passthrough(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sessions(spark: SparkSession, folder: str, members: bool = False) -> DataFrame:
     return event_time_sessions(readings(spark, folder), "sensor_id", "seq", "times", SESSION_GAP_MS,
-                               WATERMARK_DELAY_MS, value="temperature", members=members)
+                               WATERMARK_DELAY_MS, value="temperature", members=members, distinct=True)
 
 
 def sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,10 +120,11 @@ def sensor_session_summary(spark: SparkSession, folder: str) -> DataFrame:
 def processing_time_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, sessions by arrival time with a 5 s gap (nothing is late in processing time)."""
     df = readings(spark, folder)
-    return arrival_sessions(df, "sensor_id", "seq", "arrival_ts", SESSION_GAP_MS, "temperature")
+    return arrival_sessions(df, "sensor_id", "seq", "arrival_ts", SESSION_GAP_MS, "temperature", distinct=True)
 
 
-def arrival_sessions(df: DataFrame, key: str, order: str, time_col: str, gap_ms: int, value: str) -> DataFrame:
+def arrival_sessions(df: DataFrame, key: str, order: str, time_col: str, gap_ms: int, value: str,
+                     distinct: bool = False) -> DataFrame:
     """Gaps-and-islands sessions on a time that rises with ``order``.
 
     A row opens a session when the key's previous row is more than ``gap_ms``
@@ -131,10 +132,12 @@ def arrival_sessions(df: DataFrame, key: str, order: str, time_col: str, gap_ms:
     distributed prefix scans; the sessions are then plain aggregates.
     """
     from tidepool.operators.scan import Prefix, prefix_scan
+    from tidepool.session import stage
 
     t = F.unix_micros(F.col(time_col))
-    data = df.withColumn("__t", t)
-    prev = prefix_scan(data, order, [Prefix("__prev", "max", "__t")], keys=[key], inclusive=False)
+    data = df.select(key, order, time_col, value).withColumn("__t", t)
+    prev = prefix_scan(data, order, [Prefix("__prev", "max", "__t")], keys=[key], inclusive=False, distinct=distinct)
+    prev = stage(prev, "arrival_sessions")
     opened = prev.withColumn("__open", F.col("__prev").isNull() | (F.col("__t") - F.col("__prev") > F.lit(gap_ms * 1000)))
     ids = prefix_scan(opened, order, [Prefix("__sid", "count", "__open")], keys=[key])
     out = ids.groupBy(key, "__sid").agg(
@@ -158,7 +161,7 @@ def round_robin_redistribute(spark: SparkSession, folder: str, n: int = 4, start
 def sensor_temperature_alerts(spark: SparkSession, folder: str, threshold: float = 30.0, n: int = 3) -> DataFrame:
     """Per sensor, an alert for every 3 readings at or above 30 degrees (no expiry)."""
     a = threshold_alerts(readings(spark, folder), ["sensor_id"], "seq", "temperature", threshold, n,
-                         carry=["times"])
+                         carry=["times"], distinct=True)
     return a.select(
         "sensor_id",
         "fired_seq",
