@@ -77,82 +77,101 @@ SESSION_SCHEMA = (
 SESSION_MEMBER_SCHEMA = SESSION_SCHEMA + ", member_seqs array<long>, member_times array<long>"
 
 
+class SessionBook:
+    """Open event-time sessions of one key, updated row by row in arrival order.
+
+    A session is ``[start, last, n, n_values, total, number, member_seqs,
+    member_times]``; it spans ``[start, last + gap)``.
+    """
+
+    def __init__(self, gap: int, members: bool = False):
+        self.gap = gap
+        self.members = members
+        self.open: list[list] = []
+        self.count = 0
+
+    def seed(self, session: list) -> None:
+        """Add a session carried over from earlier input."""
+        self.open.append(session)
+        self.count = max(self.count, session[5])
+
+    def close_due(self, wm: int) -> list[list]:
+        """Remove and return the sessions whose end minus 1 ms is at or below ``wm``."""
+        if not self.open:
+            return []
+        gap = self.gap
+        done = [s for s in self.open if s[1] + gap - 1 <= wm]
+        if done:
+            self.open = [s for s in self.open if s[1] + gap - 1 > wm]
+        return done
+
+    def add(self, seq: int, t: int, wm: int, v) -> bool:
+        """Take one row seen under watermark ``wm``; False when it is dropped as late."""
+        gap = self.gap
+        touching = [s for s in self.open if s[0] <= t + gap and s[1] + gap >= t]
+        has_v = v is not None and v == v
+        if not touching:
+            if t + gap - 1 <= wm:
+                return False
+            self.count += 1
+            s = [t, t, 1, 1 if has_v else 0, v if has_v else 0.0, self.count]
+            if self.members:
+                s += [[seq], [t]]
+            self.open.append(s)
+            return True
+        base = touching[0]
+        for other in touching[1:]:
+            base[0] = min(base[0], other[0])
+            base[1] = max(base[1], other[1])
+            base[2] += other[2]
+            base[3] += other[3]
+            base[4] += other[4]
+            base[5] = min(base[5], other[5])
+            if self.members:
+                base[6] += other[6]
+                base[7] += other[7]
+        if len(touching) > 1:
+            self.open = [s for s in self.open if not any(s is o for o in touching[1:])]
+        base[0] = min(base[0], t)
+        base[1] = max(base[1], t)
+        base[2] += 1
+        if has_v:
+            base[3] += 1
+            base[4] += v
+        if self.members:
+            base[6].append(seq)
+            base[7].append(t)
+        return True
+
+
+def _session_row(key, epoch, s: list, gap: int, members: bool) -> tuple:
+    row = (key, epoch, s[5], s[0], s[1] + gap, s[1], s[2], s[3], s[4] if s[3] else None)
+    if members:
+        pairs = sorted(zip(s[6], s[7]))
+        row = row + ([p[0] for p in pairs], [p[1] for p in pairs])
+    return row
+
+
 def _session_machine(gap: int, members: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple] = []
         current = None
-        open_: list[list] = []
-        counter = 0
-
-        def close(k, s):
-            row = (k, current[1], s[5], s[0], s[1] + gap, s[1], s[2], s[3], s[4] if s[3] else None)
-            if members:
-                pairs = sorted(zip(s[6], s[7]))
-                row = row + ([p[0] for p in pairs], [p[1] for p in pairs])
-            out.append(row)
-
+        book = SessionBook(gap, members)
         for pdf in batches:
-            ks = pdf["key"].tolist()
-            es = pdf[EPOCH].tolist()
-            seqs = pdf["seq"].tolist()
-            ts = pdf["t"].tolist()
-            wms = pdf["wm"].tolist()
-            vs = pdf["v"].tolist()
-            for k, e, q, t, wm, v in zip(ks, es, seqs, ts, wms, vs):
+            cols = [pdf[c].tolist() for c in ("key", EPOCH, "seq", "t", "wm", "v")]
+            for k, e, q, t, wm, v in zip(*cols):
                 if (k, e) != current:
                     if current is not None:
-                        for s in open_:
-                            close(current[0], s)
+                        out += [_session_row(current[0], current[1], s, gap, members) for s in book.open]
                     current = (k, e)
-                    open_ = []
-                    counter = 0
-                if open_:
-                    keep = []
-                    for s in open_:
-                        if s[1] + gap - 1 <= wm:
-                            close(k, s)
-                        else:
-                            keep.append(s)
-                    open_ = keep
-                touching = [s for s in open_ if s[0] <= t + gap and s[1] + gap >= t]
-                has_v = v is not None and v == v
-                if not touching:
-                    if t + gap - 1 <= wm:
-                        continue
-                    counter += 1
-                    s = [t, t, 1, 1 if has_v else 0, v if has_v else 0.0, counter]
-                    if members:
-                        s += [[q], [t]]
-                    open_.append(s)
-                    continue
-                base = touching[0]
-                for other in touching[1:]:
-                    base[0] = min(base[0], other[0])
-                    base[1] = max(base[1], other[1])
-                    base[2] += other[2]
-                    base[3] += other[3]
-                    base[4] += other[4]
-                    base[5] = min(base[5], other[5])
-                    if members:
-                        base[6] += other[6]
-                        base[7] += other[7]
-                if len(touching) > 1:
-                    open_ = [s for s in open_ if not any(s is o for o in touching[1:])]
-                base[0] = min(base[0], t)
-                base[1] = max(base[1], t)
-                base[2] += 1
-                if has_v:
-                    base[3] += 1
-                    base[4] += v
-                if members:
-                    base[6].append(q)
-                    base[7].append(t)
+                    book = SessionBook(gap, members)
+                out += [_session_row(k, e, s, gap, members) for s in book.close_due(wm)]
+                book.add(q, t, wm, v)
             if len(out) >= 4096:
                 yield _frame(out, members)
                 out = []
         if current is not None:
-            for s in open_:
-                close(current[0], s)
+            out += [_session_row(current[0], current[1], s, gap, members) for s in book.open]
         if out:
             yield _frame(out, members)
 
