@@ -151,6 +151,19 @@ def arrival_sessions(df: DataFrame, key: str, order: str, time_col: str, gap_ms:
                       "n", "total")
 
 
+def sensor_generator(spark: SparkSession, folder: str, sensors: int = 10, seed: int = 20260301) -> DataFrame:
+    """Seeded readings shaped like the table: as many rounds over ten sensors as it needs rows.
+
+    The table fixes only the size (rounds = ceil(rows / sensors)) and the
+    start instant (its smallest event time); the rows are generated.
+    """
+    from tidepool.sources.generated import sensor_readings
+
+    n, start = load(spark, folder, "sensor_readings").agg(F.count(F.lit(1)), F.min("times")).first()
+    rounds = -(-int(n) // sensors) if n else 0
+    return sensor_readings(spark, rounds, int(start or 0), sensors=sensors, seed=seed)
+
+
 def round_robin_redistribute(spark: SparkSession, folder: str, n: int = 4, start: int = 0) -> DataFrame:
     """Deal all deliveries (copies keep their places) round-robin over ``n`` partitions."""
     df = load(spark, folder, "sensor_readings").select("seq")
