@@ -24,7 +24,7 @@ def parse_key_value_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsed(spark, folder).select("seq", "key", "value", "bad")
 
 
-def bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+def key_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that do not parse, with their position (the quarantine)."""
     df = load(spark, folder, "kv_lines")
     return parse_key_value(df.withColumn("line", F.col("value"))).where("bad").select("seq", "line")
@@ -89,4 +89,8 @@ SELECT seq, key, (sum(value) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED
 FROM good
 """
 
+KEY_VALUE_QUARANTINE_SQL = _PARSED + """
+SELECT p.seq, k.value AS line FROM parsed p JOIN kv_lines k ON p.seq = k.seq WHERE p.bad
+"""
+
 GROUPED_SUM_BY_KEY_SQL = _PARSED + "SELECT key, sum(value)::BIGINT AS total, count(*) AS n FROM good GROUP BY key"

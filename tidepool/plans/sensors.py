@@ -71,6 +71,17 @@ def late_row_drop(spark: SparkSession, folder: str) -> DataFrame:
     return late.select("seq", "sensor_id", "times", F.timestamp_millis("watermark_ms").alias("watermark"))
 
 
+def late_rows_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, how many readings the 6 s window job drops as late and how far behind they were.
+
+    ``late`` counts dropped readings, ``max_lag_ms`` is the largest distance
+    between the watermark a late reading met and its event time.
+    """
+    late = et.late_rows(_watermarked(spark, folder), "times", WINDOW_MS)
+    return late.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("late"), F.max(F.col("watermark_ms") - F.col("times")).alias("max_lag_ms"))
+
+
 def sensor_watermark_passthrough(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading (copies included) stamped with its event time; nothing is dropped."""
     df = load(spark, folder, "sensor_readings")
@@ -227,6 +238,13 @@ FROM x WHERE wm IS NULL OR ws + 6000 - 1 > wm
 GROUP BY sensor_id, ws
 """
 
+LATE_ROWS_PER_SENSOR_SQL = _SENSOR_WATERMARKED + """
+, x AS (SELECT *, times - (((times % 6000) + 6000) % 6000) AS ws FROM w)
+SELECT sensor_id, count(*) AS late, max(wm - times) AS max_lag_ms
+FROM x WHERE wm IS NOT NULL AND ws + 6000 - 1 <= wm
+GROUP BY sensor_id
+"""
+
 LATE_ROW_DROP_SQL = _SENSOR_WATERMARKED + """
 , x AS (SELECT *, times - (((times % 6000) + 6000) % 6000) AS ws FROM w)
 SELECT seq, sensor_id, times, make_timestamp(wm * 1000) AS watermark

@@ -32,6 +32,11 @@ def count_lines(counts: DataFrame) -> DataFrame:
     return counts.select(F.concat_ws(",", "word", F.col("count").cast("string")).alias("value"))
 
 
+def word_count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch word count as the ``word,count`` lines its text output holds."""
+    return count_lines(batch_word_count(spark, folder))
+
+
 def word_count_text_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the batch word count as ``(word,count)`` lines into a replaced folder; read it back."""
     from tidepool.session import new_work_dir
@@ -110,6 +115,11 @@ SELECT '(' || word || ',' || count(*)::VARCHAR || ')' AS value
 FROM (SELECT unnest({_BATCH_TOKENS}) AS word FROM text_lines) GROUP BY word
 """
 
+WORD_COUNT_LINES_SQL = f"""
+SELECT word || ',' || count(*)::VARCHAR AS value
+FROM (SELECT unnest({_BATCH_TOKENS}) AS word FROM text_lines) GROUP BY word
+"""
+
 TOKENIZE_BATCH_SQL = f"SELECT line_id, {_BATCH_TOKENS} AS tokens FROM text_lines"
 
 TOKENIZE_STREAMING_SQL = f"SELECT line_id, {_STREAMING_TOKENS} AS tokens FROM text_lines"

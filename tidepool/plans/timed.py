@@ -22,6 +22,11 @@ def parse_timed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_lines(spark, folder).select("seq", "key", "ts", "tag", "bad")
 
 
+def timed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines the parser rejects, with their position and text, for inspection."""
+    return parsed_lines(spark, folder).where("bad").select("seq", F.col("value").alias("line"))
+
+
 def good_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_lines(spark, folder).where(~F.col("bad")).select("seq", "key", "ms", "ts")
 
