@@ -34,7 +34,7 @@ def with_watermark(
     time_ms: str,
     delay_ms: int,
     name: str = "watermark_ms",
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
     distinct: bool = False,
 ) -> DataFrame:
     """Add the watermark seen by each row: max earlier ``time_ms`` minus ``delay_ms``.

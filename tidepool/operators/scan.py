@@ -4,7 +4,8 @@ A running total, a running maximum or a row position "in arrival order" is a
 prefix scan.  The direct form, ``agg(...).over(Window.partitionBy(keys)
 .orderBy(seq))``, puts every row of a key (or of the whole input, when there
 are no keys) into one task.  Here the order column is cut into buckets of
-``bucket_rows`` consecutive values:
+``bucket_rows`` consecutive values (2^20 by default; ``None`` sizes it from
+the range of the order column so that every core gets a few buckets):
 
 1. each row gets ``bucket = seq div bucket_rows``;
 2. a local prefix runs inside each ``(keys, bucket)`` group, which holds at
@@ -29,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
+MIN_BUCKET_ROWS = 1 << 12
+MAX_BUCKET_ROWS = 1 << 20
 
 _BUCKET = "__scan_bucket"
 _KEY = "__scan_key"
@@ -77,7 +80,7 @@ def prefix_scan(
     specs: Sequence[Prefix],
     keys: Sequence[str] = (),
     inclusive: bool = True,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
     then: Sequence[str] = (),
     distinct: bool = False,
 ) -> DataFrame:
@@ -94,6 +97,8 @@ def prefix_scan(
     the bucket totals are computed on that partitioning; only the small
     table of bucket offsets is shuffled again and joined back.
     """
+    if bucket_rows is None:
+        bucket_rows = auto_bucket_rows(df, order)
     if bucket_rows < 1:
         raise ValueError("bucket_rows must be positive")
     keys = list(keys)
@@ -139,8 +144,23 @@ def prefix_scan(
     return out.drop(*drop)
 
 
+def auto_bucket_rows(df: DataFrame, order: str) -> int:
+    """A bucket width that gives every core a few buckets, within [2^12, 2^20] order values.
+
+    Reads the range of ``order`` with one aggregate.  At the upper bound a
+    group holds at most 2^20 rows and the offset table has one row per 2^20
+    order values per key, so it stays small however large the input is.
+    """
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return MIN_BUCKET_ROWS
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    width = -(-(int(hi) - int(lo) + 1) // (4 * max(1, cores)))
+    return int(min(MAX_BUCKET_ROWS, max(MIN_BUCKET_ROWS, width)))
+
+
 def positions(df: DataFrame, order: str, name: str = "pos", keys: Sequence[str] = (),
-              bucket_rows: int = DEFAULT_BUCKET_ROWS, distinct: bool = False) -> DataFrame:
+              bucket_rows: int | None = DEFAULT_BUCKET_ROWS, distinct: bool = False) -> DataFrame:
     """Zero-based position of each row in ``order`` (within ``keys``)."""
     return prefix_scan(df, order, [Prefix(name, "count")], keys=keys, inclusive=False, bucket_rows=bucket_rows,
                        distinct=distinct)
