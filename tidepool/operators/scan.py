@@ -17,8 +17,8 @@ the range of the order column so that every core gets a few buckets):
 Only associative aggregates are supported: ``sum``, ``count``, ``max`` and
 ``min`` (``min``/``max`` also work on structs, which gives arg-min/arg-max).
 The rows are shuffled once, by ``(keys, bucket)``; the bucket totals are
-aggregated on that same partitioning, and the join in step 4 re-shuffles only
-the offset table (one row per ``(keys, bucket)``), never the rows.
+partially aggregated before their own (small) shuffle, and the join in step 4
+moves only the offset table (one row per ``(keys, bucket)``), never the rows.
 """
 
 from __future__ import annotations
@@ -93,9 +93,9 @@ def prefix_scan(
     ``order`` value are copies and only one of them is kept; this happens in
     the same stage as the scan, without a shuffle of its own.
 
-    Plan: one shuffle of the rows by ``(keys, bucket)``; the local prefix and
-    the bucket totals are computed on that partitioning; only the small
-    table of bucket offsets is shuffled again and joined back.
+    Plan: one shuffle of the rows by ``(keys, bucket)`` for the local prefix;
+    the bucket totals are aggregated from the input with a map-side partial
+    aggregate; only the small table of bucket offsets is joined back.
     """
     if bucket_rows is None:
         bucket_rows = auto_bucket_rows(df, order)
@@ -110,11 +110,22 @@ def prefix_scan(
         # so null keys form their own group and the join needs no null-safe rewrite
         data = data.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
         part = [_KEY, _BUCKET]
-    data = data.repartition(*part)
+    pre = data.withColumns({f"__scan_v{i}": s.column() for i, s in enumerate(specs)})
+
+    # bucket totals straight from the input, partially aggregated before their shuffle;
+    # copies only matter to sums and counts, which then take one value per order value first
+    base = pre
+    if distinct and any(s.kind in ("sum", "count") for s in specs):
+        base = pre.groupBy(*part, order).agg(
+            *[F.first(f"__scan_v{i}").alias(f"__scan_v{i}") for i in range(len(specs))])
+    totals = base.groupBy(*part).agg(
+        *[_agg(s.kind, F.col(f"__scan_v{i}")).alias(f"__scan_t{i}") for i, s in enumerate(specs)]
+    )
+
+    data = pre.repartition(*part)
     if distinct:
         w_copy = Window.partitionBy(*part, order).orderBy(order)
         data = data.withColumn("__scan_copy", F.row_number().over(w_copy)).where("__scan_copy = 1").drop("__scan_copy")
-    data = data.withColumns({f"__scan_v{i}": s.column() for i, s in enumerate(specs)})
 
     frame_end = Window.currentRow if inclusive else -1
     w_local = Window.partitionBy(*part).orderBy(order, *then).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -122,9 +133,6 @@ def prefix_scan(
         {f"__scan_l{i}": _agg(s.kind, F.col(f"__scan_v{i}")).over(w_local) for i, s in enumerate(specs)}
     )
 
-    totals = local.groupBy(*part).agg(
-        *[_agg(s.kind, F.col(f"__scan_v{i}")).alias(f"__scan_t{i}") for i, s in enumerate(specs)]
-    )
     w_off = (Window.partitionBy(_KEY) if keys else Window).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *([F.col(_KEY).alias("__scan_ok")] if keys else []),
