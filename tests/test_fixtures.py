@@ -179,3 +179,18 @@ def test_sensor_generator_distribution(spark):
     assert all(0.95 <= r.sd <= 1.05 for r in sd)
     bases = generated.sensor_readings(spark, 1, 0, sensors=2000, seed=3).agg(F.stddev("temperature")).first()[0]
     assert 18 <= bases <= 22
+
+
+def test_literal_rows(spark):
+    got = [(r.source, r.pos, r.value) for r in generated.literal_rows(spark, [1, 6, 8], "fromElements").collect()]
+    assert got == [("fromElements", 0, 1), ("fromElements", 1, 6), ("fromElements", 2, 8)]
+
+
+def test_running_fold_non_associative(spark):
+    from tidepool.operators.running import running_fold
+
+    df = spark.createDataFrame([(0, "a", 1), (1, "b", 2), (2, "a", 3), (3, "a", 4)], "seq long, key string, v long")
+    # string building is order dependent: each step appends the value after a dash
+    out = running_fold(df, ["key"], "seq", lambda acc, r: f"{acc}-{r['v']}", "events", "string", ["v"])
+    assert [(r.seq, r.folded) for r in out.orderBy("seq").collect()] == [
+        (0, "events-1"), (1, "events-2"), (2, "events-1-3"), (3, "events-1-3-4")]

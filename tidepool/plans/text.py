@@ -15,11 +15,11 @@ from tidepool.functions.tokenize import batch_tokens, raw_tokens, streaming_toke
 from tidepool.operators.wordcount import tuple_lines, windowed_counts, word_counts
 from tidepool.sinks.search import index_actions, one_field_document
 from tidepool.sources import kafka
-from tidepool.sources.tables import load
+from tidepool.sources.tables import load, spread
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "text_lines")
+    return spread(load(spark, folder, "text_lines"))
 
 
 def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:

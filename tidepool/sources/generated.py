@@ -110,9 +110,14 @@ def register_sources(spark: SparkSession) -> None:
     spark.dataSource.register(CounterDataSource)
 
 
-def counter(spark: SparkSession, count: int, partitions: int = 4) -> DataFrame:
-    """The counter source read as a bounded table: 0..count-1."""
+def counter(spark: SparkSession, count: int, partitions: int | None = None) -> DataFrame:
+    """The counter source read as a bounded table: 0..count-1.
+
+    By default one partition per million values, at most one per core.
+    """
     register_sources(spark)
+    if partitions is None:
+        partitions = max(1, min(spark.sparkContext.defaultParallelism, -(-int(count) // 1_000_000)))
     return (spark.read.format(CounterDataSource.name())
             .option("count", str(int(count))).option("partitions", str(partitions)).load())
 
@@ -173,3 +178,9 @@ def sensor_stream(spark: SparkSession, start_ms: int, sensors: int = 10, seed: i
     """The same readings as a paced stream (one row per 100 ms by default)."""
     rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
     return sensor_rows(rate.select(F.col("value").alias("id")), start_ms, sensors, seed)
+
+
+def literal_rows(spark: SparkSession, values: list, label: str, value_type: str = "int") -> DataFrame:
+    """A small in-memory collection as rows ``source, pos, value`` (position in the list)."""
+    return spark.createDataFrame([(label, i, v) for i, v in enumerate(values)],
+                                 f"source string, pos long, value {value_type}")

@@ -14,6 +14,21 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a batch input over all cores when it arrives in fewer partitions than cores.
+
+    A file written as one row group is read by one task; heavy per-row work
+    (tokenising long lines) would then run on one core.  Inputs that already
+    have enough partitions are returned unchanged, without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files named ``name*.parquet`` in ``folder`` as a stream."""
     schema = spark.read.parquet(table_path(folder, name)).schema

@@ -195,3 +195,12 @@ def expiring_alerts(df: DataFrame, key: str, order: str, value: str, threshold,
     return hits.groupBy(key).applyInPandasWithState(
         step, f"{key} string, fired_seq long, values array<long>, first_ms long, last_ms long",
         "added array<long>, seqs array<long>, vals array<long>, last long", "append", GroupStateTimeout.NoTimeout)
+
+
+def stamp_event_time(df: DataFrame, time_ms: str, delay: str, name: str = "event_time") -> DataFrame:
+    """Add the event time (from epoch ms) and a bounded-delay watermark on it.
+
+    Without a later window or aggregation nothing is dropped: every row,
+    copies included, passes through.
+    """
+    return df.withColumn(name, F.timestamp_millis(F.col(time_ms))).withWatermark(name, delay)
