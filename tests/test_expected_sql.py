@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as DuckDB running that SQL."""
+"""Each job with expected-result SQL gives the same rows as DuckDB running that SQL."""
 
 import os
 
@@ -60,7 +60,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, tables):
+def test_matches_expected_sql(spark, name, tables):
     folder = os.path.join(data_root(), tables)
     job, sql = CASES[name]
     got = rows_of_spark(job(spark, folder))

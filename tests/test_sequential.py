@@ -25,7 +25,7 @@ def _model_rows(out):
     return sorted((k, s, e, n, None if tot is None else round(tot, 6)) for k, s, e, n, tot in out)
 
 
-def test_sessions_fixture(spark):
+def test_sessions_small_case(spark):
     # one sensor, times 1000, 2000, 7000, 12001: two sessions, exactly one gap apart merges
     df = spark.createDataFrame([(0, "sensor_1", 1000, 1.0), (1, "sensor_1", 2000, 2.0),
                                 (2, "sensor_1", 7000, None), (3, "sensor_1", 12001, 4.0)],
@@ -101,7 +101,7 @@ def test_timed_line_sessions_match_model(spark, sf001):
     ([0, 1000, 5000], []),
     ([0, 3000, 6000, 7000], [[3000, 6000, 7000]]),
 ])
-def test_expiry_fixture(spark, times, expected):
+def test_expiry_small_cases(spark, times, expected):
     df = spark.createDataFrame([("k", i, t, t) for i, t in enumerate(times)], "key string, seq long, t long, v long")
     got = [list(r["values"]) for r in expiring_alerts(df, "key", "seq", "t", "v", 3, 5000).collect()]
     assert got == expected

@@ -1,7 +1,6 @@
 """Parsers for ``word number`` and ``key epoch_ms`` lines.
 
-Both parsers are strict, as the original jobs were (a bad field fails
-``toInt``/``toLong`` there): a field must be an optional sign followed by
+Both parsers are strict: a field must be an optional sign followed by
 ASCII digits only and fit the target integer type.  Instead of failing the
 job, a bad line is marked ``bad = true`` with null fields so that it can be
 quarantined.

@@ -1,7 +1,7 @@
 """Stateless routing: split/select by tags, union, connected maps and placement.
 
 * ``tag``/``select_tags``: a record may carry several tags (the split of the
-  original API returns a list of output names); selecting keeps records that
+  splitter returns a list of output names); selecting keeps records that
   carry any of the chosen names.  ``fan_out`` writes each tagged stream to its
   own folder in one pass.
 * ``union_all``/``co_map``: merging streams of one type, and mapping two

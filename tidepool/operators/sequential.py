@@ -1,6 +1,6 @@
 """Order-dependent rules that no closed-form column expression captures.
 
-Two rules of the original jobs depend on where the previous result ended:
+Two rules depend on where the previous result ended:
 event-time sessions that can be closed by the watermark before a late row
 arrives, and threshold alerts whose buffered entries expire one by one.  Both
 run as a small state machine over rows in arrival order.

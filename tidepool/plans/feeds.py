@@ -1,6 +1,6 @@
 """Jobs over ``int_feeds``: two small integer streams, ``first`` and ``second``.
 
-These exercise the stateless operators of the original jobs: map, split and
+These exercise the stateless operators: map, split and
 select, union, connected maps, placement of rows into partitions and the
 generated sources whose size is taken from the table.
 """
@@ -138,7 +138,7 @@ def co_flat_map_shared_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 MAP_DOUBLE_SQL = "SELECT seq, value, value::BIGINT * 2 AS doubled FROM int_feeds"
 

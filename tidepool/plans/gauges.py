@@ -1,7 +1,7 @@
 """Jobs over ``gauge_readings``: threshold alerts, count windows, window maxima.
 
 ``seq`` is the arrival position; redelivered rows repeat the whole row and are
-kept once.  The alert rule of the original job: readings at or over a
+kept once.  The alert rule: readings at or over a
 threshold are buffered per key and every ``n`` buffered readings fire one
 alert; lower readings never reset the buffer.
 """
@@ -86,7 +86,7 @@ def alerts_to_search_index(spark: SparkSession, folder: str, index: str = "gauge
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect): the alert and window rules as plain window-function SQL.
+# Expected-result SQL (DuckDB dialect): the alert and window rules as plain window-function SQL.
 
 _GAUGE_ROWS = "WITH r AS (SELECT DISTINCT seq, key, value, ts FROM gauge_readings)"
 

@@ -53,7 +53,7 @@ def labelled_result_lines(spark: SparkSession, folder: str, label: str | None =
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect): the strict line parser and the per-key aggregates.
+# Expected-result SQL (DuckDB dialect): the strict line parser and the per-key aggregates.
 
 _PARSED = r"""
 WITH f AS (

@@ -100,7 +100,7 @@ def sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_trail_string(spark: SparkSession, folder: str) -> DataFrame:
-    """Per session, the window-reduce string ``key t1--t2 0--t3 ...`` of the original job.
+    """Per session, the window-reduce string ``key t1--t2 0--t3 ...``.
 
     The reduce appends ``prev_time--time`` and then zeroes the accumulated
     time, so every middle time after the first step gains a stray ``0``.
@@ -196,7 +196,7 @@ def sensor_temperature_alerts(spark: SparkSession, folder: str, threshold: float
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered as views under their names).  Each states the
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names).  Each states the
 # same rule in plain window-function SQL over one ordered table, as an independent check.
 
 _SENSOR_WATERMARKED = """

@@ -1,6 +1,6 @@
 """Jobs over ``text_lines`` and ``kafka_records``: word counts and tokenisation.
 
-The three tokenisers of the original jobs differ and the differences change
+The three tokenisers differ and the differences change
 the counts (see ``tidepool.functions.tokenize``).  Processing time is the
 stored ``arrival_ts`` of a line (or the producer timestamp of a message), so
 windowed counts are reproducible.
@@ -96,7 +96,7 @@ def kafka_windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).  DuckDB's lower() has no final-sigma rule, so a capital sigma
+# Expected-result SQL (DuckDB dialect).  DuckDB's lower() has no final-sigma rule, so a capital sigma
 # that ends a word is mapped to the final form first; the rest is the plain lower-case mapping.
 
 _LOWER = r"lower(regexp_replace(value, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"

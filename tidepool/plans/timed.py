@@ -44,7 +44,7 @@ def timed_line_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 _PARSED = r"""
 WITH f AS (

@@ -85,7 +85,7 @@ def unkeyed_alerts(df: DataFrame, order: str, value: str, threshold, n: int, car
 
     Without ``shard`` the buffer is a single state (the rule is serial by
     definition); only hits reach it.  With a ``shard`` column each shard keeps
-    its own buffer, as parallel tasks of the original job did.
+    its own buffer, like parallel tasks that each keep a local buffer.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
