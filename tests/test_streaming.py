@@ -53,3 +53,31 @@ def test_running_sums_stream_with_copies(spark, tmp_path):
     run_available(start)
     got = sorted((r.seq, r.key, r.running_sum) for r in spark.read.parquet(out).collect())
     assert got == [(0, "a", 1), (1, "b", 2), (2, "a", 4), (3, "a", 4), (4, "b", 7)]
+
+
+def test_line_stream_reads_each_file_once(spark, tmp_path):
+    from tidepool.sources.text import watch_lines
+
+    src, out, ckpt = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    src.mkdir()
+    (src / "a.txt").write_text("one two\nthree\n")
+
+    def start():
+        return (watch_lines(spark, str(src)).writeStream.format("parquet").option("path", out)
+                .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+
+    run_available(start)
+    (src / "b.txt").write_text("four\n")
+    run_available(start)
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["four", "one two", "three"]
+
+
+def test_fan_out_writes_one_folder_per_tag(spark, tmp_path):
+    from tidepool.operators.routing import fan_out, tag
+
+    df = spark.createDataFrame([(1,), (2,), (-4,)], "value int")
+    tagged = tag(df, [("even", F.col("value") % 2 == 0), ("negative", F.col("value") < 0)], default="other")
+    fan_out(tagged, str(tmp_path / "tags"))
+    back = spark.read.parquet(str(tmp_path / "tags"))
+    got = sorted((r.tag, r.value) for r in back.collect())
+    assert got == [("even", -4), ("even", 2), ("negative", -4), ("other", 1)]

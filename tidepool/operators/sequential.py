@@ -16,7 +16,7 @@ the epochs of a hot key spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -307,9 +307,3 @@ def expiring_alerts(
     out = run_sorted(epochs.select("key", EPOCH, "seq", "t", "v"), "key", "seq", _ttl_machine(int(n), int(ttl)),
                      schema)
     return out.withColumnRenamed("key", key) if key != "key" else out
-
-
-def check_keys(cols: Sequence[str], df: DataFrame) -> None:
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
