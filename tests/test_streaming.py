@@ -81,3 +81,32 @@ def test_fan_out_writes_one_folder_per_tag(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "tags"))
     got = sorted((r.tag, r.value) for r in back.collect())
     assert got == [("even", -4), ("even", 2), ("negative", -4), ("other", 1)]
+
+
+def test_arrival_sessions_stream_equal_batch(spark, tmp_path):
+    from tidepool.plans import sensors
+    from tidepool.streaming.windows import session_sums
+
+    folder = os.path.join(data_root(), "sf0.001")
+    readings = spark.read.parquet(os.path.join(folder, "sensor_readings.parquet")).dropDuplicates(["seq"])
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    hi = readings.agg(F.max("seq")).first()[0]
+    # made-up closing reading of its own sensor, far later: it only moves the watermark on
+    closing = readings.limit(1).select(F.lit(hi + 1).cast("long").alias("seq"), F.lit("closing").alias("sensor_id"),
+                                       "times", "temperature",
+                                       F.timestamp_millis(F.lit(4102444800000)).alias("arrival_ts"))
+
+    def start():
+        s = session_sums(file_stream(spark, src, readings.schema), "sensor_id", "arrival_ts", "5 seconds",
+                         [F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("total")])
+        return (s.writeStream.format("parquet").outputMode("append").option("path", out)
+                .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+
+    readings.where(F.col("seq") <= hi // 2).write.parquet(src)
+    run_available(start)
+    readings.where(F.col("seq") > hi // 2).unionByName(closing).write.mode("append").parquet(src)
+    run_available(start)
+    norm = lambda rows: sorted((r.sensor_id, r.session_start, r.session_end, r.n,
+                                None if r.total is None else round(r.total, 6)) for r in rows)
+    got = norm(spark.read.parquet(out).where("sensor_id <> 'closing'").collect())
+    assert got == norm(sensors.processing_time_sessions(spark, folder).collect())
