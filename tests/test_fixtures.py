@@ -194,3 +194,23 @@ def test_running_fold_non_associative(spark):
     out = running_fold(df, ["key"], "seq", lambda acc, r: f"{acc}-{r['v']}", "events", "string", ["v"])
     assert [(r.seq, r.folded) for r in out.orderBy("seq").collect()] == [
         (0, "events-1"), (1, "events-2"), (2, "events-1-3"), (3, "events-1-3-4")]
+
+
+def test_task_parity_flat_map(spark):
+    df = spark.createDataFrame([(v,) for v in [1, 2, 3, -1, -2, None, 7, 8]], "value int")
+    got = routing.task_parity_flat_map(df, "value", tasks=2).collect()
+    # which values come out depends on where the rows were dealt; each must match its task's parity
+    assert all(r.value % 2 == r.task for r in got)
+    assert {r.value for r in got} <= {1, 2, 3, 7, 8}
+
+
+def test_raw_tokens_udtf_equals_column_tokens(spark):
+    from tidepool.functions.udtf import register
+
+    register(spark)
+    lines = ["a  b  ", " a", "", " ", "A,b c", "x\ty"]
+    spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "id int, value string").createOrReplaceTempView("ls")
+    rows = spark.sql("SELECT id, pos, token FROM ls, LATERAL raw_tokens(value)").collect()
+    by_udtf = {i: [t for _, p, t in sorted((r.id, r.pos, r.token) for r in rows if r.id == i)] for i in range(6)}
+    cols = spark.table("ls").select("id", raw_tokens("value").alias("t")).collect()
+    assert by_udtf == {r.id: list(r.t) for r in cols}

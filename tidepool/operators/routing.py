@@ -86,3 +86,25 @@ def place(df: DataFrame, n: int, partition: str = "partition") -> DataFrame:
 def shard_filter(df: DataFrame, value: str, shard: str, modulus: int = 2) -> DataFrame:
     """Keep rows whose ``value % modulus`` (sign of the dividend) equals their shard."""
     return df.where((F.col(value) % F.lit(int(modulus))) == F.col(shard))
+
+
+def task_parity_flat_map(df: DataFrame, value: str, tasks: int = 2, name: str = "task") -> DataFrame:
+    """Physical form of the shard filter: each task emits ``(task, value)`` for values whose
+    ``value % 2`` (sign of the dividend) equals its own partition index.
+
+    Rows are first dealt round-robin over ``tasks`` partitions, so the result
+    depends on placement; ``deal`` plus ``shard_filter`` is the reproducible form.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        task = TaskContext.get().partitionId()
+        for pdf in batches:
+            v = pdf[value]
+            keep = v[v.notna() & (np.fmod(v.fillna(0), 2) == task)]
+            yield pd.DataFrame({name: np.full(len(keep), task, dtype="int32"), value: keep.astype("int64").to_numpy()})
+
+    return df.select(value).repartition(int(tasks)).mapInPandas(run, f"{name} int, {value} long")
