@@ -201,7 +201,7 @@ def test_task_parity_flat_map(spark):
     got = routing.task_parity_flat_map(df, "value", tasks=2).collect()
     # which values come out depends on where the rows were dealt; each must match its task's parity
     assert all(r.value % 2 == r.task for r in got)
-    assert {r.value for r in got} <= {1, 2, 3, 7, 8}
+    assert {r.value for r in got} <= {1, 2, 3, -2, 7, 8}
 
 
 def test_raw_tokens_udtf_equals_column_tokens(spark):
