@@ -4,7 +4,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests import models
 from tests.conftest import data_root
