@@ -51,6 +51,7 @@ CASES = {
     "generated_series": (feeds.generated_series, feeds.GENERATED_SERIES_SQL),
     "counter_source": (feeds.counter_source, feeds.COUNTER_SOURCE_SQL),
     "co_map_streams": (feeds.co_map_streams, feeds.CO_MAP_STREAMS_SQL),
+    "co_flat_map_shared_state": (feeds.co_flat_map_shared_state, feeds.CO_FLAT_MAP_SHARED_STATE_SQL),
     "jdbc_insert_employees": (employees.jdbc_insert_employees, employees.JDBC_INSERT_EMPLOYEES_SQL),
     "key_value_quarantine": (keyvalue.key_value_quarantine, keyvalue.KEY_VALUE_QUARANTINE_SQL),
     "late_rows_per_sensor": (sensors.late_rows_per_sensor, sensors.LATE_ROWS_PER_SENSOR_SQL),

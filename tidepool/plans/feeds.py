@@ -197,3 +197,18 @@ SELECT 'left' AS side, seq, value::VARCHAR AS text FROM int_feeds
 UNION ALL
 SELECT 'right' AS side, seq, value AS text FROM kv_lines
 """
+
+CO_FLAT_MAP_SHARED_STATE_SQL = """
+WITH sides AS (
+  SELECT 'left' AS side, 0 AS side_no, seq, [value::VARCHAR] AS tokens FROM int_feeds WHERE value IS NOT NULL
+  UNION ALL
+  SELECT 'right' AS side, 1 AS side_no, seq,
+         CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS tokens
+  FROM kv_lines
+),
+t AS (SELECT side, side_no, seq, unnest(tokens) AS token, generate_subscripts(tokens, 1) - 1 AS pos FROM sides)
+SELECT side, seq, pos::INTEGER AS pos, token,
+       count(*) OVER (PARTITION BY token ORDER BY seq * 2 + side_no, pos ROWS UNBOUNDED PRECEDING) AS seen
+FROM t
+"""
