@@ -40,7 +40,7 @@ def select_tags(df: DataFrame, names: Sequence[str], tags: str = "tags") -> Data
     return df.where(F.arrays_overlap(F.col(tags), wanted))
 
 
-def fan_out(df: DataFrame, path: str, tags: str = "tags", mode: str = "overwrite", fmt: str = "parquet") -> None:
+def fan_out(df: DataFrame, path: str, tags: str = "tags", mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """Write every tagged stream to ``path/tag=<name>`` in one pass over the data."""
     (df.withColumn("tag", F.explode(tags)).drop(tags)
        .write.mode(mode).partitionBy("tag").format(fmt).save(path))

@@ -71,14 +71,20 @@ def custom_partition(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     return routing.place(df.select("seq", "value", part.alias("partition")), n)
 
 
-def parallel_text_write(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the values as text with two writer tasks (dealt from task 1) and read the files back."""
+def parallel_text_write(spark: SparkSession, folder: str, path: str | None = None,
+                        replace: bool = False) -> DataFrame:
+    """Write the values as text with two writer tasks (dealt from task 1) and read the files back.
+
+    Without ``path`` a fresh folder under the checkpoint folder is used; a
+    given ``path`` is replaced only with ``replace=True``.
+    """
     from tidepool.session import new_work_dir
     from tidepool.sinks.text import read_lines, write_by_task
 
     target = path or new_work_dir(spark, "parallel_text_write")
+    mode = "overwrite" if (path is None or replace) else "errorifexists"
     dealt = routing.deal(feeds(spark, folder), "seq", 2, 1, name="task")
-    write_by_task(dealt, "task", "seq", F.col("value"), target, tasks=2)
+    write_by_task(dealt, "task", "seq", F.col("value"), target, tasks=2, mode=mode)
     back = read_lines(spark, target)
     return back.select((F.col("task") + 1).alias("file_no"), "line")
 

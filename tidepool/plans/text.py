@@ -37,13 +37,19 @@ def word_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     return count_lines(batch_word_count(spark, folder))
 
 
-def word_count_text_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the batch word count as ``(word,count)`` lines into a replaced folder; read it back."""
+def word_count_text_export(spark: SparkSession, folder: str, path: str | None = None,
+                           replace: bool = False) -> DataFrame:
+    """Write the batch word count as ``(word,count)`` lines into a folder and read it back.
+
+    Without ``path`` a fresh folder under the checkpoint folder is used; a
+    given ``path`` is replaced only with ``replace=True``.
+    """
     from tidepool.session import new_work_dir
     from tidepool.sinks.text import write_lines
 
     target = path or new_work_dir(spark, "word_count_text_export")
-    write_lines(batch_word_count(spark, folder), tuple_lines("word", "count"), target)
+    mode = "overwrite" if (path is None or replace) else "errorifexists"
+    write_lines(batch_word_count(spark, folder), tuple_lines("word", "count"), target, mode=mode)
     return spark.read.text(target)
 
 

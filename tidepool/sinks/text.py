@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "overwrite") -> None:
-    """Write one line per row (null lines skipped) into ``path``, one file per task."""
+def write_lines(df: DataFrame, line: Column | str, path: str, mode: str = "errorifexists") -> None:
+    """Write one line per row (null lines skipped) into ``path``, one file per task.
+
+    Pass ``mode="overwrite"`` to replace what ``path`` holds.
+    """
     c = F.col(line) if isinstance(line, str) else line
     df.select(c.cast("string").alias("value")).where(F.col("value").isNotNull()).write.mode(mode).text(path)
 
 
 def write_by_task(df: DataFrame, task: str, order: str, line: Column | str, path: str, tasks: int,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "errorifexists") -> None:
     """Write lines with ``tasks`` writer tasks: row goes to task ``task``, in ``order`` within it.
 
     Task ``t`` writes the file ``part-0000t-...``; files of empty tasks may be absent.

@@ -86,7 +86,9 @@ class EventTimeSessionStream:
     """Event-time sessions per key over a stream, exactly as the batch rule defines them.
 
     ``state_dir`` and ``output_dir`` must be on storage shared by the cluster;
-    use one pair of folders per query, together with its checkpoint.
+    use one pair of folders per query, together with its checkpoint.  The
+    stream writes only below them, one subfolder per micro-batch; a batch that
+    is processed again after a restart replaces the subfolders it wrote itself.
     Output columns: ``key``, ``session_start``, ``session_end``, ``n``,
     ``n_values``, ``total``.
     """
