@@ -110,3 +110,26 @@ def test_arrival_sessions_stream_equal_batch(spark, tmp_path):
                                 None if r.total is None else round(r.total, 6)) for r in rows)
     got = norm(spark.read.parquet(out).where("sensor_id <> 'closing'").collect())
     assert got == norm(sensors.processing_time_sessions(spark, folder).collect())
+
+
+def test_expiring_alerts_stream_equal_batch(spark, tmp_path):
+    from tidepool.plans import gauges
+
+    folder = os.path.join(data_root(), "sf0.01")
+    raw = spark.read.parquet(os.path.join(folder, "gauge_readings.parquet")).withColumn("ms", F.unix_millis("ts"))
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    hi = raw.agg(F.max("seq")).first()[0]
+
+    def start():
+        alerts = stateful.expiring_alerts(file_stream(spark, src, raw.schema), "key", "seq", "value", 400, 3, 5000,
+                                          time_col="ms")
+        return (alerts.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+                .trigger(availableNow=True).start())
+
+    for lo, up in [(0, hi // 3), (hi // 3 + 1, 2 * hi // 3), (2 * hi // 3 + 1, hi)]:
+        raw.where(F.col("seq").between(lo, up)).write.mode("append").parquet(src)
+        run_available(start)
+    got = sorted((r.key, r.fired_seq, tuple(r["values"])) for r in spark.read.parquet(out).collect())
+    want = sorted((r.key, r.fired_seq, tuple(r["values"]))
+                  for r in gauges.threshold_alerts_keyed_ttl(spark, folder).collect())
+    assert got == want
