@@ -117,3 +117,32 @@ def test_ttl_alerts_match_model(spark, tables):
                   int(pd.Timestamp(r.last_ts).value // 1000))
                  for r in gauges.threshold_alerts_keyed_ttl(spark, folder).collect())
     assert got == want
+
+
+def test_hot_key_is_cut_into_epochs(spark):
+    import random
+
+    from tidepool.operators import eventtime as et
+    from tidepool.operators.sequential import with_epochs
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    rows = []
+    # made-up readings on one clock: the hot key reports every second for 20 s, then pauses 10 s,
+    # while five cold keys report in turn every second throughout; a few hot readings arrive 3 s late
+    for second in range(1, 1801):
+        clock = second * 1000
+        rows.append((f"cold{second % 5}", clock, 2.0))
+        if second % 30 < 20:
+            rows.append(("hot", clock - (3000 if rng.random() < 0.05 else 0), 1.0))
+    df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)],
+                               "seq long, sensor_id string, times long, temperature double")
+    assert sum(1 for r in rows if r[0] == "hot") * 3 >= len(rows)
+    got = _session_rows(event_time_sessions(df, "sensor_id", "seq", "times", 5000, 1000, value="temperature",
+                                            bucket_rows=128))
+    assert got == _model_rows(models.sessions(rows, 5000, 1000))
+    wm = et.with_watermark(df.select(F.col("sensor_id").alias("key"), "seq", F.col("times").alias("t")),
+                           "seq", "t", 1000, name="wm")
+    ep = with_epochs(wm, "key", "seq", "t", lambda prev: prev + F.lit(4999) <= F.col("wm"), bucket_rows=128)
+    sizes = [r["count"] for r in ep.where("key = 'hot'").groupBy("epoch").count().collect()]
+    assert len(sizes) >= 50 and max(sizes) <= 40
