@@ -61,3 +61,23 @@ def test_hot_key_is_split_by_buckets(spark, skewed):
     per_group = (skewed.dropDuplicates(["seq"]).withColumn("b", F.expr("seq div 100"))
                  .groupBy("key", "b").count().agg(F.max("count")).first()[0])
     assert per_group <= 100
+
+
+@pytest.mark.parametrize("max_hot", [0, 3, 10_000])
+def test_hot_key_detection_paths_agree(spark, skewed, monkeypatch, max_hot):
+    from tidepool.operators import scan
+
+    monkeypatch.setattr(scan, "MAX_HOT_KEYS", max_hot)
+    df = skewed.dropDuplicates(["seq"])
+    got = prefix_scan(df, "seq", [Prefix("s", "sum", "v")], keys=["key"], bucket_rows=50)
+    want = {r.seq: r.s for r in _naive(df, True).collect()}
+    assert {r.seq: r.s for r in got.collect()} == want
+
+
+def test_only_large_keys_are_cut(spark, skewed):
+    df = skewed.dropDuplicates(["seq"])
+    out = prefix_scan(df, "seq", [Prefix("c", "count")], keys=["key"], bucket_rows=500)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # the hot key (a third of 3000 rows) is cut; the others stay whole: a small broadcast marks it
+    assert "BroadcastHashJoin" in plan
+    assert {r.seq: r.c for r in out.collect()} == {r.seq: r.c for r in _naive(df, True).collect()}

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_ROWS = 1 << 20
 MIN_BUCKET_ROWS = 1 << 12
 MAX_BUCKET_ROWS = 1 << 20
+MAX_HOT_KEYS = 10_000
 
 _BUCKET = "__scan_bucket"
 _KEY = "__scan_key"
@@ -103,13 +104,16 @@ def prefix_scan(
         raise ValueError("bucket_rows must be positive")
     keys = list(keys)
     specs = list(specs)
-    data = df.withColumn(_BUCKET, F.expr(f"`{order}` div {int(bucket_rows)}"))
+    seq_bucket = F.expr(f"`{order}` div {int(bucket_rows)}")
     part = [_BUCKET]
     if keys:
         # one struct column holds the key: struct equality treats null fields as equal,
         # so null keys form their own group and the join needs no null-safe rewrite
-        data = data.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        data = _bucket_hot_keys(data, seq_bucket, bucket_rows)
         part = [_KEY, _BUCKET]
+    else:
+        data = df.withColumn(_BUCKET, seq_bucket)
     pre = data.withColumns({f"__scan_v{i}": s.column() for i, s in enumerate(specs)})
 
     # bucket totals straight from the input, partially aggregated before their shuffle;
@@ -152,6 +156,31 @@ def prefix_scan(
     return out.drop(*drop)
 
 
+def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, bucket_rows: int) -> DataFrame:
+    """Cut only the keys with more than ``bucket_rows`` rows into order buckets.
+
+    Any bucket numbering that grows with the order inside a key gives the
+    same result, so this choice only shapes the partitioning: a key small
+    enough for one task stays one group (one offset row), a large key is cut
+    into buckets of ``bucket_rows`` order values.  The large keys are found by
+    one aggregate; there are at most rows / ``bucket_rows`` of them, and when
+    more than ``MAX_HOT_KEYS`` exist every key is cut instead, so the table
+    that is broadcast has a proven bound.
+    """
+    counts = data.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(int(bucket_rows)))
+    hot = counts.select(_KEY).limit(MAX_HOT_KEYS + 1).collect()
+    if len(hot) > MAX_HOT_KEYS:
+        return data.withColumn(_BUCKET, seq_bucket)
+    if not hot:
+        return data.withColumn(_BUCKET, F.lit(-1).cast("long"))
+    key_type = data.schema[_KEY].dataType
+    hot_df = data.sparkSession.createDataFrame([(r[0],) for r in hot], f"__hot_key {key_type.simpleString()}")
+    hot_df = F.broadcast(hot_df.withColumn("__hot", F.lit(True)))
+    marked = data.join(hot_df, data[_KEY] == hot_df["__hot_key"], "left")
+    return marked.withColumn(_BUCKET, F.when(F.col("__hot"), seq_bucket).otherwise(F.lit(-1).cast("long"))).drop(
+        "__hot_key", "__hot")
+
+
 def auto_bucket_rows(df: DataFrame, order: str) -> int:
     """A bucket width that gives every core a few buckets, within [2^12, 2^20] order values.
 
