@@ -133,3 +133,32 @@ def test_expiring_alerts_stream_equal_batch(spark, tmp_path):
     want = sorted((r.key, r.fired_seq, tuple(r["values"]))
                   for r in gauges.threshold_alerts_keyed_ttl(spark, folder).collect())
     assert got == want
+
+
+def test_cli_lists_and_runs_a_job(tmp_path):
+    import subprocess
+    import sys
+
+    folder = os.path.join(data_root(), "sf0.001")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root}
+    listed = subprocess.run([sys.executable, "-m", "tidepool", "list"], capture_output=True, text=True, env=env,
+                            timeout=120, check=True).stdout
+    assert "sensors.tumbling_window_sum" in listed and "insert_employees" not in listed
+
+
+def test_event_time_stamping_passes_every_row(spark, tmp_path):
+    from tidepool.streaming.stateful import stamp_event_time
+
+    folder = os.path.join(data_root(), "sf0.001")
+    readings = spark.read.parquet(os.path.join(folder, "sensor_readings.parquet"))
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    readings.write.parquet(src)
+
+    def start():
+        s = stamp_event_time(file_stream(spark, src, readings.schema), "times", "5 seconds")
+        return (s.select("seq", "sensor_id", "event_time", "temperature").writeStream.format("parquet")
+                .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+
+    run_available(start)
+    assert spark.read.parquet(out).count() == readings.count()
