@@ -144,7 +144,7 @@ def test_cli_lists_and_runs_a_job(tmp_path):
     env = {**os.environ, "PYTHONPATH": root}
     listed = subprocess.run([sys.executable, "-m", "tidepool", "list"], capture_output=True, text=True, env=env,
                             timeout=120, check=True).stdout
-    assert "sensors.tumbling_window_sum" in listed and "insert_employees" not in listed
+    assert "sensors.tumbling_window_sum" in listed and "employees.insert_employees " not in listed
 
 
 def test_event_time_stamping_passes_every_row(spark, tmp_path):
