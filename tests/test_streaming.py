@@ -135,11 +135,10 @@ def test_expiring_alerts_stream_equal_batch(spark, tmp_path):
     assert got == want
 
 
-def test_cli_lists_and_runs_a_job(tmp_path):
+def test_cli_lists_the_jobs():
     import subprocess
     import sys
 
-    folder = os.path.join(data_root(), "sf0.001")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = {**os.environ, "PYTHONPATH": root}
     listed = subprocess.run([sys.executable, "-m", "tidepool", "list"], capture_output=True, text=True, env=env,
