@@ -146,3 +146,28 @@ def test_hot_key_is_cut_into_epochs(spark):
     ep = with_epochs(wm, "key", "seq", "t", lambda prev: prev + F.lit(4999) <= F.col("wm"), bucket_rows=128)
     sizes = [r["count"] for r in ep.where("key = 'hot'").groupBy("epoch").count().collect()]
     assert len(sizes) >= 50 and max(sizes) <= 40
+
+
+def test_never_pausing_key_is_aggregated_not_replayed(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(9)
+    rows = []
+    # made-up readings: the hot key reports every 700 ms without pause, some readings arrive
+    # 2 to 90 s late; two other keys report in bursts
+    for i in range(1, 3001):
+        clock = i * 700
+        late = rng.random() < 0.03
+        rows.append(("hot", clock - (rng.randrange(2000, 90000) if late and clock > 90000 else 0), 1.0))
+        if i % 3 == 0:
+            rows.append((f"cold{(i // 40) % 2}", clock if (i // 40) % 3 else clock - 20000, 2.0))
+    df = spark.createDataFrame([(i, k, t, v) for i, (k, t, v) in enumerate(rows)],
+                               "seq long, sensor_id string, times long, temperature double")
+    out = event_time_sessions(df, "sensor_id", "seq", "times", 5000, 1000, value="temperature", bucket_rows=256)
+    assert _session_rows(out) == _model_rows(models.sessions(rows, 5000, 1000))
+    hot = out.where(F.col("sensor_id") == "hot").collect()
+    assert len(hot) == 1 and hot[0].n == 3000
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan

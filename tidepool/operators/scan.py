@@ -156,6 +156,18 @@ def prefix_scan(
     return out.drop(*drop)
 
 
+def large_keys(df: DataFrame, keys: Sequence[str], rows: int, limit: int | None = None) -> list | None:
+    """The keys with more than ``rows`` rows (as structs), or None when there are more than ``limit``.
+
+    One aggregate with a map-side partial count; at most ``limit`` keys reach the driver.
+    """
+    limit = MAX_HOT_KEYS if limit is None else limit
+    counts = (df.groupBy(F.struct(*[F.col(k) for k in keys]).alias(_KEY)).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > F.lit(int(rows))))
+    found = counts.select(_KEY).limit(limit + 1).collect()
+    return None if len(found) > limit else [r[0] for r in found]
+
+
 def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, bucket_rows: int) -> DataFrame:
     """Cut only the keys with more than ``bucket_rows`` rows into order buckets.
 

@@ -11,7 +11,10 @@ is provably empty before it (every earlier row of the key has expired or been
 closed).  Epoch boundaries come from distributed prefix scans; the machine then
 runs per ``(key, epoch)`` over rows streamed in sorted order through
 ``mapInPandas``, so memory holds the open state only, never a whole group, and
-the epochs of a hot key spread over many tasks.
+the epochs of a hot key spread over many tasks.  For sessions, an epoch whose
+rows provably form one session (checked by another prefix scan) is not
+replayed at all but aggregated, so even a key that never pauses is handled
+in parallel.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, prefix_scan
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, large_keys, prefix_scan
 from tidepool.session import stage
 
 EPOCH = "epoch"
@@ -185,6 +188,38 @@ def _frame(rows: list[tuple], members: bool) -> pd.DataFrame:
     return pd.DataFrame.from_records(rows, columns=cols)
 
 
+def _one_session_epochs_aggregated(epochs: DataFrame, gap: int, members: bool, bucket_rows, machine,
+                                   schema: str) -> DataFrame:
+    """Aggregate the epochs that are one session; replay only the others.
+
+    An epoch is one session holding all its rows when its first row is on
+    time and every later row touches the single open session so far
+    (``[min - gap, max + gap]``) while that session is still open.  A key that
+    never pauses is such an epoch however large it is.
+    """
+    checked = prefix_scan(epochs, "seq", [Prefix("__hi", "max", "t"), Prefix("__lo", "min", "t")],
+                          keys=["key", EPOCH], inclusive=False, bucket_rows=bucket_rows)
+    hi, lo, t, w = F.col("__hi"), F.col("__lo"), F.col("t"), F.col("wm")
+    ok = F.when(hi.isNull(), t + F.lit(gap - 1) > w).otherwise(
+        (hi + F.lit(gap - 1) > w) & (t >= lo - F.lit(gap)) & (t <= hi + F.lit(gap)))
+    checked = stage(checked.withColumn("__ok", ok).drop("__hi", "__lo"), "session_checks")
+
+    aggs = [F.min(F.col("__ok").cast("int")).alias("__simple"), F.min("t").alias("session_start_ms"),
+            F.max("t").alias("last_ms"), F.count(F.lit(1)).alias("n"), F.count("v").alias("n_values"),
+            F.sum("v").alias("total")]
+    if members:
+        aggs.append(F.sort_array(F.collect_list(F.struct("seq", "t"))).alias("__members"))
+    summary = checked.groupBy("key", EPOCH).agg(*aggs)
+    simple = summary.where(F.col("__simple") == 1).select(
+        "key", EPOCH, F.lit(1).cast("long").alias("session_no"), "session_start_ms",
+        (F.col("last_ms") + F.lit(gap)).alias("session_end_ms"), "last_ms", "n", "n_values", "total",
+        *([F.col("__members.seq").alias("member_seqs"), F.col("__members.t").alias("member_times")]
+          if members else []))
+    replay = checked.join(summary.where(F.col("__simple") == 0).select("key", EPOCH), ["key", EPOCH], "left_semi")
+    replayed = run_sorted(replay.select("key", EPOCH, "seq", "t", "wm", "v"), "key", "seq", machine, schema)
+    return simple.unionByName(replayed)
+
+
 def event_time_sessions(
     df: DataFrame,
     key: str,
@@ -228,8 +263,14 @@ def event_time_sessions(
     epochs = with_epochs(wm, "key", "seq", "t", lambda prev: prev + F.lit(gap - 1) <= F.col("wm"),
                          bucket_rows=bucket_rows)
     schema = SESSION_MEMBER_SCHEMA if members else SESSION_SCHEMA
-    sessions = run_sorted(epochs.select("key", EPOCH, "seq", "t", "wm", "v"), "key", "seq",
-                          _session_machine(gap, members), schema)
+    machine = _session_machine(gap, members)
+    width = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
+    if large_keys(wm, ["key"], width) == []:
+        # no key is larger than one task's share, so no epoch is either: replay every epoch
+        sessions = run_sorted(epochs.select("key", EPOCH, "seq", "t", "wm", "v"), "key", "seq", machine, schema)
+    else:
+        sessions = _one_session_epochs_aggregated(stage(epochs, "epochs"), gap, members, bucket_rows, machine,
+                                                  schema)
     return sessions.select(
         F.col("key").alias(key),
         EPOCH,
