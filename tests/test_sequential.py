@@ -171,3 +171,22 @@ def test_never_pausing_key_is_aggregated_not_replayed(spark):
     assert len(hot) == 1 and hot[0].n == 3000
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan
+
+
+@pytest.mark.parametrize("bucket_rows", [64, 1 << 20])
+def test_expiring_alerts_with_a_hot_key(spark, bucket_rows):
+    import random
+
+    rng = random.Random(21)
+    rows, t = [], 0
+    # made-up meter readings: one key hits every 1.5 s without pause (nothing expires), others hit
+    # with gaps of up to 8 s (entries expire); a few readings arrive out of order
+    for i in range(2400):
+        t += 1500
+        rows.append(("hot", i * 2, t - (4000 if rng.random() < 0.02 else 0), 500))
+        rows.append((f"cold{i % 4}", i * 2 + 1, t + rng.randrange(0, 8000) * (i % 2), 400 + (i % 3)))
+    df = spark.createDataFrame(rows, "key string, seq long, t long, v long")
+    got = sorted((r.key, r.fired_seq, tuple(r["values"]), r.first_t, r.last_t)
+                 for r in expiring_alerts(df, "key", "seq", "t", "v", 3, 5000, bucket_rows=bucket_rows).collect())
+    want = sorted((k, q, tuple(vals), a, b) for k, q, vals, a, b in models.expiring_alerts(rows, 400, 3, 5000))
+    assert got == want

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, large_keys, prefix_scan
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, large_keys, positions, prefix_scan
 from tidepool.session import stage
 
 EPOCH = "epoch"
@@ -309,6 +309,36 @@ def _ttl_machine(n: int, ttl: int):
     return run
 
 
+def _expiry_free_epochs_grouped(epochs: DataFrame, n: int, ttl: int, bucket_rows, machine,
+                                schema: str) -> DataFrame:
+    """Group the epochs in which no buffered hit expires; replay only the others.
+
+    The buffer is empty when an epoch starts.  If no entry expires before its
+    group of ``n`` fills, the alerts are the epoch's hits in consecutive groups
+    of ``n`` by position; that holds when, in every full group, each hit is
+    less than ``ttl`` after every earlier hit of the group.
+    """
+    pos = positions(epochs, "seq", "__pos", keys=["key", EPOCH], bucket_rows=bucket_rows)
+    grouped = pos.withColumn("__group", F.floor(F.col("__pos") / F.lit(n)).cast("long"))
+    groups = grouped.groupBy("key", EPOCH, "__group").agg(
+        F.count(F.lit(1)).alias("__size"),
+        F.sort_array(F.collect_list(F.struct("seq", "t", "v"))).alias("__hits"))
+    # a group keeps all its entries when no hit is ttl or more after an earlier hit of the group
+    keeps = F.forall(F.sequence(F.lit(1), F.size("__hits")),
+                     lambda i: F.forall(F.slice("__hits", 1, i), lambda h: h["t"] + F.lit(ttl) >
+                                        F.element_at("__hits", i)["t"]))
+    groups = stage(groups.withColumn("__keeps", (F.col("__size") < F.lit(n)) | keeps), "alert_groups")
+    epoch_ok = groups.groupBy("key", EPOCH).agg(F.min(F.col("__keeps").cast("int")).alias("__simple"))
+    simple = (groups.join(epoch_ok.where("__simple = 1"), ["key", EPOCH], "left_semi")
+              .where(F.col("__size") == F.lit(n))
+              .select("key", F.element_at("__hits", -1)["seq"].alias("fired_seq"),
+                      F.transform("__hits", lambda h: h["v"]).alias("values"),
+                      F.element_at("__hits", 1)["t"].alias("first_t"), F.element_at("__hits", -1)["t"].alias("last_t")))
+    replay = epochs.join(epoch_ok.where("__simple = 0").select("key", EPOCH), ["key", EPOCH], "left_semi")
+    replayed = run_sorted(replay.select("key", EPOCH, "seq", "t", "v"), "key", "seq", machine, schema)
+    return simple.unionByName(replayed)
+
+
 def expiring_alerts(
     hits: DataFrame,
     key: str,
@@ -345,6 +375,11 @@ def expiring_alerts(
     epochs = with_epochs(prepared, "key", "seq", "t", lambda prev: prev + F.lit(int(ttl)) <= F.col("t"),
                          bucket_rows=bucket_rows, distinct=distinct)
     schema = f"key string, fired_seq long, values array<{value_type}>, first_t long, last_t long"
-    out = run_sorted(epochs.select("key", EPOCH, "seq", "t", "v"), "key", "seq", _ttl_machine(int(n), int(ttl)),
-                     schema)
+    machine = _ttl_machine(int(n), int(ttl))
+    width = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
+    if large_keys(prepared, ["key"], width) == []:
+        out = run_sorted(epochs.select("key", EPOCH, "seq", "t", "v"), "key", "seq", machine, schema)
+    else:
+        out = _expiry_free_epochs_grouped(stage(epochs, "alert_epochs"), int(n), int(ttl), bucket_rows, machine,
+                                          schema)
     return out.withColumnRenamed("key", key) if key != "key" else out
