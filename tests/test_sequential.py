@@ -190,3 +190,16 @@ def test_expiring_alerts_with_a_hot_key(spark, bucket_rows):
                  for r in expiring_alerts(df, "key", "seq", "t", "v", 3, 5000, bucket_rows=bucket_rows).collect())
     want = sorted((k, q, tuple(vals), a, b) for k, q, vals, a, b in models.expiring_alerts(rows, 400, 3, 5000))
     assert got == want
+
+
+def test_small_buckets_do_not_change_expiring_alerts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    hits = (gauges.readings(spark, sf001).where(F.col("value") >= 400).dropDuplicates(["seq"])
+            .withColumn("us", F.unix_micros("ts")))
+    def rows(df):
+        return sorted((r.key, r.fired_seq, tuple(r["values"]), r.first_t, r.last_t) for r in df.collect())
+
+    a = rows(expiring_alerts(hits, "key", "seq", "us", "value", 3, 5_000_000))
+    b = rows(expiring_alerts(hits, "key", "seq", "us", "value", 3, 5_000_000, bucket_rows=8))
+    assert a == b and len(a) > 0
