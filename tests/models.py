@@ -47,6 +47,38 @@ def sessions(rows, gap, delay):
     return out
 
 
+def session_members(rows, gap, delay):
+    """As ``sessions`` but each session as (key, start, [times], [row indexes]) in arrival order."""
+    tagged = [(k, t, i) for i, (k, t, _) in enumerate(rows)]
+    wms = watermarks([r[1] for r in rows], delay)
+    open_: dict = {}
+    done = []
+    for (k, t, i), wm in zip(tagged, wms):
+        lst = open_.setdefault(k, [])
+        if wm is not None:
+            for s in [s for s in lst if s["last"] + gap - 1 <= wm]:
+                done.append((k, s))
+                lst.remove(s)
+        touch = [s for s in lst if s["start"] <= t + gap and s["last"] + gap >= t]
+        if not touch:
+            if wm is not None and t + gap - 1 <= wm:
+                continue
+            lst.append({"start": t, "last": t, "rows": [(i, t)]})
+            continue
+        base = touch[0]
+        for o in touch[1:]:
+            base["start"] = min(base["start"], o["start"])
+            base["last"] = max(base["last"], o["last"])
+            base["rows"] += o["rows"]
+            lst.remove(o)
+        base["start"] = min(base["start"], t)
+        base["last"] = max(base["last"], t)
+        base["rows"].append((i, t))
+    for k, lst in open_.items():
+        done += [(k, s) for s in lst]
+    return [(k, s["start"], [t for _, t in sorted(s["rows"])], [i for i, _ in sorted(s["rows"])]) for k, s in done]
+
+
 def expiring_alerts(rows, threshold, n, ttl):
     """rows: (key, seq, t, value) in arrival order.  Returns (key, fired_seq, values, first_t, last_t)."""
     bufs: dict = {}

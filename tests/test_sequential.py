@@ -203,3 +203,36 @@ def test_small_buckets_do_not_change_expiring_alerts(spark, sf001):
     a = rows(expiring_alerts(hits, "key", "seq", "us", "value", 3, 5_000_000))
     b = rows(expiring_alerts(hits, "key", "seq", "us", "value", 3, 5_000_000, bucket_rows=8))
     assert a == b and len(a) > 0
+
+
+def _sensor_rows(folder):
+    raw = pd.read_parquet(f"{folder}/sensor_readings.parquet").drop_duplicates("seq").sort_values("seq")
+    return [(k, int(t), None if pd.isna(v) else float(v)) for k, t, v in zip(raw.sensor_id, raw.times, raw.temperature)]
+
+
+def test_session_trails_match_model(spark, sf001):
+    def trail(k, times):
+        if len(times) == 1:
+            return k
+        return f"{k}{times[0]}--{times[1]}" + "".join(f"0--{t}" for t in times[2:])
+
+    want = sorted((k, s, trail(k, ts)) for k, s, ts, _ in models.session_members(_sensor_rows(sf001), 5000, 1000))
+    got = sorted((r.sensor_id, _ms(r.session_start), r.trail) for r in sensors.session_trail_string(spark, sf001).collect())
+    assert got == want
+
+
+def test_session_summary_matches_model(spark, sf001):
+    rows = _sensor_rows(sf001)
+    per: dict = {}
+    for k, start, times, idx in models.session_members(rows, 5000, 1000):
+        per.setdefault(k, []).append((max(times) - min(times), len(times), [rows[i][2] for i in idx]))
+    got = {r.sensor_id: r for r in sensors.sensor_session_summary(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for k, sess in per.items():
+        r = got[k]
+        values = [v for _, _, vs in sess for v in vs if v is not None]
+        assert (r.sessions, r.readings, r.longest_ms) == (len(sess), sum(n for _, n, _ in sess),
+                                                          max(span for span, _, _ in sess))
+        assert (r.mean_temperature is None) == (not values)
+        if values:
+            assert abs(r.mean_temperature - sum(values) / len(values)) < 1e-9

@@ -161,3 +161,31 @@ def test_event_time_stamping_passes_every_row(spark, tmp_path):
 
     run_available(start)
     assert spark.read.parquet(out).count() == readings.count()
+
+
+def test_kafka_decode_and_window_counts_match_python(spark):
+    import re
+    from collections import Counter
+
+    import pandas as pd
+
+    folder = os.path.join(data_root(), "sf0.01")
+    raw = pd.read_parquet(os.path.join(folder, "kafka_records.parquet"))
+    lines = [(t, p, o, v.decode("utf-8", "replace")) for t, p, o, v in
+             zip(raw.topic, raw.partition, raw.offset, raw.value) if v is not None]
+    got = Counter((r.topic, r.partition, r.offset, r.line) for r in text.kafka_topic_print(spark, folder).collect())
+    assert got == Counter(lines)
+
+    once = raw.drop_duplicates(["topic", "partition", "offset"])
+    want = Counter()
+    for ts, v in zip(once.timestamp, once.value):
+        if v is None:
+            continue
+        start = (int(pd.Timestamp(ts).value // 1000) // 3_000_000) * 3_000_000
+        for w in re.split("[\\n ,]", v.decode("utf-8", "replace").lower()):
+            if w:
+                want[(start, w)] += 1
+    got = Counter()
+    for r in text.kafka_windowed_word_count(spark, folder).collect():
+        got[(int(pd.Timestamp(r.window_start).value // 1000), r.word)] += r["count"]
+    assert got == want
