@@ -54,6 +54,7 @@ CASES = {
     "co_flat_map_shared_state": (feeds.co_flat_map_shared_state, feeds.CO_FLAT_MAP_SHARED_STATE_SQL),
     "jdbc_insert_employees": (employees.jdbc_insert_employees, employees.JDBC_INSERT_EMPLOYEES_SQL),
     "key_value_quarantine": (keyvalue.key_value_quarantine, keyvalue.KEY_VALUE_QUARANTINE_SQL),
+    "timed_line_quarantine": (timed.timed_line_quarantine, timed.TIMED_LINE_QUARANTINE_SQL),
     "late_rows_per_sensor": (sensors.late_rows_per_sensor, sensors.LATE_ROWS_PER_SENSOR_SQL),
     "word_count_lines": (text.word_count_lines, text.WORD_COUNT_LINES_SQL),
 }

@@ -189,3 +189,19 @@ def test_kafka_decode_and_window_counts_match_python(spark):
     for r in text.kafka_windowed_word_count(spark, folder).collect():
         got[(int(pd.Timestamp(r.window_start).value // 1000), r.word)] += r["count"]
     assert got == want
+
+
+def test_counter_stream_is_paced_and_contiguous(spark, tmp_path):
+    import time
+
+    from tidepool.sources.generated import counter_stream
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q = (counter_stream(spark, 1000, rows_per_second=5).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ckpt).trigger(processingTime="1 second").start())
+    try:
+        time.sleep(12)
+    finally:
+        q.stop()
+    values = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert values == list(range(len(values))) and 0 < len(values) < 5 * 14

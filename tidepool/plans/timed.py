@@ -69,6 +69,10 @@ SELECT seq, CASE WHEN ms IS NOT NULL THEN k END AS key, make_timestamp(ms * 1000
 FROM parsed
 """
 
+TIMED_LINE_QUARANTINE_SQL = _PARSED + """
+SELECT p.seq, l.value AS line FROM parsed p JOIN timed_lines l ON p.seq = l.seq WHERE p.ms IS NULL
+"""
+
 EVENT_TIME_WINDOW_MAX_SQL = _PARSED + """,
 w AS (
   SELECT seq, k AS key, ms,
