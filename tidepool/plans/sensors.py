@@ -131,35 +131,7 @@ def sensor_session_summary(spark: SparkSession, folder: str) -> DataFrame:
 def processing_time_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, sessions by arrival time with a 5 s gap (nothing is late in processing time)."""
     df = readings(spark, folder)
-    return arrival_sessions(df, "sensor_id", "seq", "arrival_ts", SESSION_GAP_MS, "temperature", distinct=True)
-
-
-def arrival_sessions(df: DataFrame, key: str, order: str, time_col: str, gap_ms: int, value: str,
-                     distinct: bool = False) -> DataFrame:
-    """Gaps-and-islands sessions on a time that rises with ``order``.
-
-    A row opens a session when the key's previous row is more than ``gap_ms``
-    earlier; session ids are running counts of those openings.  Both steps are
-    distributed prefix scans; the sessions are then plain aggregates.
-    """
-    from tidepool.operators.scan import Prefix, prefix_scan
-    from tidepool.session import stage
-
-    t = F.unix_micros(F.col(time_col))
-    data = df.select(key, order, time_col, value).withColumn("__t", t)
-    prev = prefix_scan(data, order, [Prefix("__prev", "max", "__t")], keys=[key], inclusive=False, distinct=distinct)
-    prev = stage(prev, "arrival_sessions")
-    opened = prev.withColumn("__open", F.col("__prev").isNull() | (F.col("__t") - F.col("__prev") > F.lit(gap_ms * 1000)))
-    ids = prefix_scan(opened, order, [Prefix("__sid", "count", "__open")], keys=[key])
-    out = ids.groupBy(key, "__sid").agg(
-        F.min(time_col).alias("session_start"),
-        F.max(time_col).alias("__last"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum(value).alias("total"),
-    )
-    return out.select(key, "session_start",
-                      (F.col("__last") + F.expr(f"INTERVAL {gap_ms} MILLISECONDS")).alias("session_end"),
-                      "n", "total")
+    return et.arrival_sessions(df, "sensor_id", "seq", "arrival_ts", SESSION_GAP_MS, "temperature", distinct=True)
 
 
 def sensor_generator(spark: SparkSession, folder: str, sensors: int = 10, seed: int = 20260301) -> DataFrame:
