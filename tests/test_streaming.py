@@ -205,3 +205,21 @@ def test_counter_stream_is_paced_and_contiguous(spark, tmp_path):
         q.stop()
     values = sorted(r.value for r in spark.read.parquet(out).collect())
     assert values == list(range(len(values))) and 0 < len(values) < 5 * 14
+
+
+def test_message_dedup_with_bounded_state(spark, tmp_path):
+    from tidepool.sources import kafka
+
+    folder = os.path.join(data_root(), "sf0.001")
+    records = spark.read.parquet(os.path.join(folder, "kafka_records.parquet"))
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    records.write.parquet(src)
+
+    def start():
+        lines = kafka.decode_lines(kafka.distinct_messages(file_stream(spark, src, records.schema), within="30 days"))
+        return (lines.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+                .trigger(availableNow=True).start())
+
+    run_available(start)
+    want = kafka.decode_lines(kafka.distinct_messages(records)).count()
+    assert spark.read.parquet(out).count() == want

@@ -40,6 +40,14 @@ def decode_lines(records: DataFrame, keep: Sequence[str] = ("topic", "partition"
     return records.where(F.col("value").isNotNull()).select(*keep, utf8_text("value").alias("line"))
 
 
-def distinct_messages(records: DataFrame) -> DataFrame:
-    """One row per message id; redelivered copies removed."""
-    return records.dropDuplicates(list(MESSAGE_ID))
+def distinct_messages(records: DataFrame, within: str | None = None) -> DataFrame:
+    """One row per message id; redelivered copies removed.
+
+    On a stream, plain de-duplication remembers every id for ever.  With
+    ``within`` (a delay such as ``"1 hour"``) ids are remembered only until
+    the producer-time watermark passes them, which bounds the state; a copy
+    redelivered later than that is no longer recognised.
+    """
+    if within is None:
+        return records.dropDuplicates(list(MESSAGE_ID))
+    return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
