@@ -33,6 +33,7 @@ DEFAULT_BUCKET_ROWS = 1 << 20
 MIN_BUCKET_ROWS = 1 << 12
 MAX_BUCKET_ROWS = 1 << 20
 MAX_HOT_KEYS = 10_000
+DETECT = "detect"
 
 _BUCKET = "__scan_bucket"
 _KEY = "__scan_key"
@@ -84,13 +85,16 @@ def prefix_scan(
     bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
     then: Sequence[str] = (),
     distinct: bool = False,
+    hot_keys=DETECT,
 ) -> DataFrame:
     """Add one column per spec: its aggregate over the earlier rows of the key.
 
     ``order`` is an integer column; ``then`` breaks its ties.  ``inclusive``
     includes the current row.  Rows that still tie are taken in an arbitrary
     order, so callers use a unique order (or ties between identical rows,
-    where the choice cannot show).  With ``distinct``, rows that share an
+    where the choice cannot show).  ``hot_keys`` may pass the result of
+    ``large_keys`` for the same rows and threshold, to skip finding the keys
+    larger than one bucket again.  With ``distinct``, rows that share an
     ``order`` value are copies and only one of them is kept; this happens in
     the same stage as the scan, without a shuffle of its own.
 
@@ -110,7 +114,7 @@ def prefix_scan(
         # one struct column holds the key: struct equality treats null fields as equal,
         # so null keys form their own group and the join needs no null-safe rewrite
         data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-        data = _bucket_hot_keys(data, seq_bucket, bucket_rows)
+        data = _bucket_hot_keys(data, seq_bucket, bucket_rows, hot_keys)
         part = [_KEY, _BUCKET]
     else:
         data = df.withColumn(_BUCKET, seq_bucket)
@@ -161,14 +165,11 @@ def large_keys(df: DataFrame, keys: Sequence[str], rows: int, limit: int | None
 
     One aggregate with a map-side partial count; at most ``limit`` keys reach the driver.
     """
-    limit = MAX_HOT_KEYS if limit is None else limit
-    counts = (df.groupBy(F.struct(*[F.col(k) for k in keys]).alias(_KEY)).agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > F.lit(int(rows))))
-    found = counts.select(_KEY).limit(limit + 1).collect()
-    return None if len(found) > limit else [r[0] for r in found]
+    data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    return _large(data, rows, MAX_HOT_KEYS if limit is None else limit)
 
 
-def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, bucket_rows: int) -> DataFrame:
+def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, bucket_rows: int, hot=DETECT) -> DataFrame:
     """Cut only the keys with more than ``bucket_rows`` rows into order buckets.
 
     Any bucket numbering that grows with the order inside a key gives the
@@ -179,20 +180,26 @@ def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, bucket_rows: int) -> D
     more than ``MAX_HOT_KEYS`` exist every key is cut instead, so the table
     that is broadcast has a proven bound.
     """
-    counts = data.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(int(bucket_rows)))
-    hot = counts.select(_KEY).limit(MAX_HOT_KEYS + 1).collect()
-    if len(hot) > MAX_HOT_KEYS:
+    if isinstance(hot, str) and hot == DETECT:
+        hot = _large(data, bucket_rows, MAX_HOT_KEYS)
+    if hot is None:
         return data.withColumn(_BUCKET, seq_bucket)
     if not hot:
         return data.withColumn(_BUCKET, F.lit(-1).cast("long"))
     key_type = data.schema[_KEY].dataType
-    hot_df = data.sparkSession.createDataFrame([(r[0],) for r in hot], f"__hot_key {key_type.simpleString()}")
+    hot_df = data.sparkSession.createDataFrame([(k,) for k in hot], f"__hot_key {key_type.simpleString()}")
     hot_df = F.broadcast(hot_df.withColumn("__hot", F.lit(True)))
     marked = data.join(hot_df, data[_KEY] == hot_df["__hot_key"], "left")
     return marked.withColumn(_BUCKET, F.when(F.col("__hot"), seq_bucket).otherwise(F.lit(-1).cast("long"))).drop(
         "__hot_key", "__hot")
 
 
+def _large(data: DataFrame, rows: int, limit: int) -> list | None:
+    counts = data.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(int(rows)))
+    found = counts.select(_KEY).limit(limit + 1).collect()
+    return None if len(found) > limit else [r[0] for r in found]
+
+
 def auto_bucket_rows(df: DataFrame, order: str) -> int:
     """A bucket width that gives every core a few buckets, within [2^12, 2^20] order values.
 

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, large_keys, positions, prefix_scan
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, DETECT, Prefix, large_keys, positions, prefix_scan
 from tidepool.session import stage
 
 EPOCH = "epoch"
@@ -40,6 +40,7 @@ def with_epochs(
     starts_fresh: Callable[[Column], Column],
     bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
     distinct: bool = False,
+    hot_keys=DETECT,
 ) -> DataFrame:
     """Add ``epoch``: the number of fresh starts of the key up to this row.
 
@@ -48,11 +49,11 @@ def with_epochs(
     state can survive from those rows.
     """
     prev = prefix_scan(df, order, [Prefix("__prev_max", "max", time_col)], keys=[key], inclusive=False,
-                       bucket_rows=bucket_rows, distinct=distinct)
+                       bucket_rows=bucket_rows, distinct=distinct, hot_keys=hot_keys)
     prev = stage(prev, "epochs")
     flagged = prev.withColumn("__fresh", F.col("__prev_max").isNull() | starts_fresh(F.col("__prev_max")))
     out = prefix_scan(flagged, order, [Prefix(EPOCH, "count", "__fresh")], keys=[key], inclusive=True,
-                      bucket_rows=bucket_rows)
+                      bucket_rows=bucket_rows, hot_keys=hot_keys)
     return out.drop("__prev_max", "__fresh")
 
 
@@ -260,12 +261,13 @@ def event_time_sessions(
 
     wm = with_watermark(prepared, "seq", "t", delay_ms, name="wm", bucket_rows=bucket_rows, distinct=distinct)
     wm = stage(wm.withColumn("wm", F.coalesce(F.col("wm"), F.lit(_NO_TIME))), "watermarks")
+    width = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
+    hot = large_keys(wm, ["key"], width)
     epochs = with_epochs(wm, "key", "seq", "t", lambda prev: prev + F.lit(gap - 1) <= F.col("wm"),
-                         bucket_rows=bucket_rows)
+                         bucket_rows=width, hot_keys=hot)
     schema = SESSION_MEMBER_SCHEMA if members else SESSION_SCHEMA
     machine = _session_machine(gap, members)
-    width = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
-    if large_keys(wm, ["key"], width) == []:
+    if hot == []:
         # no key is larger than one task's share, so no epoch is either: replay every epoch
         sessions = run_sorted(epochs.select("key", EPOCH, "seq", "t", "wm", "v"), "key", "seq", machine, schema)
     else:
@@ -372,12 +374,13 @@ def expiring_alerts(
         F.col(time_col).cast("long").alias("t"),
         F.col(value).alias("v"),
     )
+    width = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
+    hot = large_keys(prepared, ["key"], width)
     epochs = with_epochs(prepared, "key", "seq", "t", lambda prev: prev + F.lit(int(ttl)) <= F.col("t"),
-                         bucket_rows=bucket_rows, distinct=distinct)
+                         bucket_rows=width, distinct=distinct, hot_keys=hot)
     schema = f"key string, fired_seq long, values array<{value_type}>, first_t long, last_t long"
     machine = _ttl_machine(int(n), int(ttl))
-    width = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
-    if large_keys(prepared, ["key"], width) == []:
+    if hot == []:
         out = run_sorted(epochs.select("key", EPOCH, "seq", "t", "v"), "key", "seq", machine, schema)
     else:
         out = _expiry_free_epochs_grouped(stage(epochs, "alert_epochs"), int(n), int(ttl), bucket_rows, machine,
