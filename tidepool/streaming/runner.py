@@ -31,3 +31,15 @@ def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def latest_batch_id(spark: SparkSession, folder: str) -> int | None:
+    """The largest ``n`` among the ``batch=n`` subfolders of ``folder`` (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+           if st.getPath().getName().startswith("batch=")]
+    return max(ids) if ids else None

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, prefix_scan
 from tidepool.operators.sequential import SessionBook
+from tidepool.streaming.runner import latest_batch_id
 
 _OPEN_SCHEMA = "key string, start long, last long, n long, n_values long, total double, number long"
 _OUT_SCHEMA = "key string, start long, last long, n long, n_values long, total double, number long, status string"
@@ -165,14 +166,7 @@ class EventTimeSessionStream:
 
     def last_batch(self, spark: SparkSession) -> int | None:
         """The id of the newest processed micro-batch (from the state folder's listing)."""
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/meta")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-               if st.getPath().getName().startswith("batch=")]
-        return max(ids) if ids else None
+        return latest_batch_id(spark, f"{self.state_dir}/meta")
 
     def flush(self, spark: SparkSession) -> None:
         """End of a finite input: emit the sessions still open after the last micro-batch."""
