@@ -33,7 +33,7 @@ def count_groups(
     n: int,
     aggs: Sequence[Column],
     group_col: str = "group_no",
-    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = None,
     distinct: bool = False,
 ) -> DataFrame:
     """Per key, consecutive groups of ``n`` rows in ``order``; full groups only.
@@ -62,7 +62,7 @@ def threshold_alerts(
     threshold,
     n: int,
     carry: Sequence[str] = (),
-    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = None,
     distinct: bool = False,
 ) -> DataFrame:
     """Alerts of ``n`` readings at or over ``threshold`` per key (no expiry).

@@ -35,7 +35,7 @@ def with_watermark(
     time_ms: str,
     delay_ms: int,
     name: str = "watermark_ms",
-    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = None,
     distinct: bool = False,
 ) -> DataFrame:
     """Add the watermark seen by each row: max earlier ``time_ms`` minus ``delay_ms``.

@@ -67,7 +67,7 @@ def co_map(left: DataFrame, right: DataFrame, left_fn, right_fn,
 
 
 def deal(df: DataFrame, order: str, n: int, start: int = 0, name: str = "partition",
-         bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
+         bucket_rows: int | None = None) -> DataFrame:
     """Deal rows round-robin in ``order``: the i-th row (from 0) gets ``(i + start) mod n``.
 
     Rows tied on ``order`` (redelivered copies) keep separate places.

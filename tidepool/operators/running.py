@@ -17,7 +17,7 @@ from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, prefix_scan
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str = "running_sum",
-                bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                bucket_rows: int | None = None) -> DataFrame:
     """Sum of ``value`` (as bigint for integers) over the key's rows up to this one."""
     v = F.col(value)
     dtype = dict(df.dtypes)[value]
@@ -27,14 +27,14 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, name
 
 
 def running_reduce(df: DataFrame, keys: Sequence[str], order: str, value: str, how: str, name: str,
-                   bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                   bucket_rows: int | None = None) -> DataFrame:
     """Running ``sum``, ``max`` or ``min`` of ``value`` per key (associative reducers)."""
     return prefix_scan(df, order, [Prefix(name, how, value)], keys=keys, bucket_rows=bucket_rows)
 
 
 def running_min_by(df: DataFrame, keys: Sequence[str], order: str, value: str,
                    value_name: str = "min_value", order_name: str = "min_seq",
-                   bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                   bucket_rows: int | None = None) -> DataFrame:
     """The key's record with the least ``value`` so far; earliest wins ties."""
     best = F.struct(F.col(value).alias("v"), F.col(order).alias("o"))
     out = prefix_scan(df, order, [Prefix("__best", "min", best)], keys=keys, bucket_rows=bucket_rows)

@@ -4,8 +4,9 @@ A running total, a running maximum or a row position "in arrival order" is a
 prefix scan.  The direct form, ``agg(...).over(Window.partitionBy(keys)
 .orderBy(seq))``, puts every row of a key (or of the whole input, when there
 are no keys) into one task.  Here the order column is cut into buckets of
-``bucket_rows`` consecutive values (2^20 by default; ``None`` sizes it from
-the range of the order column so that every core gets a few buckets):
+``bucket_rows`` consecutive values (by default 2^20 for keyed scans; a scan
+without keys sizes it from the range of the order column so that every core
+gets a few buckets, never above 2^20):
 
 1. each row gets ``bucket = seq div bucket_rows``;
 2. a local prefix runs inside each ``(keys, bucket)`` group, which holds at
@@ -82,7 +83,7 @@ def prefix_scan(
     specs: Sequence[Prefix],
     keys: Sequence[str] = (),
     inclusive: bool = True,
-    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = None,
     then: Sequence[str] = (),
     distinct: bool = False,
     hot_keys=DETECT,
@@ -103,7 +104,8 @@ def prefix_scan(
     aggregate; only the small table of bucket offsets is joined back.
     """
     if bucket_rows is None:
-        bucket_rows = auto_bucket_rows(df, order)
+        # keyed scans bucket only their large keys; a scan over all rows sizes its buckets from the order range
+        bucket_rows = DEFAULT_BUCKET_ROWS if keys else auto_bucket_rows(df, order)
     if bucket_rows < 1:
         raise ValueError("bucket_rows must be positive")
     keys = list(keys)
@@ -216,7 +218,7 @@ def auto_bucket_rows(df: DataFrame, order: str) -> int:
 
 
 def positions(df: DataFrame, order: str, name: str = "pos", keys: Sequence[str] = (),
-              bucket_rows: int | None = DEFAULT_BUCKET_ROWS, distinct: bool = False) -> DataFrame:
+              bucket_rows: int | None = None, distinct: bool = False) -> DataFrame:
     """Zero-based position of each row in ``order`` (within ``keys``)."""
     return prefix_scan(df, order, [Prefix(name, "count")], keys=keys, inclusive=False, bucket_rows=bucket_rows,
                        distinct=distinct)

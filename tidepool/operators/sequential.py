@@ -38,7 +38,7 @@ def with_epochs(
     order: str,
     time_col: str,
     starts_fresh: Callable[[Column], Column],
-    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = None,
     distinct: bool = False,
     hot_keys=DETECT,
 ) -> DataFrame:
@@ -230,7 +230,7 @@ def event_time_sessions(
     delay_ms: int,
     value: str | None = None,
     members: bool = False,
-    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = None,
     distinct: bool = False,
 ) -> DataFrame:
     """Event-time session windows with a bounded-delay watermark and late-row drop.
@@ -350,7 +350,7 @@ def expiring_alerts(
     n: int,
     ttl: int,
     value_type: str = "long",
-    bucket_rows: int | None = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int | None = None,
     distinct: bool = False,
 ) -> DataFrame:
     """Alerts of ``n`` buffered hits per key where each buffered hit expires.

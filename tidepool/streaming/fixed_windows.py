@@ -37,7 +37,7 @@ class EventTimeWindowStream:
 
     def __init__(self, keys: Sequence[str], order: str, time_ms: str, value: str, size_ms: int, delay_ms: int,
                  state_dir: str, output_dir: str, slide_ms: int | None = None, offset_ms: int = 0,
-                 bucket_rows: int | None = DEFAULT_BUCKET_ROWS):
+                 bucket_rows: int | None = None):
         self.keys, self.order, self.time_ms, self.value = list(keys), order, time_ms, value
         self.size, self.slide, self.offset = int(size_ms), int(slide_ms or size_ms), int(offset_ms)
         self.delay = int(delay_ms)

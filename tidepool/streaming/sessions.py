@@ -95,7 +95,7 @@ class EventTimeSessionStream:
     """
 
     def __init__(self, key: str, order: str, time_ms: str, gap_ms: int, delay_ms: int, value: str | None,
-                 state_dir: str, output_dir: str, bucket_rows: int | None = DEFAULT_BUCKET_ROWS):
+                 state_dir: str, output_dir: str, bucket_rows: int | None = None):
         self.key, self.order, self.time_ms, self.value = key, order, time_ms, value
         self.gap, self.delay = int(gap_ms), int(delay_ms)
         self.state_dir, self.output_dir = state_dir.rstrip("/"), output_dir.rstrip("/")
