@@ -214,3 +214,14 @@ def test_raw_tokens_udtf_equals_column_tokens(spark):
     by_udtf = {i: [t for _, p, t in sorted((r.id, r.pos, r.token) for r in rows if r.id == i)] for i in range(6)}
     cols = spark.table("ls").select("id", raw_tokens("value").alias("t")).collect()
     assert by_udtf == {r.id: list(r.t) for r in cols}
+
+
+def test_labelled_and_count_lines(spark):
+    from tidepool.plans.text import count_lines
+    from tidepool.sinks.text import labelled
+
+    counts = spark.createDataFrame([("好的", 3), ("adha", 1)], "word string, count long")
+    assert sorted(r.value for r in count_lines(counts).collect()) == ["adha,1", "好的,3"]
+    r = counts.select(labelled(tuple_lines("word", "count"), "window::::").alias("a"),
+                      labelled(tuple_lines("word", "count")).alias("b")).orderBy("b").collect()
+    assert [(x.a, x.b) for x in r] == [("window::::> (adha,1)", "(adha,1)"), ("window::::> (好的,3)", "(好的,3)")]
