@@ -34,6 +34,7 @@ def _find(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="tidepool")
     sub = parser.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -18,6 +18,7 @@ from tidepool.sources.tables import load
 
 
 def feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The two integer streams, as one table with a ``feed`` column."""
     return load(spark, folder, "int_feeds")
 
 

@@ -28,6 +28,7 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_alerts(df: DataFrame, threshold: int = THRESHOLD, n: int = ALERT_SIZE) -> DataFrame:
+    """Keyed alerts of ``n`` readings at or over ``threshold`` as ``key, fired_seq, values``."""
     a = threshold_alerts(df, ["key"], "seq", "value", threshold, n, distinct=True)
     return a.select("key", "fired_seq", F.transform("hits", lambda h: h["value"]).alias("values"))
 

@@ -12,10 +12,12 @@ from tidepool.sources.tables import load
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key/value line parsed, bad lines marked."""
     return parse_key_value(load(spark, folder, "kv_lines"))
 
 
 def good(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that parse: ``seq, key, value``."""
     return parsed(spark, folder).where(~F.col("bad")).select("seq", "key", "value")
 
 

@@ -19,6 +19,7 @@ from tidepool.sources.tables import load, spread
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text lines, spread over all cores when the input arrives in too few partitions."""
     return spread(load(spark, folder, "text_lines"))
 
 
@@ -87,6 +88,7 @@ def search_index_strings(spark: SparkSession, folder: str, index: str = "Text_Li
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message records of both topics, as a Kafka reader gives them."""
     return load(spark, folder, "kafka_records")
 
 

@@ -14,6 +14,7 @@ WATERMARK_DELAY_MS = 1000
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every timed line parsed, bad lines marked."""
     return parse_timed(load(spark, folder, "timed_lines"))
 
 
@@ -28,6 +29,7 @@ def timed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The timed lines that parse: ``seq, key, ms, ts``."""
     return parsed_lines(spark, folder).where(~F.col("bad")).select("seq", "key", "ms", "ts")
 
 
