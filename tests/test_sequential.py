@@ -236,3 +236,13 @@ def test_session_summary_matches_model(spark, sf001):
         assert (r.mean_temperature is None) == (not values)
         if values:
             assert abs(r.mean_temperature - sum(values) / len(values)) < 1e-9
+
+
+def test_member_lists_match_model_when_epochs_are_aggregated(spark, sf0001):
+    rows = _sensor_rows(sf0001)
+    df = sensors.readings(spark, sf0001)
+    out = event_time_sessions(df, "sensor_id", "seq", "times", 5000, 1000, value="temperature", members=True,
+                              distinct=True, bucket_rows=64)
+    got = sorted((r.sensor_id, _ms(r.session_start), tuple(r.member_times)) for r in out.collect())
+    want = sorted((k, s, tuple(ts)) for k, s, ts, _ in models.session_members(rows, 5000, 1000))
+    assert got == want
