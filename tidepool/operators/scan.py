@@ -210,9 +210,14 @@ def auto_bucket_rows(df: DataFrame, order: str) -> int:
     order values per key, so it stays small however large the input is.
     """
     lo, hi = df.agg(F.min(order), F.max(order)).first()
-    if lo is None:
+    return bucket_rows_for_range(df.sparkSession, lo, hi)
+
+
+def bucket_rows_for_range(spark, lo: int | None, hi: int | None) -> int:
+    """The bucket width for order values ``lo..hi``: a few buckets per core, within [2^12, 2^20]."""
+    if lo is None or hi is None:
         return MIN_BUCKET_ROWS
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     width = -(-(int(hi) - int(lo) + 1) // (4 * max(1, cores)))
     return int(min(MAX_BUCKET_ROWS, max(MIN_BUCKET_ROWS, width)))
 

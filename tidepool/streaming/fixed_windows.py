@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.eventtime import assign_windows, kept_in_window
-from tidepool.operators.scan import Prefix, prefix_scan
+from tidepool.operators.scan import Prefix, bucket_rows_for_range, prefix_scan
 from tidepool.streaming.runner import latest_batch_id
 
 _META_SCHEMA = "max_time long, max_seq long"
@@ -69,8 +69,10 @@ class EventTimeWindowStream:
                              F.col(self.time_ms).cast("long").alias("__t"),
                              F.col(self.value).cast("double").alias("__v"))
                      .where(F.col("__seq") > F.lit(max_seq)))
-        scanned = prefix_scan(rows, "__seq", [Prefix("__m", "max", "__t")], inclusive=False,
-                              bucket_rows=self.bucket_rows, distinct=True)
+        stats = rows.agg(F.max("__t").alias("t"), F.min("__seq").alias("lo"), F.max("__seq").alias("q")).first()
+        width = self.bucket_rows or bucket_rows_for_range(spark, stats["lo"], stats["q"])
+        scanned = prefix_scan(rows, "__seq", [Prefix("__m", "max", "__t")], inclusive=False, bucket_rows=width,
+                              distinct=True)
         scanned = scanned.withColumn("watermark_ms", F.greatest(F.col("__m"), F.lit(max_time)) - F.lit(self.delay))
         windows = assign_windows(scanned, "__t", self.size, self.slide, self.offset)
         kept = windows.where(kept_in_window("window_end_ms", "watermark_ms"))
@@ -80,7 +82,6 @@ class EventTimeWindowStream:
         merged = carried.unionByName(partial).groupBy(*self.keys, "window_start_ms").agg(
             F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("n_values").alias("n_values"),
             F.max("max_value").alias("max_value"))
-        stats = rows.agg(F.max("__t").alias("t"), F.max("__seq").alias("q")).first()
         new_time = max(max_time, stats["t"]) if stats["t"] is not None else max_time
         new_seq = max(max_seq, stats["q"]) if stats["q"] is not None else max_seq
         closed = (F.col("window_start_ms") + F.lit(self.size) - F.lit(1)) <= F.lit(new_time - self.delay)

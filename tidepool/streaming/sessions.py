@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.scan import Prefix, prefix_scan
+from tidepool.operators.scan import Prefix, bucket_rows_for_range, prefix_scan
 from tidepool.operators.sequential import SessionBook
 from tidepool.streaming.runner import latest_batch_id
 
@@ -125,10 +125,12 @@ class EventTimeSessionStream:
             F.col(self.time_ms).cast("long").alias("t"),
             (F.col(self.value).cast("double") if self.value else F.lit(None).cast("double")).alias("v"),
         ).where(F.col("seq") > F.lit(max_seq))
-        scanned = prefix_scan(rows, "seq", [Prefix("__m", "max", "t")], inclusive=False,
-                              bucket_rows=self.bucket_rows, distinct=True)
+        stats = rows.agg(F.max("t").alias("max_time"), F.min("seq").alias("min_seq"),
+                         F.max("seq").alias("max_seq")).first()
+        width = self.bucket_rows or bucket_rows_for_range(spark, stats["min_seq"], stats["max_seq"])
+        scanned = prefix_scan(rows, "seq", [Prefix("__m", "max", "t")], inclusive=False, bucket_rows=width,
+                              distinct=True)
         scanned = scanned.withColumn("wm", F.greatest(F.col("__m"), F.lit(max_time)) - F.lit(self.delay)).drop("__m")
-        stats = rows.agg(F.max("t").alias("max_time"), F.max("seq").alias("max_seq")).first()
         new_max_time = max(max_time, stats["max_time"]) if stats["max_time"] is not None else max_time
         new_max_seq = max(max_seq, stats["max_seq"]) if stats["max_seq"] is not None else max_seq
         wm_end = new_max_time - self.delay
