@@ -48,3 +48,25 @@ def test_expiring_alerts_match_model(spark, steps, bucket_rows):
                  for r in expiring_alerts(hits, "key", "seq", "t", "v", 3, 5000, bucket_rows=bucket_rows).collect())
     want = sorted((k, q, tuple(vals), a, b) for k, q, vals, a, b in models.expiring_alerts(rows, 200, 3, 5000))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.one_of(st.none(), st.integers(-50, 50))),
+                min_size=1, max_size=60),
+       st.sampled_from([1, 3, 17, 1 << 20]), st.booleans())
+def test_prefix_scan_matches_ordered_window(spark, pairs, bucket_rows, inclusive):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidepool.operators.scan import Prefix, prefix_scan
+
+    data = [(i * 3, k, v) for i, (k, v) in enumerate(pairs)]
+    df = spark.createDataFrame(data + data[:2], "seq long, key string, v long")
+    got = prefix_scan(df, "seq", [Prefix("s", "sum", "v"), Prefix("m", "max", "v"), Prefix("c", "count")],
+                      keys=["key"], inclusive=inclusive, bucket_rows=bucket_rows, distinct=True)
+    once = df.dropDuplicates(["seq"])
+    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    want = once.select("seq", F.sum("v").over(w).alias("s"), F.max("v").over(w).alias("m"),
+                       F.count(F.lit(1)).over(w).alias("c"))
+    assert sorted(tuple(r) for r in got.select("seq", "s", "m", "c").collect()) == sorted(
+        tuple(r) for r in want.collect())
