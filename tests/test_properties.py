@@ -70,3 +70,29 @@ def test_prefix_scan_matches_ordered_window(spark, pairs, bucket_rows, inclusive
                        F.count(F.lit(1)).over(w).alias("c"))
     assert sorted(tuple(r) for r in got.select("seq", "s", "m", "c").collect()) == sorted(
         tuple(r) for r in want.collect())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(0, 800))),
+                min_size=1, max_size=50),
+       st.sampled_from([2, 1 << 20]), st.booleans())
+def test_threshold_alerts_are_groups_of_hits(spark, pairs, bucket_rows, keyed):
+    from tidepool.operators.alerts import threshold_alerts
+
+    data = [(i, k, v) for i, (k, v) in enumerate(pairs)]
+    df = spark.createDataFrame(data + data[-2:], "seq long, key string, value long")
+    keys = ["key"] if keyed else []
+    got = sorted((r.fired_seq, tuple(h.value for h in r.hits))
+                 for r in threshold_alerts(df, keys, "seq", "value", 400, 3, bucket_rows=bucket_rows,
+                                           distinct=True).collect())
+    buffers: dict = {}
+    want = []
+    for q, k, v in data:
+        if v is None or v < 400:
+            continue
+        buf = buffers.setdefault(k if keyed else None, [])
+        buf.append((q, v))
+        if len(buf) == 3:
+            want.append((q, tuple(x[1] for x in buf)))
+            buf.clear()
+    assert got == sorted(want)
