@@ -96,3 +96,29 @@ def test_threshold_alerts_are_groups_of_hits(spark, pairs, bucket_rows, keyed):
             want.append((q, tuple(x[1] for x in buf)))
             buf.clear()
     assert got == sorted(want)
+
+
+def _java_split_space(s: str) -> list[str]:
+    if s == "":
+        return [""]
+    parts = s.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(alphabet=list("aZ ,\n\tΣσ好，"), max_size=12), min_size=1, max_size=30))
+def test_tokenizers_match_python(spark, lines):
+    import re
+
+    from tidepool.functions.tokenize import batch_tokens, raw_tokens, streaming_tokens
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "id int, value string")
+    rows = df.select("id", batch_tokens("value").alias("b"), streaming_tokens("value").alias("s"),
+                     raw_tokens("value").alias("r")).orderBy("id").collect()
+    for line, r in zip(lines, rows):
+        low = line.lower()
+        assert list(r.b) == [t for t in low.split(" ") if t]
+        assert list(r.s) == [t for t in re.split("[\n ,]", low) if t]
+        assert list(r.r) == _java_split_space(line)
