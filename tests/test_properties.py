@@ -11,7 +11,7 @@ rows_strategy = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-9000, 12000), st.one_of(st.none(), st.floats(0, 50))),
     min_size=1, max_size=40)
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def _stream(steps):
@@ -107,7 +107,7 @@ def _java_split_space(s: str) -> list[str]:
     return parts
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text(alphabet=list("aZ ,\n\tΣσ好，"), max_size=12), min_size=1, max_size=30))
 def test_tokenizers_match_python(spark, lines):
     import re
