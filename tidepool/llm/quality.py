@@ -192,4 +192,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``, ``lang``) that pass the quality rules, columns as they are."""
     whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
-    return quality_verdicts(text_measures(whole), labels).where("kept").select("row.*")
+    return quality_verdicts(stage(text_measures(whole), "measures"), labels).where("kept").select("row.*")
