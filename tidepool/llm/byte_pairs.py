@@ -137,18 +137,19 @@ class BytePairs:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(token for token, _ in by_id), np.uint8)
 
-    def encode_units(self, units: list[bytes]) -> list[list[int]]:
+    def encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [[p.encode() for p in self.split.findall(unit.decode())] for unit in units]
         flat = [p for own in pieces for p in own]
         found = iter(zip(flat, self.whole(hash_tokens(flat)).tolist()))
-        out = []
+        ids: list[int] = []
+        lengths = []
         for own in pieces:
-            ids: list[int] = []
+            before = len(ids)
             for _ in own:
                 piece, known = next(found)
                 ids += [known] if known >= 0 else merge_bytes(piece, self.ranks)
-            out.append(ids)
-        return out
+            lengths.append(len(ids) - before)
+        return np.array(ids, np.uint32), np.array(lengths, np.int64)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text column, and the ``len + 1`` positions where each row's ids begin."""

@@ -13,6 +13,7 @@ padding.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.units import UnitIds, units_without_space
-from tidepool.llm.words import flat_text, parts
+from tidepool.llm.words import flat_text, parts, ragged
 from tidepool.sources.tables import load
 
 SEQUENCE = 2048
 END_ID = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
+_ONE_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _ENCODERS: dict[str, UnitIds] = {}
 
 
@@ -46,9 +48,23 @@ def word_encoder(path: str) -> UnitIds:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
 
-        def encode(units: list[bytes]) -> list[list[int]]:
+        closes = np.zeros(tokenizer.get_vocab_size(), bool)
+        closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+        def encode(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             texts = [u.decode() for u in units]
-            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            single = np.array([_ONE_WORD.fullmatch(t) is not None for t in texts])
+            words = [t for t, s in zip(texts, single) if s]
+            # Each of these is one pre-token, so its ids end at the next one that closes a word.
+            joined = [" ".join(words[i : i + 256]) for i in range(0, len(words), 256)]
+            others = [t for t, s in zip(texts, single) if not s]
+            found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined + others, add_special_tokens=False)]
+            ids = np.concatenate([np.zeros(0, np.uint32), *found])
+            stops = np.flatnonzero(closes[np.concatenate([np.zeros(0, np.uint32), *found[: len(joined)]])]) + 1
+            lengths = np.concatenate([np.diff(stops, prepend=0), np.array([len(f) for f in found[len(joined) :]], np.int64)])
+            starts = np.cumsum(lengths) - lengths
+            order = np.argsort(np.argsort(~single, kind="stable"), kind="stable")
+            return ids[ragged(starts[order], lengths[order])], lengths[order]
 
         _ENCODERS[path] = UnitIds(encode)
     return _ENCODERS[path]

@@ -75,11 +75,12 @@ def units_with_space(data: np.ndarray, offsets: np.ndarray, wide: np.ndarray) ->
 class UnitIds:
     """Token ids of units, encoded once and looked up by the 64-bit hash of the unit.
 
-    ``encode`` turns a list of new units (bytes) into their ids.  The table is
+    ``encode`` turns a list of new units (bytes) into all their ids, one unit after
+    the other, and the number of ids of each.  The table is
     emptied when it holds ``most`` units, so its memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 1 << 21):
         self.encode, self.most = encode, most
         self.clear()
 
@@ -102,13 +103,12 @@ class UnitIds:
             open_, spot = open_[on], (spot[on] + U64(1)) & mask
         return found
 
-    def add(self, hashes: np.ndarray, ids: list[list[int]]) -> None:
+    def add(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Add distinct new units."""
         number = len(self.start) + np.arange(len(hashes))
-        lengths = np.array([len(i) for i in ids], np.int64)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(lengths) - lengths])
         self.length = np.concatenate([self.length, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((t for i in ids for t in i), np.uint32, int(lengths.sum()))])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         mask = U64(len(self.keys) - 1)
         spot = hashes & mask
         while len(hashes):
@@ -133,7 +133,7 @@ class UnitIds:
                 self.most = 1 << int(len(new)).bit_length()
                 self.clear()
             raw = data.tobytes()
-            self.add(new, self.encode([raw[starts[i] : ends[i]] for i in missing[first]]))
+            self.add(new, *self.encode([raw[starts[i] : ends[i]] for i in missing[first]]))
             entries = self.find(hashes)
         lengths = self.length[entries]
         ids = self.ids[ragged(self.start[entries], lengths)]
