@@ -36,7 +36,7 @@ from tidepool.llm.words import U64, mix, parts, word_hashes
 from tidepool.session import stage
 from tidepool.sources.tables import load
 
-COORDINATES = 256
+COORDINATES = 768
 BANDS, ROWS = 24, 5
 BLOCK = 256
 _EMPTY = U64(0xFFFFFFFFFFFFFFFF)
@@ -138,9 +138,9 @@ def _full_sets(width: int):
 
 
 def _least_agreement(percent: int) -> float:
-    """The share of equal coordinates that a linked pair falls short of less than once in a million pairs."""
+    """The share of equal coordinates that a linked pair at the limit falls short of once in 30,000 times."""
     share = percent / 100
-    return share - 4.75 * (share * (1 - share) / COORDINATES) ** 0.5
+    return share - 4 * (share * (1 - share) / COORDINATES) ** 0.5
 
 
 def _agree(least: float):
@@ -160,27 +160,31 @@ def _agree(least: float):
 def _between_parts(least: float, slack: float):
     """Likely pairs between the members of two blocks that lie in different components.
 
-    ``far`` is a member's exact distance from the hub of its bucket.  Jaccard
-    distance obeys the triangle inequality, so members whose distances differ
-    by more than ``slack`` can't be linked.
+    ``far`` has a member's exact distances from the centre and the hub of its
+    bucket.  Jaccard distance obeys the triangle inequality, so members whose
+    distances differ by more than ``slack`` can't be linked.  Nor can members
+    whose sets differ in size by more than that share.
     """
     schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
     def side(members: pa.Array, lo: int, hi: int):
         rows = members.values.slice(lo, hi - lo)
-        far = rows.field("far").to_numpy(zero_copy_only=False)
+        far = [rows.field(name).to_numpy(zero_copy_only=False) for name in ("from_centre", "from_hub")]
+        size = rows.field("n_shingles").to_numpy(zero_copy_only=False)
         table = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        return np.array(rows.field("node").to_pylist(), object), np.array(rows.field("component").to_pylist(), object), far, table
+        return np.array(rows.field("node").to_pylist(), object), np.array(rows.field("component").to_pylist(), object), far, size, table
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column("left"), batch.column("right")]
             spans = [c.offsets.to_pylist() for c in columns]
             for i in range(batch.num_rows):
-                (n1, c1, d1, s1), (n2, c2, d2, s2) = (side(c, o[i], o[i + 1]) for c, o in zip(columns, spans))
+                (n1, c1, d1, z1, s1), (n2, c2, d2, z2, s2) = (side(c, o[i], o[i + 1]) for c, o in zip(columns, spans))
                 first, second = [], []
                 for k in range(len(n1)):
-                    near = (c2 != c1[k]) & ~(np.abs(d2 - d1[k]) > slack)
+                    near = (c2 != c1[k]) & (np.minimum(z2, z1[k]) >= (1 - slack) * np.maximum(z2, z1[k]))
+                    for mine, theirs in zip(d1, d2):
+                        near &= ~(np.abs(theirs - mine[k]) > slack)
                     near = np.flatnonzero(near)
                     near = near[(s2[near] == s1[k]).mean(axis=1) >= least]
                     first += [n1[k]] * len(near)
@@ -229,7 +233,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         _signatures(width), "doc_id long, n_shingles long, node binary, bands array<long>, sketch binary"), "signatures")
     nodes = stage(
         rows.where("node is not null").groupBy("node")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "nodes")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+             F.first("n_shingles").alias("n_shingles")), "nodes")
 
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("centre")).where("members > 1")
@@ -254,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(F.max(F.struct("count", "node")).alias("top")).select("bucket", F.col("top.node").alias("hub"))
     )
     members = stage(members.join(hubs, "bucket", "left").select(
-        "bucket", "node", "members", F.coalesce("hub", "centre").alias("hub")), "hubs")
+        "bucket", "node", "members", "centre", F.coalesce("hub", "centre").alias("hub")), "hubs")
     spokes = members.where("node != hub").select(*_ordered("node", "hub")).distinct()
     more = _likely(spokes.join(likely, ["a", "b"], "left_anti"), nodes, percent)
     found = stage(found.unionByName(_measured(more, sets)), "measured")
@@ -264,15 +269,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     far = found.select("a", "b", (1 - F.col("shared") / F.col("total")).alias("far"))
+    apart = members.join(split, "bucket", "left_semi").join(nodes.select("node", "sketch", "n_shingles"), "node")
+    for end in ("centre", "hub"):
+        apart = (
+            apart.withColumns({"a": F.least("node", end), "b": F.greatest("node", end)}).join(far, ["a", "b"], "left")
+            .withColumn(f"from_{end}", F.when(F.col("node") == F.col(end), 0.0).otherwise(F.coalesce("far", F.lit(float("nan")))))
+            .drop("a", "b", "far")
+        )
     apart = (
-        members.join(split, "bucket", "left_semi")
-        .withColumns(dict(zip("ab", (F.least("node", "hub"), F.greatest("node", "hub")))))
-        .join(far, ["a", "b"], "left")
-        .join(nodes.select("node", "sketch"), "node")
-        .withColumn("far", F.when(F.col("node") == F.col("hub"), 0.0).otherwise(F.coalesce("far", F.lit(float("nan")))))
+        apart
         .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
         .groupBy("bucket", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("node", "component", "far", "sketch")).alias("rows"))
+        .agg(F.collect_list(F.struct("node", "component", "from_centre", "from_hub", "n_shingles", "sketch")).alias("rows"))
     )
     apart = stage(apart, "blocks")
     facing = apart.select("bucket", F.col("block").alias("first"), F.col("rows").alias("left")).join(
