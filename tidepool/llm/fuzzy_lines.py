@@ -44,7 +44,7 @@ def _starts(wide: Column) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``node, signature`` of every distinct line.
+    """``k1, k2, signature`` of every distinct line.
 
     The permutations exclusive-or a shingle's hash with constants whose top bits
     differ, so each looks for its least value in another range of hashes.
@@ -53,15 +53,11 @@ def _signatures(lines: DataFrame) -> DataFrame:
     shingles = (
         lines.select("k1", "k2", F.encode("line", "UTF-32").alias("wide"))
         .select("k1", "k2", "wide", F.explode(_starts(F.col("wide"))).alias("at"))
-        .select("k1", "k2", F.xxhash64(F.substring(F.col("wide"), F.col("at"), F.lit(4 * SHINGLE))).alias("h"))
+        .select("k1", "k2", F.shiftright(F.xxhash64(F.substring(F.col("wide"), F.col("at"), F.lit(4 * SHINGLE))), 32).cast("int").alias("h"))
     )
-    masks = [((i * 2**64 // size) ^ (i * 0x5DEECE66D)) - 2**63 for i in range(size)]
+    masks = [((i * 2**32 // size) ^ (i * 0x5DEECE66D % 2**24)) - 2**31 for i in range(size)]
     least = [F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"s{i}") for i, m in enumerate(masks)]
-    return shingles.groupBy("k1", "k2").agg(*least).select(_node().alias("node"), F.array(*(f"s{i}" for i in range(size))).alias("signature"))
-
-
-def _node() -> Column:
-    return F.concat_ws(":", "k1", "k2")
+    return shingles.groupBy("k1", "k2").agg(*least).select("k1", "k2", F.array(*(f"s{i}" for i in range(size))).alias("signature"))
 
 
 def _pair(a: str, b: str) -> list[Column]:
@@ -99,7 +95,7 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
     share their decisions.  A null ``doc_id`` comes before all others.
     """
     lines = _keyed(document_lines(docs))
-    nodes = stage(_signatures(lines), "signatures")
+    nodes = stage(_signatures(lines).withColumn("node", F.monotonically_increasing_id()), "signatures")
     bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("signature")[b * ROWS + r] for r in range(ROWS))) for b in range(BANDS)))
     members = nodes.select("node", F.explode(bands).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"), F.max("node").alias("last")).where("members > 1")
@@ -109,7 +105,7 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
         members.where("node != last").select(*_pair("node", "last"))).distinct()
     inside = members.select("node").distinct()
     texts = stage(
-        lines.select(_node().alias("node"), "line").join(inside, "node", "left_semi")
+        lines.select("k1", "k2", "line").join(nodes.select("k1", "k2", "node").join(inside, "node"), ["k1", "k2"])
         .groupBy("node").agg(F.first("line").alias("line")).select("node", F.encode("line", "UTF-32").alias("wide")), "texts")
     links = stage(_confirmed(stars, texts), "links")
     groups = stage(connected_components(links), "groups")
@@ -131,13 +127,14 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
     )
     groups = connected_components(links.unionByName(_confirmed(rest, texts)))
 
-    named = lines.select("doc_id", "line_no", _node().alias("node"))
-    firsts = named.groupBy("node").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    labelled = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    joined = stage(labelled, "firsts")
-    keep = joined.groupBy("component").agg(F.min("first").alias("keep"))
+    named = lines.select("doc_id", "line_no", "k1", "k2")
+    firsts = named.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
+    grouped = firsts.join(nodes.select("k1", "k2", "node").join(groups, "node"), ["k1", "k2"], "left")
+    grouped = stage(grouped.select("k1", "k2", "component", "keep"), "firsts")
+    shared = grouped.where("component is not null").groupBy("component").agg(F.min("keep").alias("first"))
+    kept = grouped.join(shared, "component", "left").select("k1", "k2", F.coalesce("first", "keep").alias("keep"))
     return (
-        named.join(joined.join(keep, "component").select("node", "keep"), "node")
+        named.join(kept, ["k1", "k2"])
         .select("doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"),
                 F.struct("doc_id", "line_no").eqNullSafe(F.col("keep")).alias("kept"))
     )
