@@ -186,14 +186,33 @@ def test_literal_rows(spark):
     assert got == [("fromElements", 0, 1), ("fromElements", 1, 6), ("fromElements", 2, 8)]
 
 
-def test_running_fold_non_associative(spark):
-    from tidepool.operators.running import running_fold
-
-    df = spark.createDataFrame([(0, "a", 1), (1, "b", 2), (2, "a", 3), (3, "a", 4)], "seq long, key string, v long")
-    # string building is order dependent: each step appends the value after a dash
-    out = running_fold(df, ["key"], "seq", lambda acc, r: f"{acc}-{r['v']}", "events", "string", ["v"])
-    assert [(r.seq, r.folded) for r in out.orderBy("seq").collect()] == [
-        (0, "events-1"), (1, "events-2"), (2, "events-1-3"), (3, "events-1-3-4")]
+def test_running_reduce(spark):
+    from tidepool.operators.running import running_reduce
+
+    df = spark.createDataFrame([(0, "a", 4), (0, "b", 2), (1, "a", 3), (2, "a", None), (3, "a", 9)], "seq long, key string, v long")
+    for bucket_rows in (1, 2, None):
+        out = running_reduce(df, ["key"], "seq", "v", "max", "top", bucket_rows=bucket_rows)
+        assert sorted((r.key, r.seq, r.top) for r in out.collect()) == [("a", 0, 4), ("a", 1, 4), ("a", 2, 4), ("a", 3, 9), ("b", 0, 2)]
+
+
+def test_numbers_end_with_their_last_digit(spark):
+    from tidepool.functions.parse import parse_key_value, parse_timed
+
+    lines = spark.createDataFrame([("ab 12",), ("ab 12\r",), ("ab 12\n",)], "value string")
+    assert [r.bad for r in parse_key_value(lines).collect()] == [False, True, True]
+    assert [r.bad for r in parse_timed(lines).collect()] == [False, True, True]
+
+
+def test_sessions_do_not_depend_on_bucket_size(spark):
+    from tidepool.operators.sequential import event_time_sessions
+
+    nan = float("nan")
+    rows = [(0, "a", 1000, 1.0), (1, "a", 2000, nan), (2, "b", 2500, None), (3, "a", 3000, 2.0), (4, "a", 60_000, nan), (5, "a", 61_000, None)]
+    df = spark.createDataFrame(rows, "seq long, key string, t long, v double")
+    for bucket_rows in (1, 2, None):
+        out = event_time_sessions(df, "key", "seq", "t", 5000, 1000, value="v", bucket_rows=bucket_rows)
+        assert sorted((r.key, r.n, r.n_values, r.total) for r in out.collect() if r.n != 2) == [("a", 3, 2, 3.0), ("b", 1, 0, None)]
+        assert [(r.n_values, r.total) for r in out.collect() if r.n == 2] == [(0, None)]
 
 
 def test_task_parity_flat_map(spark):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.tokenize import split_drop_trailing
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # epoch milliseconds that Spark can hold as a timestamp (microseconds in a long)
 _MAX_MS = 9223372036854775807 // 1000

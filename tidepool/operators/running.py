@@ -39,36 +39,3 @@ def running_min_by(df: DataFrame, keys: Sequence[str], order: str, value: str,
     best = F.struct(F.col(value).alias("v"), F.col(order).alias("o"))
     out = prefix_scan(df, order, [Prefix("__best", "min", best)], keys=keys, bucket_rows=bucket_rows)
     return out.withColumns({value_name: F.col("__best.v"), order_name: F.col("__best.o")}).drop("__best")
-
-
-def running_fold(df: DataFrame, keys: Sequence[str], order: str, fn, zero, out_type: str,
-                 columns: Sequence[str], name: str = "folded") -> DataFrame:
-    """Any left fold per key, ``acc = fn(acc, row)``, emitted after every row.
-
-    For reducers that are not associative (so no prefix scan applies).  Rows
-    are hash-partitioned by key, sorted by ``order`` inside each partition and
-    streamed through ``fn``; memory holds one accumulator, never a group, but
-    a key's rows are folded by one task.  ``columns`` are the fields ``fn``
-    reads; ``zero`` starts each key.
-    """
-    import pandas as pd
-
-    keys = list(keys)
-    cols = list(dict.fromkeys([*keys, order, *columns]))
-
-    def run(batches):
-        current, acc = None, zero
-        for pdf in batches:
-            out = []
-            for rec in pdf[cols].itertuples(index=False, name=None):
-                row = dict(zip(cols, rec))
-                k = tuple(row[c] for c in keys)
-                if k != current:
-                    current, acc = k, zero
-                acc = fn(acc, row)
-                out.append((row[order], acc))
-            yield pd.DataFrame.from_records(out, columns=[order, name])
-
-    folded = (df.select(*cols).repartition(*keys).sortWithinPartitions(*keys, order)
-                .mapInPandas(run, f"{order} long, {name} {out_type}"))
-    return df.join(folded, on=order, how="inner")

@@ -116,8 +116,10 @@ def prefix_scan(
         # one struct column holds the key: struct equality treats null fields as equal,
         # so null keys form their own group and the join needs no null-safe rewrite
         data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-        data = _bucket_hot_keys(data, seq_bucket, bucket_rows, hot_keys)
-        part = [_KEY, _BUCKET]
+        if isinstance(hot_keys, str) and hot_keys == DETECT:
+            hot_keys = _large(data, bucket_rows, MAX_HOT_KEYS)
+        data = _bucket_hot_keys(data, seq_bucket, hot_keys)
+        part = [_KEY, _BUCKET] if hot_keys != [] else [_KEY]
     else:
         data = df.withColumn(_BUCKET, seq_bucket)
     pre = data.withColumns({f"__scan_v{i}": s.column() for i, s in enumerate(specs)})
@@ -143,6 +145,13 @@ def prefix_scan(
         {f"__scan_l{i}": _agg(s.kind, F.col(f"__scan_v{i}")).over(w_local) for i, s in enumerate(specs)}
     )
 
+    if part == [_KEY]:
+        # every key is one bucket, so the local prefix is the whole one
+        whole = {s.name: F.coalesce(F.col(f"__scan_l{i}"), F.lit(0)) if s.kind == "count" else F.col(f"__scan_l{i}")
+                 for i, s in enumerate(specs)}
+        return local.withColumns(whole).drop(
+            _BUCKET, _KEY, *(f"__scan_{x}{i}" for x in "vl" for i in range(len(specs))))
+
     w_off = (Window.partitionBy(_KEY) if keys else Window).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *([F.col(_KEY).alias("__scan_ok")] if keys else []),
@@ -171,8 +180,8 @@ def large_keys(df: DataFrame, keys: Sequence[str], rows: int, limit: int | None
     return _large(data, rows, MAX_HOT_KEYS if limit is None else limit)
 
 
-def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, bucket_rows: int, hot=DETECT) -> DataFrame:
-    """Cut only the keys with more than ``bucket_rows`` rows into order buckets.
+def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, hot: list | None) -> DataFrame:
+    """Cut only the ``hot`` keys, those with more rows than a bucket, into order buckets.
 
     Any bucket numbering that grows with the order inside a key gives the
     same result, so this choice only shapes the partitioning: a key small
@@ -182,8 +191,6 @@ def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, bucket_rows: int, hot=
     more than ``MAX_HOT_KEYS`` exist every key is cut instead, so the table
     that is broadcast has a proven bound.
     """
-    if isinstance(hot, str) and hot == DETECT:
-        hot = _large(data, bucket_rows, MAX_HOT_KEYS)
     if hot is None:
         return data.withColumn(_BUCKET, seq_bucket)
     if not hot:

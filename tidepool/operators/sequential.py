@@ -246,7 +246,7 @@ def event_time_sessions(
 
     Output: ``key`` (renamed to the input key column), ``epoch`` and
     ``session_no`` (together unique per key), ``session_start``/``session_end`` timestamps and ms, ``last_ms``,
-    ``n`` rows, ``n_values`` non-null values and ``total`` (null if none);
+    ``n`` rows, ``n_values`` values (neither null nor NaN) and their ``total`` (null if none);
     with ``members``, the rows' ``member_seqs`` and ``member_times`` in
     ``order``.
     """
@@ -255,7 +255,7 @@ def event_time_sessions(
         F.col(key).alias("key"),
         F.col(order).alias("seq"),
         F.col(time_ms).cast("long").alias("t"),
-        (F.col(value).cast("double") if value else F.lit(None).cast("double")).alias("v"),
+        (F.nanvl(F.col(value).cast("double"), F.lit(None)) if value else F.lit(None).cast("double")).alias("v"),
     )
     from tidepool.operators.eventtime import with_watermark
 
@@ -267,12 +267,7 @@ def event_time_sessions(
                          bucket_rows=width, hot_keys=hot)
     schema = SESSION_MEMBER_SCHEMA if members else SESSION_SCHEMA
     machine = _session_machine(gap, members)
-    if hot == []:
-        # no key is larger than one task's share, so no epoch is either: replay every epoch
-        sessions = run_sorted(epochs.select("key", EPOCH, "seq", "t", "wm", "v"), "key", "seq", machine, schema)
-    else:
-        sessions = _one_session_epochs_aggregated(stage(epochs, "epochs"), gap, members, bucket_rows, machine,
-                                                  schema)
+    sessions = _one_session_epochs_aggregated(stage(epochs, "epochs"), gap, members, bucket_rows, machine, schema)
     return sessions.select(
         F.col("key").alias(key),
         EPOCH,
@@ -380,9 +375,5 @@ def expiring_alerts(
                          bucket_rows=width, distinct=distinct, hot_keys=hot)
     schema = f"key string, fired_seq long, values array<{value_type}>, first_t long, last_t long"
     machine = _ttl_machine(int(n), int(ttl))
-    if hot == []:
-        out = run_sorted(epochs.select("key", EPOCH, "seq", "t", "v"), "key", "seq", machine, schema)
-    else:
-        out = _expiry_free_epochs_grouped(stage(epochs, "alert_epochs"), int(n), int(ttl), bucket_rows, machine,
-                                          schema)
+    out = _expiry_free_epochs_grouped(stage(epochs, "alert_epochs"), int(n), int(ttl), bucket_rows, machine, schema)
     return out.withColumnRenamed("key", key) if key != "key" else out
