@@ -15,15 +15,10 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     from tidepool.session import local_session
 
-    session = local_session(extra={"spark.sql.shuffle.partitions": "8"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
-    yield session
+    yield local_session(extra={"spark.sql.shuffle.partitions": "8"})
 
 
 @pytest.fixture(scope="session")

@@ -9,11 +9,10 @@ same rows under any partitioning.
 from __future__ import annotations
 
 import math
-import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 _LONG_MAX = (1 << 63) - 1
@@ -38,12 +37,9 @@ def series(spark: SparkSession, n: int) -> DataFrame:
 # ------------------------------------------------------------------------- counter source
 
 class CounterDataSource(DataSource):
-    """Counts from 0 upward: ``count`` values, ``rate`` per second when streamed.
+    """Counts from 0 upward.
 
-    Options: ``count`` (required), ``partitions`` (batch split, default 4) and
-    ``rowsPerSecond`` (stream pace, default 1).  A streaming query over it
-    stops cleanly when the query is stopped, since every micro-batch is a
-    finite range of offsets.
+    Options: ``count`` (required, how many values) and ``partitions`` (default 4).
     """
 
     @classmethod
@@ -56,9 +52,6 @@ class CounterDataSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         return _CounterReader(int(self.options["count"]), int(self.options.get("partitions", 4)))
 
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _CounterStream(int(self.options["count"]), float(self.options.get("rowsPerSecond", 1)))
-
 
 class _Range(InputPartition):
     def __init__(self, start: int, end: int):
@@ -81,30 +74,6 @@ class _CounterReader(DataSourceReader):
             yield (v,)
 
 
-class _CounterStream(DataSourceStreamReader):
-    def __init__(self, count: int, rate: float):
-        self.count = count
-        self.rate = rate
-        self.started = time.time()
-
-    def initialOffset(self):
-        return {"next": 0}
-
-    def latestOffset(self):
-        due = int((time.time() - self.started) * self.rate) + 1
-        return {"next": min(self.count, due)}
-
-    def partitions(self, start, end):
-        return [_Range(start["next"], end["next"])]
-
-    def commit(self, end):
-        return None
-
-    def read(self, partition):
-        for v in range(partition.start, partition.end):
-            yield (v,)
-
-
 def register_sources(spark: SparkSession) -> None:
     """Register the Python data sources of this module with ``spark``."""
     spark.dataSource.register(CounterDataSource)
@@ -122,11 +91,14 @@ def counter(spark: SparkSession, count: int, partitions: int | None = None) -> D
             .option("count", str(int(count))).option("partitions", str(partitions)).load())
 
 
-def counter_stream(spark: SparkSession, count: int, rows_per_second: float = 1.0) -> DataFrame:
-    """The counter source as a paced stream that ends its growth after ``count`` values."""
-    register_sources(spark)
-    return (spark.readStream.format(CounterDataSource.name())
-            .option("count", str(int(count))).option("rowsPerSecond", str(rows_per_second)).load())
+def counter_stream(spark: SparkSession, count: int, rows_per_second: int = 1) -> DataFrame:
+    """The values 0..count-1 as a paced stream.
+
+    The pace counts from the first start, which Spark keeps in the query's
+    checkpoint, so a restarted query goes on without a gap or a repeat.
+    """
+    rate = spark.readStream.format("rate").option("rowsPerSecond", str(int(rows_per_second))).load()
+    return rate.where(F.col("value") < int(count)).select("value")
 
 
 # ------------------------------------------------------------------------- sensor readings

@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_available(start: Callable[[], StreamingQuery], timeout_s: float = 900.0) -> None:
+def run_available(start: Callable[[], StreamingQuery]) -> None:
     """Start a query (built with ``trigger(availableNow=True)``) and wait until it ends.
 
-    The query is always stopped, also on timeout or failure.
+    There is no time limit; the query is stopped when waiting fails.
     """
     query = start()
     try:
-        done = query.awaitTermination(timeout_s)
-        if not done:
-            raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+        query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
     finally:
