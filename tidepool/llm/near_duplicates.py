@@ -163,7 +163,8 @@ def _between_parts(least: float, slack: float):
     ``far`` has a member's exact distances from the centre and the hub of its
     bucket.  Jaccard distance obeys the triangle inequality, so members whose
     distances differ by more than ``slack`` can't be linked.  Nor can members
-    whose sets differ in size by more than that share.
+    whose sets differ in size by more than that share.  A pair that shares
+    several buckets comes from the first of them only.
     """
     schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
@@ -171,21 +172,24 @@ def _between_parts(least: float, slack: float):
         rows = members.values.slice(lo, hi - lo)
         far = [rows.field(name).to_numpy(zero_copy_only=False) for name in ("from_centre", "from_hub")]
         size = rows.field("n_shingles").to_numpy(zero_copy_only=False)
+        bands = np.array(rows.field("bands").to_pylist(), np.int64)
         table = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        return np.array(rows.field("node").to_pylist(), object), np.array(rows.field("component").to_pylist(), object), far, size, table
+        return np.array(rows.field("node").to_pylist(), object), np.array(rows.field("component").to_pylist(), object), far, size, table, bands
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column("left"), batch.column("right")]
             spans = [c.offsets.to_pylist() for c in columns]
+            buckets = batch.column("bucket").to_pylist()
             for i in range(batch.num_rows):
-                (n1, c1, d1, z1, s1), (n2, c2, d2, z2, s2) = (side(c, o[i], o[i + 1]) for c, o in zip(columns, spans))
+                (n1, c1, d1, z1, s1, b1), (n2, c2, d2, z2, s2, b2) = (side(c, o[i], o[i + 1]) for c, o in zip(columns, spans))
                 first, second = [], []
                 for k in range(len(n1)):
                     near = (c2 != c1[k]) & (np.minimum(z2, z1[k]) >= (1 - slack) * np.maximum(z2, z1[k]))
                     for mine, theirs in zip(d1, d2):
                         near &= ~(np.abs(theirs - mine[k]) > slack)
                     near = np.flatnonzero(near)
+                    near = near[b1[k][(b2[near] == b1[k]).argmax(axis=1)] == buckets[i]]
                     near = near[(s2[near] == s1[k]).mean(axis=1) >= least]
                     first += [n1[k]] * len(near)
                     second += n2[near].tolist()
@@ -269,7 +273,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     far = found.select("a", "b", (1 - F.col("shared") / F.col("total")).alias("far"))
-    apart = members.join(split, "bucket", "left_semi").join(nodes.select("node", "sketch", "n_shingles"), "node")
+    apart = members.join(split, "bucket", "left_semi").join(nodes.select("node", "sketch", "n_shingles", "bands"), "node")
     for end in ("centre", "hub"):
         apart = (
             apart.withColumns({"a": F.least("node", end), "b": F.greatest("node", end)}).join(far, ["a", "b"], "left")
@@ -280,13 +284,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         apart
         .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
         .groupBy("bucket", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("node", "component", "from_centre", "from_hub", "n_shingles", "sketch")).alias("rows"))
+        .agg(F.collect_list(F.struct("node", "component", "from_centre", "from_hub", "n_shingles", "sketch", "bands")).alias("rows"))
     )
     apart = stage(apart, "blocks")
     facing = apart.select("bucket", F.col("block").alias("first"), F.col("rows").alias("left")).join(
         apart.select("bucket", "block", F.col("rows").alias("right")), "bucket").where("first <= block")
     rest = (
-        facing.select("left", "right")
+        facing.select("bucket", "left", "right")
         .mapInArrow(_between_parts(_least_agreement(percent), 1 - percent / 100 + 1e-9), "a binary, b binary")
         .select(*_ordered("a", "b")).distinct().join(found, ["a", "b"], "left_anti")
     )
