@@ -26,6 +26,8 @@ SHINGLE = 9
 BANDS, ROWS = 10, 3
 SIMILARITY = 0.8
 BLOCK = 128
+#: Shingles hashed in one row, so that the 30 minima of a line are updated once for all of them.
+RUN = 8
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -50,13 +52,18 @@ def _signatures(lines: DataFrame) -> DataFrame:
     differ, so each looks for its least value in another range of hashes.
     """
     size = BANDS * ROWS
-    shingles = (
+    runs = (
         lines.select("k1", "k2", F.encode("line", "UTF-32").alias("wide"))
-        .select("k1", "k2", "wide", F.explode(_starts(F.col("wide"))).alias("at"))
-        .select("k1", "k2", F.shiftright(F.xxhash64(F.substring(F.col("wide"), F.col("at"), F.lit(4 * SHINGLE))), 32).cast("int").alias("h"))
+        .withColumn("last", F.greatest(F.length("wide") - (4 * SHINGLE - 1), F.lit(1)))
+        .select("k1", "k2", "wide", "last", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * RUN))).alias("at"))
     )
+    # A run that reaches past the line's end takes its last shingle again, which changes no minimum.
+    starts = [F.least(F.col("at") + 4 * i, "last") for i in range(RUN)]
+    shingles = runs.select("k1", "k2", *(
+        F.shiftright(F.xxhash64(F.substring(F.col("wide"), at, F.lit(4 * SHINGLE))), 32).cast("int").alias(f"h{i}")
+        for i, at in enumerate(starts)))
     masks = [((i * 2**32 // size) ^ (i * 0x5DEECE66D % 2**24)) - 2**31 for i in range(size)]
-    least = [F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"s{i}") for i, m in enumerate(masks)]
+    least = [F.min(F.least(*(F.col(f"h{j}").bitwiseXOR(F.lit(m)) for j in range(RUN)))).alias(f"s{i}") for i, m in enumerate(masks)]
     return shingles.groupBy("k1", "k2").agg(*least).select("k1", "k2", F.array(*(f"s{i}" for i in range(size))).alias("signature"))
 
 
