@@ -25,6 +25,8 @@ from tidepool.sources.tables import load
 SHINGLE = 9
 BANDS, ROWS = 10, 3
 SIMILARITY = 0.8
+#: Coordinates in which likely pairs agree; a pair at the limit has fewer once in 20,000 times.
+AGREEMENT = 15
 BLOCK = 128
 #: Shingles hashed in one row, so that the 30 minima of a line are updated once for all of them.
 RUN = 8
@@ -77,9 +79,10 @@ def _shingle_set(column: str) -> Column:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
+    """The pairs whose shingle sets are similar enough; only likely pairs have their sets built."""
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("wide").alias(f"wide_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("wide").alias(f"wide_{side}"), F.col("signature").alias(f"signature_{side}")), side)
+    pairs = pairs.where(_agreement(F.col("signature_a"), F.col("signature_b")) >= AGREEMENT)
     sets = pairs.select("a", "b", _shingle_set("wide_a").alias("set_a"), _shingle_set("wide_b").alias("set_b"))
     shared = sets.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
     return shared.where(F.col("shared") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")
@@ -112,8 +115,9 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
         members.where("node != last").select(*_pair("node", "last"))).distinct()
     inside = members.select("node").distinct()
     texts = stage(
-        lines.select("k1", "k2", "line").join(nodes.select("k1", "k2", "node").join(inside, "node"), ["k1", "k2"])
-        .groupBy("node").agg(F.first("line").alias("line")).select("node", F.encode("line", "UTF-32").alias("wide")), "texts")
+        lines.select("k1", "k2", "line").join(nodes.join(inside, "node"), ["k1", "k2"])
+        .groupBy("node").agg(F.first("line").alias("line"), F.first("signature").alias("signature"))
+        .select("node", "signature", F.encode("line", "UTF-32").alias("wide")), "texts")
     links = stage(_confirmed(stars, texts), "links")
     groups = stage(connected_components(links), "groups")
 
@@ -127,7 +131,7 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
     facing = blocks.select("bucket", F.col("block").alias("b1"), F.explode("rows").alias("row")).join(
         blocks.select("bucket", F.col("block").alias("b2"), "rows"), "bucket").where("b1 <= b2")
     likely = F.filter("rows", lambda other: (other["component"] != F.col("row.component")) & (
-        _agreement(other["signature"], F.col("row.signature")) >= BANDS * ROWS // 3))
+        _agreement(other["signature"], F.col("row.signature")) >= AGREEMENT))
     rest = (
         facing.select(F.col("row.node").alias("x"), F.explode(F.transform(likely, lambda other: other["node"])).alias("y"))
         .select(*_pair("x", "y")).distinct().join(stars, ["a", "b"], "left_anti")
