@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -9,6 +10,7 @@ from tidepool.functions.tokenize import streaming_tokens
 from tidepool.operators.wordcount import windowed_counts
 from tidepool.plans import text
 from tidepool.streaming import stateful
+from tidepool.streaming.keyed import GroupStream, RunningSumStream
 from tidepool.streaming.runner import file_stream, run_available
 
 
@@ -37,22 +39,37 @@ def test_windowed_word_count_stream_emits_each_window_once(spark, tmp_path):
     assert got == want
 
 
-def test_running_sums_stream_with_copies(spark, tmp_path):
-    rows = [(0, "a", 1), (1, "b", 2), (1, "b", 2), (2, "a", 3), (3, "a", None), (4, "b", 5), (4, "b", 5)]
-    df = spark.createDataFrame(rows, "seq long, key string, value long")
-    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+def _in_two_runs(spark, tmp_path, df, start):
+    """Stream ``df`` up to seq 4, stop, add the rest and start again from the checkpoint."""
+    src = str(tmp_path / "in")
+    for part in ("seq <= 4", "seq > 4 or seq = 3"):
+        df.where(part).write.mode("append").parquet(src)
+        run_available(lambda: start(file_stream(spark, src, df.schema), str(tmp_path / "ckpt")))
 
-    def start():
-        sums = stateful.running_sums(file_stream(spark, src, df.schema), "key", "seq", "value")
-        return (sums.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-                .trigger(availableNow=True).start())
 
-    df.where("seq <= 1").write.parquet(src)
-    run_available(start)
-    df.where("seq > 1").write.mode("append").parquet(src)
-    run_available(start)
-    got = sorted((r.seq, r.key, r.running_sum) for r in spark.read.parquet(out).collect())
-    assert got == [(0, "a", 1), (1, "b", 2), (2, "a", 4), (3, "a", 4), (4, "b", 7)]
+BIG = 2**53 + 1
+READINGS = [(0, "a", BIG), (1, "b", 2), (1, "b", 2), (2, "a", None), (3, "a", 1), (4, None, 5), (5, "a", 4), (6, "b", 7),
+            (7, None, 8), (8, "a", None), (9, "a", 3), (9, "a", 3)]
+
+
+@pytest.mark.parametrize("bucket_rows", [None, 2])
+def test_running_sums_stream_over_a_restart(spark, tmp_path, bucket_rows):
+    df = spark.createDataFrame(READINGS, "seq long, key string, value long")
+    sums = RunningSumStream("key", "seq", "value", str(tmp_path / "state"), str(tmp_path / "out"), bucket_rows)
+    _in_two_runs(spark, tmp_path, df, sums.start)
+    assert sorted((r.seq, r.key, r.total) for r in sums.results(spark).collect()) == [
+        (0, "a", BIG), (1, "b", 2), (2, "a", BIG), (3, "a", BIG + 1), (4, None, 5), (5, "a", BIG + 5), (6, "b", 9),
+        (7, None, 13), (8, "a", BIG + 5), (9, "a", BIG + 8)]
+
+
+@pytest.mark.parametrize("bucket_rows", [None, 2])
+def test_groups_stream_over_a_restart(spark, tmp_path, bucket_rows):
+    df = spark.createDataFrame(READINGS, "seq long, key string, value long")
+    groups = GroupStream("key", "seq", "value", 2, str(tmp_path / "state"), str(tmp_path / "out"), bucket_rows)
+    _in_two_runs(spark, tmp_path, df, groups.start)
+    assert {tuple(r) for r in groups.windows(spark).collect()} == {
+        ("a", 1, 0, 2, BIG, BIG), ("a", 2, 3, 5, 5, 4), ("a", 3, 8, 9, 3, 3), ("b", 1, 1, 6, 9, 7), (None, 1, 4, 7, 13, 8)}
+    assert ("a", 2, [BIG, None]) in [tuple(r) for r in groups.alerts(spark).collect()]
 
 
 def test_line_stream_reads_each_file_once(spark, tmp_path):

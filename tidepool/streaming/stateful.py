@@ -1,7 +1,7 @@
-"""Keyed state on streams: running sums, threshold alerts and count windows.
+"""State on streams: unkeyed alerts and alerts whose buffered hits expire.
 
-These are the streaming forms of ``tidepool.operators.running`` and
-``tidepool.operators.alerts``.  Each key's state lives in Spark's state store
+Alerts without expiry, count windows and running sums per key are in
+``tidepool.streaming.keyed``.  The state here lives in Spark's state store
 (``applyInPandasWithState``) and is saved with every checkpoint, so a query
 stopped mid-input resumes with its buffers intact.
 
@@ -36,49 +36,6 @@ def _fresh(frames: Iterator[pd.DataFrame], order: str, last: int) -> pd.DataFram
     return pdf[pdf[order] > last]
 
 
-def running_sums(df: DataFrame, key: str, order: str, value: str, name: str = "running_sum") -> DataFrame:
-    """One row per input row: the key's running 64-bit total, carried in state."""
-
-    def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        start, last = (state.get[0], state.get[1]) if state.exists else (0, _NONE)
-        pdf = _fresh(frames, order, last)
-        sums = pdf[value].fillna(0).astype("int64").cumsum() + start
-        if len(pdf):
-            state.update((int(sums.iloc[-1]), int(pdf[order].iloc[-1])))
-        yield pd.DataFrame({order: pdf[order].astype("int64"), key: pdf[key], name: sums.astype("int64")})
-
-    return (df.select(key, order, F.col(value).cast("long").alias(value))
-              .groupBy(key)
-              .applyInPandasWithState(step, f"{order} long, {key} string, {name} long", "total long, last long",
-                                      "append", GroupStateTimeout.NoTimeout))
-
-
-def threshold_alerts(df: DataFrame, key: str, order: str, value: str, threshold, n: int,
-                     value_type: str = "long") -> DataFrame:
-    """Alerts of ``n`` hits (value >= threshold) per key; the partial buffer stays in state."""
-    if n < 1:
-        raise ValueError("n must be at least 1")
-
-    def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seqs, vals, last = (list(state.get[0]), list(state.get[1]), state.get[2]) if state.exists else ([], [], _NONE)
-        pdf = _fresh(frames, order, last)
-        out = []
-        for q, v in zip(pdf[order].tolist(), pdf[value].tolist()):
-            seqs.append(q)
-            vals.append(v)
-            last = q
-            if len(seqs) == n:
-                out.append((k[0], q, vals))
-                seqs, vals = [], []
-        state.update((seqs, vals, last))
-        yield pd.DataFrame.from_records(out, columns=[key, "fired_seq", "values"])
-
-    hits = df.where(F.col(value) >= F.lit(threshold)).select(key, order, value)
-    return hits.groupBy(key).applyInPandasWithState(
-        step, f"{key} string, fired_seq long, values array<{value_type}>",
-        f"seqs array<long>, vals array<{value_type}>, last long", "append", GroupStateTimeout.NoTimeout)
-
-
 def unkeyed_alerts(df: DataFrame, order: str, value: str, threshold, n: int, carry: str = "key",
                    shard: str | None = None) -> DataFrame:
     """One alert buffer across all keys: every ``n`` hits form an alert with its number.
@@ -119,38 +76,6 @@ def unkeyed_alerts(df: DataFrame, order: str, value: str, threshold, n: int, car
         GroupStateTimeout.NoTimeout)
 
 
-def count_windows(df: DataFrame, key: str, order: str, value: str, n: int) -> DataFrame:
-    """Consecutive groups of ``n`` rows per key; the partial group waits in state."""
-    if n < 1:
-        raise ValueError("n must be at least 1")
-
-    def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            done, seqs, vals, last = state.get[0], list(state.get[1]), list(state.get[2]), state.get[3]
-        else:
-            done, seqs, vals, last = 0, [], [], _NONE
-        pdf = _fresh(frames, order, last)
-        out = []
-        for q, v in zip(pdf[order].tolist(), pdf[value].tolist()):
-            seqs.append(q)
-            last = q
-            vals.append(None if v is None or v != v else int(v))
-            if len(seqs) == n:
-                done += 1
-                present = [x for x in vals if x is not None]
-                out.append((k[0], done, seqs[0], seqs[-1], sum(present) if present else None,
-                            max(present) if present else None))
-                seqs, vals = [], []
-        state.update((done, seqs, vals, last))
-        yield pd.DataFrame.from_records(
-            out, columns=[key, "window_no", "first_seq", "last_seq", "total", "max_value"]).astype(
-            {"total": "Int64", "max_value": "Int64"})
-
-    return df.select(key, order, value).groupBy(key).applyInPandasWithState(
-        step, f"{key} string, window_no long, first_seq long, last_seq long, total long, max_value long",
-        "done long, seqs array<long>, vals array<long>, last long", "append", GroupStateTimeout.NoTimeout)
-
-
 def expiring_alerts(df: DataFrame, key: str, order: str, value: str, threshold, n: int, ttl_ms: int,
                     time_col: str | None = None) -> DataFrame:
     """Alerts of ``n`` buffered hits per key where each buffered hit expires after ``ttl_ms``.
