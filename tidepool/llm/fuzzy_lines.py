@@ -13,6 +13,7 @@ in the task that reads the line; only signatures are shuffled.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ from tidepool.sources.tables import load
 
 SHINGLE = 9
 BANDS, ROWS = 10, 3
-SIMILARITY = 0.8
+#: Least similarity of linked lines.
+PERCENT = 80
 #: Coordinates in which likely pairs agree; a pair at the limit has fewer once in 20,000 times.
 AGREEMENT = 15
 BLOCK = 128
@@ -73,19 +75,22 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _shingle_set(column: str) -> Column:
-    wide = F.col(column)
-    return F.array_distinct(F.transform(_starts(wide), lambda at: F.xxhash64(F.substring(wide, at, F.lit(4 * SHINGLE)))))
+def _shingles(column: str) -> Column:
+    """Hashes of all shingles.  The text is a variable here, since each look at a binary column copies all of it."""
+    return F.transform(F.array(column), lambda wide: F.transform(
+        _starts(wide), lambda at: F.xxhash64(F.substring(wide, at, F.lit(4 * SHINGLE)))))[0]
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough; only likely pairs have their sets built."""
+    """The pairs whose shingle sets are similar enough; only likely pairs have their texts joined and cut."""
     for side in "ab":
-        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("wide").alias(f"wide_{side}"), F.col("signature").alias(f"signature_{side}")), side)
-    pairs = pairs.where(_agreement(F.col("signature_a"), F.col("signature_b")) >= AGREEMENT)
-    sets = pairs.select("a", "b", _shingle_set("wide_a").alias("set_a"), _shingle_set("wide_b").alias("set_b"))
-    shared = sets.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
-    return shared.where(F.col("shared") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}"), F.col("n").alias(f"n_{side}")), side)
+    pairs = pairs.where(_agreement(F.col("signature_a"), F.col("signature_b")) >= AGREEMENT).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both"))
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("wide").alias(f"wide_{side}")), side)
+    # The intersection stands once in the condition, as Spark works it out once for each mention.
+    shared = F.size(F.array_intersect(_shingles("wide_a"), _shingles("wide_b")))
+    return pairs.where(shared * (100 + PERCENT) >= F.col("both") * PERCENT).select("a", "b")
 
 
 def _agreement(left: Column, right: Column) -> Column:
@@ -93,6 +98,49 @@ def _agreement(left: Column, right: Column) -> Column:
     return reduce(lambda x, y: x + y, ((left[i] == right[i]).cast("int") for i in range(BANDS * ROWS)))
 
 
+def _brief(half: int) -> Column:
+    """Four bits of each of 15 coordinates in one integer."""
+    return reduce(lambda x, y: x.bitwiseOR(y), (
+        F.shiftleft(F.col("signature")[half * 15 + i].bitwiseAND(15).cast("long"), 4 * i) for i in range(15)))
+
+
+def _differences(left: Column, right: Column) -> Column:
+    """In how many coordinates two brief signatures differ, which is never more than in the full ones."""
+    bits = left.bitwiseXOR(right)
+    bits = bits.bitwiseOR(F.shiftright(bits, 1))
+    return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(0x111111111111111))
+
+
+def _between_parts(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Likely pairs of a bucket's members that lie in different components.
+
+    One of the two is always outside the bucket's largest component, so only
+    such members look for partners.  Linked sets differ little in size, so
+    they look among members of about their own size, in blocks of bounded length.
+    """
+    step = math.log(100 / PERCENT)
+    sizes = texts.select("node", "n", _brief(0).alias("x"), _brief(1).alias("y"), F.floor(F.log("n") / step).alias("class"))
+    members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = (
+        members.groupBy("bucket", "component").count().groupBy("bucket")
+        .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts"))
+        .where("parts > 1").select("bucket", F.col("top.component").alias("main"))
+    )
+    members = stage(members.select("bucket", "node", "component").join(main, "bucket").join(sizes, "node"), "apart")
+    crowds = members.groupBy("bucket", "class").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = (
+        members.join(crowds, ["bucket", "class"]).groupBy("bucket", "class", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("node", "component", "n", "x", "y")).alias("rows"))
+    )
+    seeking = members.where("component != main").withColumn("class", F.explode(F.array(*(F.col("class") + i for i in (-1, 0, 1)))))
+    likely = F.filter("rows", lambda other: (
+        (other["component"] != F.col("component"))
+        & (F.least(other["n"], "n") * 100 >= F.greatest(other["n"], "n") * PERCENT)
+        & (_differences(other["x"], F.col("x")) + _differences(other["y"], F.col("y")) <= BANDS * ROWS - AGREEMENT)))
+    pairs = seeking.join(blocks.select("bucket", "class", "rows"), ["bucket", "class"])
+    return pairs.select("node", F.explode(F.transform(likely, lambda other: other["node"])).alias("other")).select(*_pair("node", "other")).distinct()
+
+
 def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
     """Group the lines of ``docs`` (``doc_id``, ``text``) that chains of near-equal lines connect.
 
@@ -117,25 +165,14 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
     texts = stage(
         lines.select("k1", "k2", "line").join(nodes.join(inside, "node"), ["k1", "k2"])
         .groupBy("node").agg(F.first("line").alias("line"), F.first("signature").alias("signature"))
-        .select("node", "signature", F.encode("line", "UTF-32").alias("wide")), "texts")
+        .select("node", "signature", F.encode("line", "UTF-32").alias("wide"))
+        .withColumn("n", F.size(F.array_distinct(_shingles("wide")))), "texts")
     links = stage(_confirmed(stars, texts), "links")
     groups = stage(connected_components(links), "groups")
 
-    # What the stars left apart is compared in blocks; arrays hold a block at most.
-    members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    blocks = stage(
-        members.where("members > 2").join(apart, "bucket", "left_semi").join(nodes, "node")
-        .groupBy("bucket", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK)).alias("block"))
-        .agg(F.collect_list(F.struct("node", "component", "signature")).alias("rows")), "blocks")
-    facing = blocks.select("bucket", F.col("block").alias("b1"), F.explode("rows").alias("row")).join(
-        blocks.select("bucket", F.col("block").alias("b2"), "rows"), "bucket").where("b1 <= b2")
-    likely = F.filter("rows", lambda other: (other["component"] != F.col("row.component")) & (
-        _agreement(other["signature"], F.col("row.signature")) >= AGREEMENT))
-    rest = (
-        facing.select(F.col("row.node").alias("x"), F.explode(F.transform(likely, lambda other: other["node"])).alias("y"))
-        .select(*_pair("x", "y")).distinct().join(stars, ["a", "b"], "left_anti")
-    )
+    # Stars have compared the first and the last member of a bucket with all others.
+    middle = members.where("members > 3 and node != first and node != last").select("bucket", "node")
+    rest = _between_parts(middle, groups, texts).join(stars, ["a", "b"], "left_anti")
     groups = connected_components(links.unionByName(_confirmed(rest, texts)))
 
     named = lines.select("doc_id", "line_no", "k1", "k2")
