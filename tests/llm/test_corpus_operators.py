@@ -120,15 +120,56 @@ def test_language_model(odd_docs, no_docs):
     assert language_model.score_texts(no_docs).isEmpty()
 
 
-def test_suffix_automaton_is_a_distribution():
-    counts = [{} for _ in range(language_model.DEPTH + 1)]
-    counts[0][0] = np.array([97, 98]), np.array([500, 500])
-    counts[1][97] = np.array([98]), np.array([500])
-    counts[1][98] = np.array([97]), np.array([500])
-    tree = language_model.build_automaton(counts)
-    assert len(tree.step) == 3
-    known = 10 ** tree.chance[:, 1:3].astype(float)
-    assert known[0].tolist() == pytest.approx([0.5, 0.5], abs=0.1) and known[1:].max(axis=1) == pytest.approx([1, 1], abs=0.02)
+def suffix_tree_scores(rows, depth=5, prior=8.0):
+    """The log10 probability of each text of ``(text, held_out)`` rows."""
+    streams = [b"\x0b" * depth + b"".join(w.translate(LOWER).encode() + b" " for w in WORD.findall(t or "")) + b"\n" for t, _ in rows]
+    after = defaultdict(Counter)
+    for stream, (_, held_out) in zip(streams, rows):
+        for i in range(depth, len(stream) if not held_out else 0):
+            for k in range(depth + 1):
+                after[stream[i - k : i]][stream[i]] += 1
+    total = sum(after[b""].values())
+    retained = {
+        c for c, seen in after.items() if c and sum(
+            n * np.log(n / seen.total() / (after[c[1:]][b] / after[c[1:]].total())) for b, n in seen.items()) > 0.5 * np.log(total) * len(seen)}
+
+    def chance(context, byte):
+        if not context:
+            return (after[b""][byte] + 0.5) / (total + 128)
+        shorter = chance(context[1:], byte)
+        return (prior * shorter + after[context][byte]) / (after[context].total() + prior) if context in retained else shorter
+
+    return [sum(np.log10(chance(s[i - depth : i], s[i])) for i in range(depth, len(s))) for s in streams]
+
+
+@pytest.mark.parametrize("most", [language_model.FREQUENT_GRAMS, 50])
+def test_scores_follow_the_suffix_tree(odd_docs, monkeypatch, most):
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", most)
+    docs = odd_docs.where("length(text) < 1000 or text is null")
+    held_out = {r.doc_id: r.held_out for r in docs.select("doc_id", language.held_out(5).alias("held_out")).collect()}
+    rows = rows_of(docs)
+    expected = sorted(suffix_tree_scores([(text, held_out[doc_id]) for doc_id, text in rows]))
+    assert any(held_out.values()) and sorted(r.score for r in language_model.score_texts(docs).collect()) == pytest.approx(expected)
+
+
+def test_rare_contexts_are_learned(spark):
+    """Made-up texts: a word that makes up less than a hundred-thousandth of all bytes is still predicted."""
+    docs = spark.createDataFrame([(i, "ab " * 60_000 + "xyzvw " * (i < 10)) for i in range(12)] + [(12, "xyzvw")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}[12]
+    assert score > -12
+
+
+def test_gram_chances_are_a_distribution(spark):
+    counts = spark.createDataFrame([(int.from_bytes(b"ababab"), 500), (int.from_bytes(b"bababa"), 500), (int.from_bytes(b"ababaa"), 0)], "code long, n long")
+    known = {r.code.to_bytes(6): 10**r.chance for r in language_model.gram_chances(counts, 1000).collect()}
+    assert [known[b"ababab"], known[b"bababa"]] == pytest.approx([1, 1], abs=0.02)
+    assert 0 < known[b"ababaa"] < 0.02 and known[b"ababaa"] + known[b"bababa"] <= 1
+
+
+def test_lookup_finds_every_code():
+    codes = np.random.default_rng(1).permutation(100_000).astype(np.uint64)
+    found = language_model.Lookup(codes[:50_000], codes[:50_000] / 2).find(codes)
+    assert (found[:50_000] == codes[:50_000] / 2).all() and np.isnan(found[50_000:]).all()
 
 
 @needs_tokenizers

@@ -4,24 +4,25 @@ The tree predicts one UTF-8 byte from the bytes before it.  Contexts are of
 variable length, up to five bytes: a context is retained when its next-byte
 distribution differs from that of its suffix by more than chance (the gain in
 log-likelihood exceeds the description length of its counts).  Distributions are
-smoothed towards the suffix's.  The retained contexts are turned into an
-automaton whose state is always the longest retained suffix, and many stretches
-of text walk through it side by side.
+smoothed towards the suffix's.  However rare a context is, it takes the test, so
+the tree grows with the training texts.
 
 A text is read as its words, A-Z as a-z, each closed by a space, then an end mark.
-Counts come from every training text.  The driver sees only contexts that make
-up a fixed share of all positions (so their number is bounded) and the most
-frequent words; counts of all other words are joined on the executors.
+Counts come from every training text.  The tree is built by joins, from the
+shortest contexts to the longest, and ends as a table with the probability of
+each gram (a byte after five others) of the corpus.  The driver sees only a
+bounded number of the most frequent grams and words; all others are joined on
+the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.language import held_out
@@ -31,10 +32,9 @@ from tidepool.sources.tables import load
 
 DEPTH = 5
 END, START = 10, 11  # line feed and vertical tab never occur inside a word
-LEAST_SHARE = 1e-5
 FREQUENT_WORDS = 1 << 19
+FREQUENT_GRAMS = 1 << 20
 PRIOR = 8.0
-LANES = 8192
 _MERGE = 1 << 22
 
 
@@ -77,8 +77,21 @@ def _tally(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return codes[new], np.add.reduceat(counts[order], new) if len(new) else counts[:0]
 
 
+def grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the stream with the ``DEPTH`` bytes before it, as one integer, and where each row begins.
+
+    The low byte is the latest one.
+    """
+    stream, first = symbols(data, starts, ends, offsets, DEPTH)
+    size = len(stream) - DEPTH
+    codes = np.zeros(size, np.uint64)
+    for k in range(DEPTH + 1):
+        codes = (codes << np.uint64(8)) | stream[k : k + size]
+    return codes[stream[DEPTH:] != START], first - DEPTH * np.arange(len(first))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task: byte windows (kind 0), word hashes (1) and rows (2)."""
+    """Counts of one task: grams (kind 0), word hashes (1) and rows (2); grams of held-out texts count as none."""
     found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
     rows = 0
 
@@ -91,147 +104,99 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["kind", "code", "n"])
 
     for batch in batches:
-        for part in parts(batch, "text"):
-            rows += part.num_rows
-            data, offsets = flat_text(part.column("text"))
-            starts, ends = word_spans(data, offsets)
-            found[1].append(_tally(span_hashes(data, starts, ends)))
-            stream, _ = symbols(data, starts, ends, offsets, DEPTH)
-            size = len(stream) - DEPTH
-            windows = np.zeros(size, np.uint64)
-            for k in range(DEPTH + 1):
-                windows = (windows << np.uint64(8)) | stream[k : k + size]
-            found[0].append(_tally(windows[stream[DEPTH:] != START]))
-            for kind, held in found.items():
-                if sum(len(c) for c, _ in held) > _MERGE:
-                    yield rows_of(kind)
+        for held_back in (False, True):
+            chosen = batch.filter(pc.equal(batch.column("held_out"), held_back))
+            for part in parts(chosen, "text"):
+                data, offsets = flat_text(part.column("text"))
+                starts, ends = word_spans(data, offsets)
+                codes, counts = _tally(grams(data, starts, ends, offsets)[0])
+                found[0].append((codes, counts * (not held_back)))
+                if not held_back:
+                    rows += part.num_rows
+                    found[1].append(_tally(span_hashes(data, starts, ends)))
+                for kind, held in found.items():
+                    if sum(len(c) for c, _ in held) > _MERGE:
+                        yield rows_of(kind)
     for kind, held in found.items():
         if held:
             yield rows_of(kind)
     yield pa.RecordBatch.from_arrays([pa.array([2], pa.int32()), pa.array([0], pa.int64()), pa.array([rows], pa.int64())], ["kind", "code", "n"])
 
 
-@dataclass
-class SuffixAutomaton:
-    """``step`` and ``chance`` have a row per state and a column per byte class; state 0 has no context."""
-
-    classes: np.ndarray  # byte -> column
-    step: np.ndarray
-    chance: np.ndarray  # log10 probability of the byte in this state
-
-    def score(self, stream: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The log10 probability of each row of ``stream``; rows begin at ``first``."""
-        width = self.step.shape[1]
-        column = self.classes[stream].astype(np.int32)
-        lanes = max(1, min(LANES, len(column) // 64))
-        length = -(-len(column) // lanes)
-        padded = np.zeros(DEPTH + lanes * length, np.int32)
-        padded[:DEPTH] = self.classes[START]
-        padded[DEPTH : DEPTH + len(column)] = column
-        begin = np.arange(lanes) * length
-        state = np.zeros(lanes, np.int32)
-        step, chance = self.step.reshape(-1), self.chance.reshape(-1)
-        out = np.empty((length, lanes), np.float32)
-        for k in range(length + DEPTH):
-            at = state * width + padded[begin + k]
-            if k >= DEPTH:
-                out[k - DEPTH] = chance[at]
-            state = step[at]
-        return np.add.reduceat(out.T.reshape(-1)[: len(column)].astype(np.float64), first)
-
-
-def build_automaton(contexts: list[dict[int, tuple[np.ndarray, np.ndarray]]]) -> SuffixAutomaton:
-    """Build the automaton from counts: ``contexts[k][code]`` has the next bytes and their counts after ``k`` bytes.
-
-    The low byte of ``code`` is the latest one.
+def gram_chances(counts: DataFrame, total: int) -> DataFrame:
+    """Add ``chance``, the log10 probability of the last byte after the others, to the ``code`` and ``n`` of all grams.
+
+    ``total`` is the sum of ``n``.  A gram may have a count of 0.
     """
-    root_bytes, root_counts = contexts[0].get(0, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
-    total = int(root_counts.sum())
-    seen = np.union1d(root_bytes, [START]).astype(np.int64)
-    classes = np.full(256, len(seen), np.int64)
-    classes[seen] = np.arange(len(seen))
-    width = len(seen) + 1
-    root = np.zeros(width)
-    root[classes[root_bytes]] = root_counts
-    root = (root + 0.5) / (total + 128)
-
-    retained: list[set[int]] = [{0}]
+    def ending(code: str, size: int) -> Column:
+        return F.col(code).bitwiseAND((1 << 8 * size) - 1)
+
+    levels = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), ending("code", k + 1).alias("gram")) for k in range(DEPTH + 1))))
+    levels = stage(counts.select("n", levels.alias("level")).groupBy("level.k", "level.gram").agg(F.sum("n").alias("n")), "levels")
+    found = levels.where("k = 0").select(
+        "gram", "n", F.lit(total).cast("long").alias("seen"), ((F.col("n") + 0.5) / (total + 128)).alias("chance"))
+    context = Window.partitionBy("context")
     for k in range(1, DEPTH + 1):
-        keep = set()
-        for code, (after, counts) in contexts[k].items():
-            parent = contexts[k - 1].get(code & ((1 << 8 * (k - 1)) - 1))
-            if parent is None:
-                continue
-            n, share = counts.sum(), np.zeros(256)
-            share[parent[0]] = parent[1] / parent[1].sum()
-            gain = (counts * np.log(counts / n / share[after])).sum()
-            if gain > 0.5 * np.log(total) * len(after):
-                keep.add(code)
-        retained.append(keep)
-    # To know the next state, every prefix and suffix of a state has to be a state as well.
-    states = [set(s) for s in retained]
-    for k in range(DEPTH, 1, -1):
-        states[k - 1] |= {c >> 8 for c in states[k]} | {c & ((1 << 8 * (k - 1)) - 1) for c in states[k]}
-    codes = [np.array(sorted(s), np.int64) for s in states]
-    base = np.cumsum([0, *map(len, codes)])
-
-    chance = np.zeros((base[-1], width))
-    chance[0] = root
-    for k in range(1, DEPTH + 1):
-        parents = base[k - 1] + np.searchsorted(codes[k - 1], codes[k] & ((1 << 8 * (k - 1)) - 1))
-        chance[base[k] : base[k + 1]] = chance[parents]
-        for i, code in enumerate(codes[k].tolist()):
-            if code in retained[k]:
-                after, counts = contexts[k][code]
-                row = chance[base[k] + i]
-                row *= PRIOR
-                row[classes[after]] += counts
-                row /= counts.sum() + PRIOR
-    step = np.zeros((base[-1], width), np.int32)
-    for k in range(DEPTH + 1):
-        rows = slice(base[k], base[k + 1])
-        for column, byte in enumerate(seen.tolist()):
-            longer = (codes[k] << 8) | byte
-            left = np.ones(len(longer), bool)
-            for size in range(min(k + 1, DEPTH), 0, -1):
-                suffix = longer & ((1 << 8 * size) - 1)
-                at = np.minimum(np.searchsorted(codes[size], suffix), max(len(codes[size]) - 1, 0))
-                hit = left & (codes[size][at] == suffix) if len(codes[size]) else np.zeros(len(longer), bool)
-                step[rows, column][hit] = base[size] + at[hit]
-                left &= ~hit
-    chance = np.log10(chance)
-    chance[:, classes[START]] = 0
-    return SuffixAutomaton(classes, step, chance.astype(np.float32))
-
-
-def _frequent_contexts(counts: DataFrame, least: float) -> list[dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """All contexts of up to five bytes seen ``least`` times or more, with their next bytes; at most total / least of each length."""
-    windows = counts.where("kind = 0")
-    levels = F.explode(F.array(*(
-        F.struct(F.lit(k).alias("k"), F.col("code").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")) for k in range(DEPTH + 1)
-    ))).alias("level")
-    tables = (
-        windows.select("n", levels).select("n", "level.*")
-        .groupBy("k", F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(255).alias("byte"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy("k", "context").agg(F.sum("n").alias("total"), F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("counts"))
-        .where(F.col("total") >= least).select("k", "context", "bytes", "counts").toArrow()
-    )
-    found: list[dict[int, tuple[np.ndarray, np.ndarray]]] = [{} for _ in range(DEPTH + 1)]
-    columns = [tables[c].combine_chunks() for c in ("bytes", "counts")]
-    bytes_, counts_ = (c.flatten().to_numpy() for c in columns)
-    ends = np.cumsum([0, *columns[0].value_lengths().to_pylist()])
-    for i, (k, context) in enumerate(zip(tables["k"].to_pylist(), tables["context"].to_pylist())):
-        found[k][context] = bytes_[ends[i] : ends[i + 1]], counts_[ends[i] : ends[i + 1]]
-    return found
+        shorter = found.select(F.col("gram").alias("suffix"), F.col("n").alias("n_suffix"), F.col("seen").alias("seen_suffix"), F.col("chance").alias("smooth"))
+        ratio = F.col("n") * F.log(F.col("n") / F.col("n_suffix") * F.col("seen_suffix"))
+        found = (
+            levels.where(F.col("k") == k).select("gram", "n", F.shiftright("gram", 8).alias("context"), ending("gram", k).alias("suffix"))
+            .join(shorter, "suffix")
+            .withColumns({
+                "seen": F.sum("n").over(context), "bytes": F.sum((F.col("n") > 0).cast("int")).over(context),
+                "gain": F.sum(F.when(F.col("n") > 0, ratio)).over(context)})
+            .withColumn("chance", F.when(
+                F.col("gain") - F.col("seen") * F.log("seen") > 0.5 * np.log(max(total, 1)) * F.col("bytes"),
+                (F.col("smooth") * PRIOR + F.col("n")) / (F.col("seen") + PRIOR)).otherwise(F.col("smooth")))
+        )
+    return found.select(F.col("gram").alias("code"), "n", F.log10("chance").alias("chance"))
+
+
+class Lookup:
+    """Values by integer code.  Each layer has one slot per hash; codes that lose theirs to a later one go to the next layer."""
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        self.layers: list[tuple[np.uint64, np.uint64, np.ndarray, np.ndarray]] = []
+        while len(codes):
+            factor = np.uint64(pow(0x9E3779B97F4A7C15, len(self.layers) + 1, 1 << 64))
+            shift = np.uint64(63 - len(codes).bit_length())
+            slots = (codes * factor) >> shift
+            keys, held = np.zeros(1 << (64 - int(shift)), np.uint64), np.full(1 << (64 - int(shift)), np.nan)
+            keys[slots], held[slots] = codes, values
+            self.layers.append((factor, shift, keys, held))
+            lost = keys[slots] != codes
+            codes, values = codes[lost], values[lost]
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The value of each code, or NaN."""
+        out = np.full(len(codes), np.nan)
+        left = slice(None)
+        for factor, shift, keys, held in self.layers:
+            wanted = codes[left]
+            slots = (wanted * factor) >> shift
+            out[left] = np.where(keys[slots] == wanted, held[slots], np.nan)
+            left = np.flatnonzero(np.isnan(out))
+        return out
+
+
+def _least_frequent(counts: DataFrame, most: int) -> int:
+    """The least ``n`` such that at most ``most`` rows have it or more."""
+    limit = 0
+    for row in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        most -= row["count"]
+        if most < 0:
+            limit = row.n + 1
+            break
+    return limit
 
 
 def _score(shared):
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("log_counts", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+                        ("log_counts", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64())),
+                        ("rare_grams", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, hashes, logs = shared.value
+        chances, hashes, logs = shared.value
         for batch in batches:
             for part in parts(batch, "text"):
                 data, offsets = flat_text(part.column("text"))
@@ -243,11 +208,15 @@ def _score(shared):
                 before = np.concatenate([[0], np.cumsum(np.where(known, logs[at] if len(logs) else 0, 0))])
                 amount = np.concatenate([[0], np.cumsum(known)])
                 rare = words[~known]
-                stream, first = symbols(data, starts, ends, offsets, 1)
+                codes, first = grams(data, starts, ends, offsets)
+                chance = chances.find(codes)
+                missing = np.isnan(chance)
+                borders = np.concatenate([[0], np.cumsum(missing)])[np.append(first, len(codes))]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("held_out"), pa.array(np.diff(rows) + 1), pa.array(np.diff(amount[rows])),
-                    pa.array(np.diff(before[rows])), pa.array(automaton.score(stream, first)),
+                    pa.array(np.diff(before[rows])), pa.array(np.add.reduceat(np.where(missing, 0, chance), first)),
                     pa.ListArray.from_arrays(pa.array((rows - amount[rows]).astype(np.int32)), pa.array(rare)),
+                    pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(codes[missing].view(np.int64))),
                 ], schema=schema)
 
     return run
@@ -270,42 +239,45 @@ def score_texts(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), held_out(5).alias("held_out"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     counts = stage(
-        docs.where("not held_out").select("text").mapInArrow(_count, "kind int, code long, n long")
+        docs.select("held_out", "text").mapInArrow(_count, "kind int, code long, n long")
         .groupBy("kind", "code").agg(F.sum("n").alias("n")), "counts")
     sums = {r.kind: r for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
-    size = lambda kind: sums[kind].n if kind in sums else 0
-    ends = size(2)
-    tokens, types = size(1) + ends, (sums[1].distinct if 1 in sums else 0) + (ends > 0)
+    positions, occurrences, ends = (sums[kind].n if kind in sums else 0 for kind in range(3))
+    tokens, types = occurrences + ends, (sums[1].distinct if 1 in sums else 0) + (ends > 0)
 
     words = counts.where("kind = 1").select("code", "n")
-    limit, left = 1, FREQUENT_WORDS
-    for row in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        left -= row["count"]
-        if left < 0:
-            limit = row.n + 1
-            break
+    limit = _least_frequent(words, FREQUENT_WORDS)
     frequent = words.where(F.col("n") >= limit).toArrow()
     hashes, logs = frequent["code"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.5)
     order = np.argsort(hashes)
-    automaton = build_automaton(_frequent_contexts(counts, size(0) * LEAST_SHARE))
-    shared = spark.sparkContext.broadcast((automaton, hashes[order], logs[order]))
+    chances = stage(gram_chances(counts.where("kind = 0"), positions), "chances")
+    least = _least_frequent(chances, FREQUENT_GRAMS)
+    common = chances.where(F.col("n") >= least).toArrow().sort_by("n")
+    lookup = Lookup(common["code"].to_numpy().view(np.uint64), common["chance"].to_numpy())
+    shared = spark.sparkContext.broadcast((lookup, hashes[order], logs[order]))
 
     scored = stage(
-        docs.mapInArrow(_score(shared), "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, rare array<long>")
+        docs.mapInArrow(_score(shared), "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double, "
+                                        "rare array<long>, rare_grams array<long>")
         .withColumn("at", F.monotonically_increasing_id()), "scored")
     rare = (
         scored.select("at", F.explode("rare").alias("code"))
         .join(words.where(F.col("n") < limit), "code", "left")
         .groupBy("at").agg(F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"))
     )
+    rare_grams = (
+        scored.select("at", F.explode("rare_grams").alias("code"))
+        .join(chances.where(F.col("n") < least).select("code", "chance"), "code")
+        .groupBy("at").agg(F.sum("chance").alias("chances"))
+    )
     end_log = float(np.log10(ends + 0.5))
     each = float(np.log10(tokens + 0.5 * (types + 1)))
-    return scored.join(rare, "at", "left").select(
+    return scored.join(rare, "at", "left").join(rare_grams, "at", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + F.coalesce("logs", F.lit(0.0)) + end_log - F.col("n_tokens") * each).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("chances", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
