@@ -230,6 +230,13 @@ def test_fuzzy_lines(spark, no_docs):
     assert fuzzy_lines.fuzzy_line_groups(no_docs).isEmpty()
 
 
+def test_short_lines_that_differ_in_a_letter_are_linked(spark):
+    lines = [f"{i:03} " + hashlib.sha256(str(i).encode()).hexdigest()[:60] for i in range(40)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(f"{x[:30]}#{x[31:]}" for x in lines))], "doc_id long, text string")
+    found = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in fuzzy_lines.fuzzy_line_groups(docs).collect()}
+    assert found == {(d, i): (1, i) for d in (1, 2) for i in range(40)}
+
+
 def test_units_cover_text():
     data, offsets = words.flat_text(pa.array(["a b  c\n\nd", " x", ""]))
     starts, ends = units.units_with_space(data, offsets, np.zeros(3, bool))

@@ -23,7 +23,8 @@ from tidepool.llm.components import connected_components
 from tidepool.session import stage
 from tidepool.sources.tables import load
 
-SHINGLE = 9
+#: Characters of a shingle.  One changed letter alters this many, so longer ones would part short lines that hardly differ.
+SHINGLE = 5
 BANDS, ROWS = 10, 3
 #: Least similarity of linked lines.
 PERCENT = 80
