@@ -80,6 +80,11 @@ def test_near_duplicates(odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).isEmpty()
 
 
+def test_bands_suit_the_limit():
+    for percent in (70, 80, 85, 95, 100):
+        assert (1 - (percent / 100) ** near_duplicates.ROWS) ** near_duplicates.band_count(percent) < 1e-6
+
+
 def test_quality_counts_and_certificate(spark, odd_docs, no_docs):
     measured = {r.doc_id: r for r in quality.text_measures(odd_docs.select("doc_id", "lang", "text")).collect()}
     for doc_id, text in rows_of(odd_docs.where("doc_id is not null")):

@@ -24,6 +24,7 @@ expanded into pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ from tidepool.session import stage
 from tidepool.sources.tables import load
 
 COORDINATES = 768
-BANDS, ROWS = 24, 5
+ROWS = 5
 BLOCK = 256
 _EMPTY = U64(0xFFFFFFFFFFFFFFFF)
 
@@ -92,7 +93,13 @@ def sketches(sets: list[np.ndarray], size: int = COORDINATES) -> np.ndarray:
     return table
 
 
-def _signatures(width: int):
+def band_count(percent: int) -> int:
+    """How many bands miss a pair at the limit less than once in a million times, as far as the sketch has coordinates."""
+    missed = 1 - (percent / 100) ** ROWS
+    return min(COORDINATES // ROWS, math.ceil(math.log(1e-6) / math.log(missed))) if 0 < missed < 1 else 1
+
+
+def _signatures(width: int, count: int):
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.binary()),
         ("bands", pa.list_(pa.int64())), ("sketch", pa.binary()),
@@ -104,10 +111,10 @@ def _signatures(width: int):
                 sets = shingle_sets(part.column("text"), width)
                 filled = [s for s in sets if len(s)]
                 table = sketches(filled)
-                bands = np.zeros((len(filled), BANDS), np.uint64)
+                bands = np.zeros((len(filled), count), np.uint64)
                 for row in range(ROWS):
-                    bands = mix(bands + table[:, row : BANDS * ROWS : ROWS])
-                bands = (bands * U64(BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                    bands = mix(bands + table[:, row : count * ROWS : ROWS])
+                bands = (bands * U64(count) + np.arange(count, dtype=np.uint64)).view(np.int64)
                 small = (table & U64(255)).astype(np.uint8)
                 at = iter(range(len(filled)))
                 places = [next(at) if len(s) else None for s in sets]
@@ -234,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = stage(docs.mapInArrow(
-        _signatures(width), "doc_id long, n_shingles long, node binary, bands array<long>, sketch binary"), "signatures")
+        _signatures(width, band_count(percent)), "doc_id long, n_shingles long, node binary, bands array<long>, sketch binary"), "signatures")
     nodes = stage(
         rows.where("node is not null").groupBy("node")
         .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
