@@ -97,6 +97,15 @@ def test_quality_counts_and_certificate(spark, odd_docs, no_docs):
     assert quality.keep_good(no_docs, labels).isEmpty()
 
 
+def test_cutoffs_hold_in_their_own_stratum_only(spark):
+    columns = "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_capitals long, n_dup_lines long, n_repeat_words long"
+    clean = [(i, None, 100, 500, 0, 0, 0, 0) for i in range(1000)]
+    noisy = [(1000 + i, lang, 100, 500, 90, 400, 50, 40) for i, lang in enumerate([None, "xx"])]
+    labels = spark.createDataFrame([(i, 1) for i in range(1000)], "doc_id long, quality int")
+    judged = quality.quality_verdicts(spark.createDataFrame(clean + noisy, columns), labels)
+    assert {r.lang: r.kept for r in judged.where("doc_id >= 1000").collect()} == {None: False, "xx": True}
+
+
 def test_binomial_tail(spark):
     from math import comb
 

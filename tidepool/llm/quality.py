@@ -31,7 +31,6 @@ RULES = {
     "repeat_share": [0.02, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45],
     "dup_lines_per_word": [0.001, 0.002, 0.005, 0.01, 0.02, 0.035, 0.05, 0.075, 0.1, 0.15],
 }
-STRATA = 1000
 OTHER = "other"
 
 
@@ -134,7 +133,8 @@ def certified_cutoffs(
     rule are rejected.  A rule that can't be certified in a stratum has no row
     there.
     """
-    totals = good.groupBy("stratum").agg(F.count("*").alias("n")).withColumn("strata", F.count("*").over(Window.partitionBy(F.lit(1))))
+    totals = good.groupBy("stratum").agg(F.count("*").alias("n"))
+    totals = totals.crossJoin(totals.agg(F.count("*").alias("strata")))
     counts = (
         good.select("stratum", F.explode(_levels()).alias("r")).select("stratum", "r.*")
         .groupBy("stratum", "rule", "level").agg(F.count("*").alias("here"))
@@ -159,19 +159,17 @@ def quality_verdicts(measured: DataFrame, labels: DataFrame, stratum: str = "lan
     with fewer than 50 words, or with more than half of them in repeated
     windows, fail the base rules; the certified rules decide on the others.
 
-    The 1000 strata with most labels have cutoffs of their own; the others, and
-    null, share one stratum.  Rows without ``doc_id`` are judged but never used
-    as labelled ones.  Without enough labels only the base rules apply.
+    Every stratum has cutoffs of its own, and null is one of them.  Rows without
+    ``doc_id`` are judged but never used as labelled ones.  In a stratum without
+    enough labels only the base rules apply.
     """
     marked = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     good = measured.join(marked, "doc_id", "left_semi").where("n_words >= 50 and 2 * n_repeat_words <= n_words")
     name = F.coalesce(F.col(stratum).cast("string"), F.lit(OTHER))
-    good = good.withColumn("stratum", name)
-    largest = good.groupBy("stratum").count().orderBy(F.desc("count"), "stratum").limit(STRATA).select("stratum", F.lit(True).alias("own"))
-    own = lambda df: df.join(F.broadcast(largest), "stratum", "left").withColumn(
-        "stratum", F.when(F.col("own"), F.col("stratum")).otherwise(OTHER)).drop("own")
-    chosen = certified_cutoffs(own(good)).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "level"))).alias("levels"))
-    judged = own(measured.withColumn("stratum", name)).join(F.broadcast(chosen), "stratum", "left")
+    chosen = certified_cutoffs(good.withColumn("stratum", name)).groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", "level"))).alias("levels"))
+    # Only a stratum with hundreds of good documents has a row in chosen, and joining by key would put a language in one task.
+    judged = measured.withColumn("stratum", name).join(F.broadcast(chosen), "stratum", "left")
     over = F.exists(_levels(), lambda r: F.coalesce(r["level"] >= F.element_at("levels", r["rule"]), F.lit(False)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
