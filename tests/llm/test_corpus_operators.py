@@ -253,5 +253,5 @@ def test_short_lines_that_differ_in_a_letter_are_linked(spark):
 
 def test_units_cover_text():
     data, offsets = words.flat_text(pa.array(["a b  c\n\nd", " x", ""]))
-    starts, ends = units.units_with_space(data, offsets, np.zeros(3, bool))
+    starts, ends = units.units_with_space(data, offsets)
     assert [data[a:b].tobytes() for a, b in zip(starts, ends)] == [b"a", b" b", b" ", b" c", b"\n", b"\n", b"d", b" x"]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.packing import tokenizer_file
-from tidepool.llm.units import WIDE_SPACES, UnitIds, units_with_space
+from tidepool.llm.units import UnitIds, units_with_space
 from tidepool.llm.words import U64, flat_text, mix, parts, ragged, span_hashes
 from tidepool.sources.tables import load
 
@@ -154,11 +154,7 @@ class BytePairs:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text column, and the ``len + 1`` positions where each row's ids begin."""
         data, offsets = flat_text(column)
-        wide = np.zeros(len(column), bool)
-        if len(data) and data.max() > 127:
-            wide[:] = [text is not None and not text.isascii() and any(c in text for c in WIDE_SPACES) for text in column.to_pylist()]
-        starts, ends = units_with_space(data, offsets, wide)
-        return self.units(data, offsets, starts, ends, fold_case=False)
+        return self.units(data, offsets, units_with_space, fold_case=False)
 
     def decode(self, ids: np.ndarray, rows: np.ndarray) -> list[bytes]:
         """The bytes of each row's ids."""

@@ -73,8 +73,7 @@ def word_encoder(path: str) -> UnitIds:
 def encode_words(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a text column, and the ``len + 1`` positions where each row's ids begin."""
     data, offsets = flat_text(column)
-    starts, ends = units_without_space(data, offsets)
-    return word_encoder(path)(data, offsets, starts, ends, fold_case=True)
+    return word_encoder(path)(data, offsets, units_without_space, fold_case=True)
 
 
 class Packer:

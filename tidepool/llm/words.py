@@ -42,6 +42,9 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
 BYTE_CODES = {True: _byte_codes(True), False: _byte_codes(False)}
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACES)] = True
+#: All but ASCII letters and the bytes of other characters.
+NO_LETTER = np.ones(256, bool)
+NO_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -67,7 +70,7 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, at - at[0]
 
 
-def parts(batch: pa.RecordBatch, text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def parts(batch: pa.RecordBatch, text: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows holding about ``size`` bytes of text each."""
     _, offsets = flat_text(batch.column(text))
     row = 0
@@ -77,9 +80,12 @@ def parts(batch: pa.RecordBatch, text: str, size: int = 4 << 20) -> Iterator[pa.
         row = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; a word never runs over the border of two rows."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; a word never runs over the border of two rows.
+
+    ``outside`` marks the bytes that belong to no word.
+    """
+    inside = ~outside[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
