@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
+#: Removes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -58,9 +60,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
     Used between chained scans: it cuts the lineage (a lost executor does not
     force a recomputation from the raw input), and later stages read only the
-    columns they need.  This runs a Spark job immediately.
+    columns they need.  This runs a Spark job immediately and removes its shuffle
+    files at the end, as nothing reads them again.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # A new selection, because Spark reads the setting when a DataFrame is made.
+        df.select("*").write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
