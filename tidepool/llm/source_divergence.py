@@ -7,7 +7,7 @@ terms are joined back to the counts.
 
 A language keeps the terms that occur in at least three of its documents.  Chunks
 carry how many documents hold them and two of these documents, the first and the
-last.  That settles every term: either one of its chunks is in three documents or
+last.  (A chunk's code is a 64-bit hash of it and its language.)  That settles every term: either one of its chunks is in three documents or
 more, or the documents named by its chunks are all there are.
 """
 
@@ -30,6 +30,7 @@ LEAST_DOCUMENTS = 3
 SCALE = 1_000_000_000
 TOP_TERMS = 200
 _PART = 4 << 20
+_HELD = 1 << 21
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -41,19 +42,17 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
 
 
 def _chunk_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language: each chunk, its hash, the number of documents that hold it, and the first and last of them."""
+    """Per language: each chunk, its code, the number of documents that hold it, and the first and last of them."""
     number = TaskContext.get().partitionId() << 36
     for batch in batches:
         for part in parts(batch, "text", _PART):
             data, offsets = flat_text(part.column("text"))
             starts, ends = word_spans(data, offsets)
-            codes = span_hashes(data, starts, ends)
             row = np.searchsorted(offsets, starts, side="right") - 1
-            names = part.column("lang").dictionary_encode()
-            lang = names.indices.to_numpy()[row]
-            order = np.lexsort((row, codes, lang))
-            once = order[_runs(lang[order], codes[order], row[order])]
-            first = _runs(lang[once], codes[once])
+            codes = span_hashes(data, starts, ends) ^ part.column("language").to_numpy().view(np.uint64)[row]
+            order = np.lexsort((row, codes))
+            once = order[_runs(codes[order], row[order])]
+            first = _runs(codes[once])
             last = np.append(first[1:], len(once)) - 1
             at = once[first]
             lengths = (ends - starts)[at]
@@ -61,7 +60,7 @@ def _chunk_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             text = np.where((text >= 65) & (text <= 90), text + 32, text).astype(np.uint8)
             borders = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                names.dictionary.take(pa.array(lang[at])), pa.array(codes[at].view(np.int64)),
+                part.column("lang").take(pa.array(row[at])), pa.array(codes[at].view(np.int64)),
                 pa.StringArray.from_buffers(len(at), pa.py_buffer(borders), pa.py_buffer(text)),
                 pa.array(last - first + 1), pa.array(number + row[at]), pa.array(number + row[once[last]]),
             ], ["lang", "code", "chunk", "documents", "first", "last"])
@@ -69,49 +68,49 @@ def _chunk_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each chunk occurs in each group of documents."""
+    """How often each chunk, given by its code, occurs in each group of documents."""
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def merged() -> tuple[np.ndarray, ...]:
+        codes, groups, counts = (np.concatenate(c) for c in zip(*held))
+        order = np.lexsort((groups, codes))
+        first = _runs(codes[order], groups[order])
+        return codes[order][first], groups[order][first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+    def batch_of(codes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(groups), pa.array(counts)], ["code", "group", "n"])
+
     for batch in batches:
-        for part in parts(batch, "text", _PART):
+        for part in parts(batch, "text"):
             data, offsets = flat_text(part.column("text"))
             starts, ends = word_spans(data, offsets)
-            codes = span_hashes(data, starts, ends)
-            groups = part.column("group").to_numpy()[np.searchsorted(offsets, starts, side="right") - 1]
-            order = np.lexsort((groups, codes))
-            codes, groups = codes[order], groups[order]
-            first = _runs(codes, groups)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(codes[first].view(np.int64)), pa.array(groups[first]), pa.array(np.diff(np.append(first, len(codes))))],
-                ["code", "group", "n"])
-
-
-def kept_chunks(docs: DataFrame) -> DataFrame:
-    """The terms that a language keeps, by chunk: ``lang``, ``code`` (hash of the chunk), ``term``, ``times``."""
+            row = np.searchsorted(offsets, starts, side="right") - 1
+            codes = span_hashes(data, starts, ends) ^ part.column("language").to_numpy().view(np.uint64)[row]
+            held.append((codes, part.column("group").to_numpy()[row], np.ones(len(codes), np.int64)))
+            if sum(len(h[0]) for h in held) > _HELD:
+                held = [merged()]
+                if len(held[0][0]) > _HELD // 2:
+                    yield batch_of(*held.pop())
+    if held:
+        yield batch_of(*merged())
+
+
+def kept_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The terms that each language keeps (``lang``, ``term``), and those of each chunk (``code``, ``term``, a row for each occurrence).
+
+    ``docs`` has ``text``, ``lang`` and ``language``, a hash of it.
+    """
     chunks = (
-        docs.select("lang", "text").mapInArrow(_chunk_documents, "lang string, code long, chunk string, documents long, first long, last long")
+        docs.select("text", "lang", "language")
+        .mapInArrow(_chunk_documents, "lang string, code long, chunk string, documents long, first long, last long")
         .groupBy("lang", "chunk").agg(F.first("code").alias("code"), F.sum("documents").alias("documents"), F.min("first").alias("first"), F.max("last").alias("last")))
-    terms = stage(
-        chunks.select("lang", "code", "documents", "first", "last", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-        .groupBy("lang", "code", "term").agg(F.count("*").alias("times"), *(F.first(c).alias(c) for c in ("documents", "first", "last"))), "chunk-terms")
+    terms = stage(chunks.select("lang", "code", "documents", "first", "last", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term")), "chunk-terms")
     named = F.when(F.col("documents") < LEAST_DOCUMENTS, F.array("first", "last")).otherwise(F.array("first"))
-    kept = (
+    kept = stage(
         terms.select("lang", "term", "documents", F.explode(named).alias("document"))
         .groupBy("lang", "term").agg(F.max("documents").alias("most"), F.count_distinct("document").alias("named"))
-        .where((F.col("most") >= LEAST_DOCUMENTS) | (F.col("named") >= LEAST_DOCUMENTS)).select("lang", "term"))
-    return terms.join(kept, ["lang", "term"]).select("lang", "code", "term", "times")
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """The kept terms of each language: ``lang``, ``term``, ``n``, and ``sources``, an array of ``source`` and ``n``.
-
-    ``docs`` has ``text``, ``lang`` and ``source``, none of them null.  Every row is a document.
-    """
-    group = F.xxhash64("lang", "source")
-    groups = docs.select("lang", "source", group.alias("group")).distinct()
-    counts = docs.select("text", group.alias("group")).mapInArrow(_chunk_counts, "code long, group long, n long")
-    by_source = (
-        counts.join(groups, "group").join(kept_chunks(docs), ["lang", "code"])
-        .groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n")))
-    return by_source.groupBy("lang", "term").agg(F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources"))
+        .where((F.col("most") >= LEAST_DOCUMENTS) | (F.col("named") >= LEAST_DOCUMENTS)).select("lang", "term"), "kept-terms")
+    return kept, terms.join(kept, ["lang", "term"]).select("code", "term")
 
 
 def share(n: str, total: str, terms: str) -> Column:
@@ -136,15 +135,20 @@ def source_divergence(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     A null text, language or source is read as empty.  Repeated rows are documents of their own.  A
     source without kept terms is compared all the same.  Values are exact integers.
     """
-    docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    terms = stage(term_counts(docs), "terms")
-    uses = terms.select("lang", "term", F.col("n").alias("lang_n"), F.explode("sources").alias("use")).select("lang", "term", "lang_n", "use.*")
-    languages = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
-    totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source"))).withColumns(
+        {"language": F.xxhash64("lang"), "group": F.xxhash64("lang", "source")})
+    kept, chunks = kept_terms(docs)
+    counts = docs.select("text", "language", "group").mapInArrow(_chunk_counts, "code long, group long, n long")
+    uses = stage(counts.join(chunks, "code").groupBy("group", "term").agg(F.sum("n").alias("n")), "uses")
     groups = stage(
-        docs.select("lang", "source").distinct().join(languages, "lang", "left").join(totals, ["lang", "source"], "left")
-        .na.fill(0, ["terms", "lang_total", "total"]).withColumn("none", share("0", "total", "terms")), "groups")
-    uses = uses.join(groups, ["lang", "source"]).withColumn("p", share("n", "total", "terms"))
+        docs.select("lang", "source", "group").distinct()
+        .join(kept.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left")
+        .join(uses.groupBy("group").agg(F.sum("n").alias("total")), "group", "left").na.fill(0, ["terms", "total"])
+        .withColumns({"lang_total": F.sum("total").over(Window.partitionBy("lang")), "none": share("0", "total", "terms")}), "groups")
+    terms = stage(
+        uses.join(groups, "group").groupBy("lang", "term", "terms", "lang_total")
+        .agg(F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "none", share("n", "total", "terms").alias("p"))).alias("uses"))
+        .withColumn("q", share("lang_n", "lang_total", "terms")), "terms")
 
     # A pair's sum over all terms is that of two sources without any, corrected for the terms of
     # the first, those of the second, and those of both.
@@ -152,12 +156,10 @@ def source_divergence(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     other = F.col("a.source") != F.col("b.source")
     each = groups.select("lang", "terms", F.struct("source", "none").alias("a"))
     pairs = each.join(groups.select("lang", F.struct("source", "none").alias("b")), "lang").where(other)
-    levels = uses.groupBy("lang", "source", "none", "p").agg(F.count("*").alias("times"))
-    first = levels.select("lang", "times", F.struct("source", "none", "p").alias("a")).join(groups.select("lang", F.struct("source", "none").alias("b")), "lang").where(other)
-    second = levels.select("lang", "times", F.struct("source", "none", "p").alias("b")).join(groups.select("lang", F.struct("source", "none").alias("a")), "lang").where(other)
-    common = (
-        uses.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "none", "p")).alias("all"))
-        .select("lang", "all", F.explode("all").alias("a")).select("lang", "a", F.explode("all").alias("b")).where(other))
+    levels = terms.select("lang", F.explode("uses").alias("a")).groupBy("lang", "a").agg(F.count("*").alias("times"))
+    first = levels.join(groups.select("lang", F.struct("source", "none").alias("b")), "lang").where(other)
+    second = levels.withColumnRenamed("a", "b").join(groups.select("lang", F.struct("source", "none").alias("a")), "lang").where(other)
+    common = terms.select("lang", "uses", F.explode("uses").alias("a")).select("lang", "a", F.explode("uses").alias("b")).where(other)
     ends = ["lang", F.col("a.source").alias("source"), F.col("b.source").alias("item")]
     sums = (
         pairs.select(*ends, (F.col("terms") * apart(p0, q0)).alias("value"))
@@ -166,8 +168,8 @@ def source_divergence(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
         .unionByName(common.select(*ends, (apart(p, q) - apart(p, q0) - apart(p0, q) + apart(p0, q0)).alias("value")))
         .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
-    telling = uses.withColumn("q", share("lang_n", "lang_total", "terms")).where("p > q").select(
-        "lang", "source", F.col("term").alias("item"), apart(F.col("p"), F.col("q")).alias("value"))
+    telling = terms.select("lang", "term", "q", F.explode("uses").alias("use")).where("use.p > q").select(
+        "lang", "use.source", F.col("term").alias("item"), apart(F.col("use.p"), F.col("q")).alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return (
