@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
-from tidepool.plans import employees, feeds, gauges, keyvalue, sensors, text, timed
+from tidepool.plans import employees, feeds, gauges, keyvalue, levels, sensors, text, timed
 
 CASES = {
     "batch_word_count": (text.batch_word_count, text.BATCH_WORD_COUNT_SQL),
@@ -56,6 +56,12 @@ CASES = {
     "key_value_quarantine": (keyvalue.key_value_quarantine, keyvalue.KEY_VALUE_QUARANTINE_SQL),
     "timed_line_quarantine": (timed.timed_line_quarantine, timed.TIMED_LINE_QUARANTINE_SQL),
     "late_rows_per_sensor": (sensors.late_rows_per_sensor, sensors.LATE_ROWS_PER_SENSOR_SQL),
+    "sensor_spikes": (levels.sensor_spikes, levels.SENSOR_SPIKES_SQL),
+    "late_window_corrections": (levels.late_window_corrections, levels.LATE_WINDOW_CORRECTIONS_SQL),
+    "parallel_late_readings": (levels.parallel_late_readings, levels.PARALLEL_LATE_READINGS_SQL),
+    "sensor_minute_series": (levels.sensor_minute_series, levels.SENSOR_MINUTE_SERIES_SQL),
+    "alert_incidents": (gauges.alert_incidents, gauges.ALERT_INCIDENTS_SQL),
+    "file_keywords": (text.file_keywords, text.FILE_KEYWORDS_SQL),
     "word_count_lines": (text.word_count_lines, text.WORD_COUNT_LINES_SQL),
 }
 

@@ -48,6 +48,30 @@ def with_watermark(
     return out.withColumn(name, F.col("__wm_max") - F.lit(int(delay_ms))).drop("__wm_max")
 
 
+def with_parallel_watermark(
+    df: DataFrame,
+    order: str,
+    time_ms: str,
+    delay_ms: int,
+    source: str,
+    sources: int,
+    name: str = "watermark_ms",
+    bucket_rows: int | None = None,
+) -> DataFrame:
+    """Add the watermark of several parallel inputs: the least of their own watermarks.
+
+    ``source`` numbers the input of each row from 0 to ``sources - 1``; ``order`` is unique over all of
+    them.  An input's watermark is its largest earlier ``time_ms`` minus ``delay_ms``.  While
+    an input has no earlier row there is no common watermark (null).
+    """
+    own = [f"__wm_{i}" for i in range(sources)]
+    specs = [Prefix(c, "max", F.when(F.col(source) == i, F.col(time_ms))) for i, c in enumerate(own)]
+    out = prefix_scan(df, order, specs, inclusive=False, bucket_rows=bucket_rows)
+    slowest = F.array_min(F.array(*own)) if sources > 1 else F.col(own[0])
+    known = F.forall(F.array(*own), lambda t: t.isNotNull())
+    return out.withColumn(name, F.when(known, slowest - F.lit(int(delay_ms)))).drop(*own)
+
+
 def window_starts(time_ms: Column | str, size_ms: int, slide_ms: int | None = None, offset_ms: int = 0) -> Column:
     """Array of the starts (epoch ms) of every window ``[s, s + size)`` holding ``time_ms``.
 

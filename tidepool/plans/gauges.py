@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import eventtime as et
 from tidepool.operators.alerts import count_groups, threshold_alerts
+from tidepool.operators.incidents import incidents
 from tidepool.operators.sequential import expiring_alerts
 from tidepool.sinks.search import index_actions
 from tidepool.sources.tables import load
@@ -54,6 +55,11 @@ def threshold_alerts_keyed_ttl(spark: SparkSession, folder: str, ttl_ms: int = T
                     F.timestamp_micros("first_t").alias("first_ts"), F.timestamp_micros("last_t").alias("last_ts"))
 
 
+def alert_incidents(spark: SparkSession, folder: str, gap_ms: int = TTL_MS) -> DataFrame:
+    """Per key, each overload: runs of 3 or more readings at or over 400 with at most 5 s between neighbours."""
+    return incidents(readings(spark, folder), "key", "seq", "ts", "value", THRESHOLD, gap_ms, ALERT_SIZE)
+
+
 def count_window(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Per key, consecutive groups of 5 readings in arrival order; full groups only."""
     out = count_groups(
@@ -137,3 +143,13 @@ SELECT fired_seq::VARCHAR AS id, 'gauge_alerts' AS "index",
        to_json(struct_pack(key := key, "values" := vals)) AS source
 FROM g WHERE c = 3
 """
+
+ALERT_INCIDENTS_SQL = _GAUGE_ROWS + """,
+h AS (SELECT *, coalesce(epoch_ms(ts) - lag(epoch_ms(ts)) OVER (PARTITION BY key ORDER BY ts, seq) > 5000, true) AS opens
+      FROM r WHERE value >= 400),
+i AS (SELECT *, sum(opens::INT) OVER (PARTITION BY key ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS run FROM h),
+g AS (SELECT key, min(ts) AS started, max(ts) AS ended, count(*) AS hits, max(value) AS peak FROM i GROUP BY key, run HAVING count(*) >= 3)
+SELECT g.key, started, ended, hits, peak, count(*) AS readings
+FROM g JOIN r ON r.key = g.key AND r.ts BETWEEN started AND ended
+GROUP BY ALL
+"""

@@ -8,11 +8,12 @@ windowed counts are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.tokenize import batch_tokens, raw_tokens, streaming_tokens
 from tidepool.operators.wordcount import tuple_lines, windowed_counts, word_counts
+from tidepool.session import stage
 from tidepool.sinks.search import index_actions, one_field_document
 from tidepool.sources import kafka
 from tidepool.sources.tables import load, spread
@@ -79,6 +80,17 @@ def raw_token_window_count(spark: SparkSession, folder: str) -> DataFrame:
     return windowed_counts(lines(spark, folder), raw_tokens("value"), "arrival_ts", "3 seconds", name="token")
 
 
+def file_keywords(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """Per file, the ``most`` words that set it apart: occurrences times the log of how rare the word is among files."""
+    text = load(spark, folder, "text_lines")
+    files = text.select("file").distinct().count()
+    counts = stage(text.select("file", F.explode(streaming_tokens("value")).alias("word")).groupBy("file", "word").agg(F.count("*").alias("count")), "file-words")
+    holders = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") < files)
+    scored = counts.join(holders, "word").withColumn("score", F.round(F.col("count") * F.log(F.lit(files) / F.col("files")), 6))
+    rank = F.row_number().over(Window.partitionBy("file").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= most).select("file", "rank", "word", "count", "files", "score")
+
+
 def search_index_strings(spark: SparkSession, folder: str, index: str = "Text_Lines",
                          doc_type: str = "line") -> DataFrame:
     """Each line as a ``{"data": line}`` index action into a lower-cased index, no id."""
@@ -151,3 +163,12 @@ FROM t GROUP BY ws, token
 SEARCH_INDEX_STRINGS_SQL = """
 SELECT line_id, 'text_lines' AS "index", to_json(map(['data'], [value])) AS source FROM text_lines
 """
+
+FILE_KEYWORDS_SQL = """
+WITH w AS (SELECT file, unnest(regexp_split_to_array(lower(value), '[\\n ,]')) AS word FROM text_lines),
+c AS (SELECT file, word, count(*) AS count FROM w WHERE word <> '' GROUP BY ALL),
+f AS (SELECT *, count(*) OVER (PARTITION BY word) AS files, (SELECT count(DISTINCT file) FROM text_lines) AS total FROM c),
+s AS (SELECT *, round(count * ln(total / files), 6) AS score FROM f WHERE files < total),
+r AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY score DESC, word)::INTEGER AS rank FROM s)
+SELECT file, rank, word, count, files, score FROM r WHERE rank <= 10
+"""
