@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -13,7 +14,7 @@ from tidepool.operators import routing
 from tidepool.operators.alerts import threshold_alerts
 from tidepool.operators.running import running_min_by, running_sum
 from tidepool.operators.wordcount import tuple_lines, word_counts
-from tidepool.sinks.search import FolderBulkTransport, index_actions, one_field_document, send_bulk
+from tidepool.sinks.search import FolderBulkTransport, index_actions, one_field_document, send_bulk, sent_actions
 from tidepool.sinks.text import read_lines, write_by_task
 from tidepool.sources import generated
 
@@ -143,11 +144,15 @@ def test_bulk_requests(spark, tmp_path):
     actions = index_actions(df, "Test_Index", one_field_document("value"), doc_type="doc")
     sizes = sorted(r.actions for r in send_bulk(actions, FolderBulkTransport(str(tmp_path / "bulk"))).collect())
     assert sizes == [50, 100, 100]
-    bodies = [open(os.path.join(tmp_path / "bulk", f)).read().splitlines() for f in os.listdir(tmp_path / "bulk")]
+    (name,) = [f for f in os.listdir(tmp_path / "bulk") if f.endswith(".ndjson")]
+    bodies = [body.splitlines() for body in (tmp_path / "bulk" / name).read_text().split("\n\n")]
     docs = [json.loads(line) for body in bodies for line in body[1::2]]
     metas = [json.loads(line) for body in bodies for line in body[0::2]]
     assert sorted(d["data"] for d in docs) == sorted(f"line {i}" for i in range(250))
     assert all(m == {"index": {"_index": "test_index", "_type": "doc"}} for m in metas)
+    sent = sent_actions(spark, str(tmp_path / "bulk")).collect()
+    assert sorted(r.source for r in sent) == sorted(r.source for r in actions.collect())
+    assert Counter(r.request_actions for r in sent) == {100: 200, 50: 50}
 
 
 def test_tuple_lines(spark):

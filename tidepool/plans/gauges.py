@@ -15,7 +15,8 @@ from tidepool.operators import eventtime as et
 from tidepool.operators.alerts import count_groups, threshold_alerts
 from tidepool.operators.incidents import incidents
 from tidepool.operators.sequential import expiring_alerts
-from tidepool.sinks.search import index_actions
+from tidepool.session import new_work_dir
+from tidepool.sinks.search import FolderBulkTransport, index_actions, index_content, send_bulk
 from tidepool.sources.tables import load
 
 THRESHOLD = 400
@@ -84,12 +85,14 @@ def gauge_window_max(spark: SparkSession, folder: str) -> DataFrame:
 def alert_documents(alerts: DataFrame, index: str) -> DataFrame:
     """One index action per alert, id = fired_seq so that a re-run overwrites."""
     src = F.to_json(F.struct(F.col("key"), F.col("values")))
-    return index_actions(alerts, index, src, id_col=F.col("fired_seq")).select("id", "index", "source")
+    return index_actions(alerts, index, src, id_col=F.col("fired_seq"))
 
 
 def alerts_to_search_index(spark: SparkSession, folder: str, index: str = "gauge_alerts") -> DataFrame:
-    """The keyed alerts as search-index actions (send them with ``sinks.search.send_bulk``)."""
-    return alert_documents(threshold_alerts_keyed(spark, folder), index)
+    """The keyed alerts sent to a search index in bulk requests (to a new work folder), as the index then holds them."""
+    requests = new_work_dir(spark, "alert-requests")
+    send_bulk(alert_documents(threshold_alerts_keyed(spark, folder), index), FolderBulkTransport(requests)).write.format("noop").mode("overwrite").save()
+    return index_content(spark, requests).select("id", "index", "source")
 
 
 # ----------------------------------------------------------------------------------------------

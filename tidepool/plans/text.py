@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.tokenize import batch_tokens, raw_tokens, streaming_tokens
 from tidepool.operators.wordcount import tuple_lines, windowed_counts, word_counts
-from tidepool.session import stage
-from tidepool.sinks.search import index_actions, one_field_document
+from tidepool.session import new_work_dir, stage
+from tidepool.sinks.search import FolderBulkTransport, index_actions, one_field_document, send_bulk
 from tidepool.sources import kafka
 from tidepool.sources.tables import load, spread
 
@@ -93,9 +93,13 @@ def file_keywords(spark: SparkSession, folder: str, most: int = 10) -> DataFrame
 
 def search_index_strings(spark: SparkSession, folder: str, index: str = "Text_Lines",
                          doc_type: str = "line") -> DataFrame:
-    """Each line as a ``{"data": line}`` index action into a lower-cased index, no id."""
+    """Each line as a ``{"data": line}`` index action into a lower-cased index, no id.
+
+    The actions are sent in bulk requests, to a new work folder, and returned with the number of their line.
+    """
     actions = index_actions(lines(spark, folder), index, one_field_document("value"), doc_type=doc_type,
                             keep=["line_id"])
+    send_bulk(actions, FolderBulkTransport(new_work_dir(spark, "line-requests"))).write.format("noop").mode("overwrite").save()
     return actions.select("line_id", "index", "source")
 
 

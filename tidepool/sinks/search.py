@@ -7,20 +7,23 @@ last partial request of every task is flushed at its end.  Without an id a
 re-run adds the documents again (at-least-once); with an id it overwrites.
 
 Transports are pluggable: ``HttpBulkTransport`` posts newline-delimited JSON
-to ``<host>/_bulk``; ``FolderBulkTransport`` writes each request body to a
-file, which is how the request framing is tested without a server.
+to ``<host>/_bulk``; ``FolderBulkTransport`` writes the request bodies to files on
+shared storage, for a loader beside the index or to be read back with
+:func:`sent_actions` and :func:`index_content`.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import urllib.request
 import uuid
 from collections.abc import Iterator, Sequence
+from urllib.parse import urlparse
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -81,23 +84,58 @@ class HttpBulkTransport:
     def close(self) -> None:
         return None
 
+    def abort(self) -> None:
+        return None
+
 
 class FolderBulkTransport:
-    """Writes every bulk body to its own file in ``folder`` (a local or mounted path)."""
+    """Writes the bulk bodies of each task to one file in ``folder``, on storage that all executors share.
+
+    A blank line ends each request.  The file appears when the task is done, under
+    the number of its partition, so a task that runs again replaces its own file.
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def open(self) -> None:
-        os.makedirs(self.folder, exist_ok=True)
+        parsed = urlparse(self.folder)
+        local = parsed.scheme in ("", "file")
+        self.store, root = (fs.LocalFileSystem(), parsed.path) if local else fs.FileSystem.from_uri(self.folder)
+        self.store.create_dir(root, recursive=True)
+        task = TaskContext.get()
+        self.attempt, self.path = f"{root}/_{uuid.uuid4().hex}", f"{root}/bulk-{task.partitionId() if task else 0:06d}.ndjson"
+        self.out = self.store.open_output_stream(self.attempt)
 
     def send(self, body: str) -> None:
-        path = os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.ndjson")
-        with open(path, "w", encoding="utf-8") as fh:
-            fh.write(body)
+        self.out.write(f"{body}\n".encode())
 
     def close(self) -> None:
-        return None
+        self.out.close()
+        self.store.move(self.attempt, self.path)
+
+    def abort(self) -> None:
+        self.out.close()
+        self.store.delete_file(self.attempt)
+
+
+def sent_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The actions in the requests below ``folder``: ``index``, ``id``, ``doc_type``, ``source`` and ``request_actions``, the size of their request."""
+    requests = spark.read.option("lineSep", "\n\n").option("recursiveFileLookup", "true").text(folder)
+    lines = F.split(F.rtrim(F.col("value"), F.lit("\n")), "\n")
+    actions = requests.withColumn("lines", lines).withColumn("request_actions", F.expr("size(lines) div 2")).select(
+        "lines", "request_actions", F.explode(F.sequence(F.lit(0), F.col("request_actions") - 1)).alias("i"))
+    meta = F.from_json(F.get("lines", F.col("i") * 2), "index struct<_index: string, _id: string, _type: string>")["index"]
+    return actions.select(meta["_index"].alias("index"), meta["_id"].alias("id"), meta["_type"].alias("doc_type"),
+                          F.get("lines", F.col("i") * 2 + 1).alias("source"), "request_actions")
+
+
+def index_content(spark: SparkSession, folder: str) -> DataFrame:
+    """``index``, ``id`` and ``source`` of the documents that an index holds after all requests below ``folder``.
+
+    For actions with an id that always sends the same document, so copies replace each other.
+    """
+    return sent_actions(spark, folder).dropDuplicates(["index", "id"]).select("index", "id", "source")
 
 
 def send_bulk(actions: DataFrame, transport, max_actions: int = 100) -> DataFrame:
@@ -125,8 +163,10 @@ def send_bulk(actions: DataFrame, transport, max_actions: int = 100) -> DataFram
             if pending:
                 transport.send(bulk_body(pending))
                 sent.append(len(pending))
-        finally:
-            transport.close()
+        except BaseException:
+            transport.abort()
+            raise
+        transport.close()
         yield pd.DataFrame({"actions": pd.Series(sent, dtype="int64")})
 
     return actions.select("index", "id", "doc_type", "source").mapInPandas(run, "actions long")

@@ -25,6 +25,7 @@ class _KeyedStream:
 
     state_schema: str
     output_schema: str
+    value_type = "long"
 
     def __init__(self, key: str, order: str, value: str, state_dir: str, output_dir: str, bucket_rows: int | None = None):
         self.key, self.order, self.value = key, order, value
@@ -42,7 +43,7 @@ class _KeyedStream:
         else:
             carried = spark.createDataFrame([], self.state_schema)
         rows = batch.select(F.col(self.key).cast("string").alias("key"), F.col(self.order).cast("long").alias("seq"),
-                            F.col(self.value).cast("long").alias("value"))
+                            F.col(self.value).cast(self.value_type).alias("value"))
         seen = carried.agg(F.max("last")).first()[0]
         if seen is not None:
             rows = rows.where(F.col("seq") > F.lit(seen))
@@ -85,14 +86,14 @@ class GroupStream(_KeyedStream):
     Filter the stream first to group hits only.
     """
 
-    state_schema = "key string, done long, last long, rows array<struct<seq: long, value: long>>"
-    output_schema = "key string, group_no long, rows array<struct<seq: long, value: long>>"
-
-    def __init__(self, key: str, order: str, value: str, n: int, state_dir: str, output_dir: str, bucket_rows: int | None = None):
+    def __init__(self, key: str, order: str, value: str, n: int, state_dir: str, output_dir: str, bucket_rows: int | None = None,
+                 value_type: str = "long"):
         if n < 1:
             raise ValueError("n must be at least 1")
         super().__init__(key, order, value, state_dir, output_dir, bucket_rows)
-        self.n = int(n)
+        self.n, self.value_type = int(n), value_type
+        rows = f"rows array<struct<seq: long, value: {value_type}>>"
+        self.state_schema, self.output_schema = f"key string, done long, last long, {rows}", f"key string, group_no long, {rows}"
 
     def _step(self, rows: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
         spark = rows.sparkSession

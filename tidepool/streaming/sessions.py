@@ -8,11 +8,14 @@ table inside ``foreachBatch``:
 
 1. the watermark of every row is a distributed prefix scan over the batch,
    started from the largest time of all earlier batches;
-2. the sessions left open by the previous batch are read from a state table
-   and merged with the batch's rows by the same state machine as the batch
-   job, per key;
-3. sessions whose end has passed the watermark are appended to the output
-   table; the rest become the next version of the state table.
+2. the rows of each key are cut into epochs where no session can still be
+   open, as in the batch job, so a large key spreads over many tasks;
+3. the sessions left open by the previous batch are read from a state table
+   and handed to the key's first epoch; the same state machine as in the batch
+   job runs per epoch;
+4. sessions whose end has passed the watermark are appended to the output
+   table; the rest become the next version of the state table.  Rows dropped
+   as late go to a table of their own if one is named.
 
 Every write is keyed by the batch id and overwrites on retry, and the next
 batch reads only the previous batch's version, so a query stopped at any
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.scan import Prefix, bucket_rows_for_range, prefix_scan
-from tidepool.operators.sequential import SessionBook
+from tidepool.operators.sequential import EPOCH, SessionBook, with_epochs
 from tidepool.streaming.runner import latest_batch_id
 
 _OPEN_SCHEMA = "key string, start long, last long, n long, n_values long, total double, number long"
@@ -53,13 +56,13 @@ def _stream_machine(gap: int):
             return rows
 
         for pdf in batches:
-            cols = [pdf[c].tolist() for c in ("key", "kind", "seq", "t", "wm", "v", "s_start", "s_last", "s_n",
+            cols = [pdf[c].tolist() for c in ("key", EPOCH, "kind", "seq", "t", "wm", "v", "s_start", "s_last", "s_n",
                                               "s_nv", "s_total", "s_number", "wm_end")]
-            for k, kind, q, t, wm, v, ss, sl, sn, snv, stot, sno, wend in zip(*cols):
-                if k != current:
+            for k, epoch, kind, q, t, wm, v, ss, sl, sn, snv, stot, sno, wend in zip(*cols):
+                if (k, epoch) != current:
                     if current is not None:
-                        out += finish(current)
-                    current = k
+                        out += finish(current[0])
+                    current = k, epoch
                     book = SessionBook(gap)
                 wm_end = wend
                 if kind == 0:
@@ -67,12 +70,13 @@ def _stream_machine(gap: int):
                     continue
                 for s in book.close_due(wm):
                     out.append((k, s[0], s[1], s[2], s[3], s[4] if s[3] else None, s[5], "closed"))
-                book.add(q, t, wm, v)
+                if not book.add(q, t, wm, v):
+                    out.append((k, t, t, 1, 0, None, q, "late"))
             if len(out) >= 4096:
                 yield pd.DataFrame.from_records(out, columns=_cols())
                 out = []
         if current is not None:
-            out += finish(current)
+            out += finish(current[0])
         if out:
             yield pd.DataFrame.from_records(out, columns=_cols())
 
@@ -91,11 +95,12 @@ class EventTimeSessionStream:
     stream writes only below them, one subfolder per micro-batch; a batch that
     is processed again after a restart replaces the subfolders it wrote itself.
     Output columns: ``key``, ``session_start``, ``session_end``, ``n``,
-    ``n_values``, ``total``.
+    ``n_values``, ``total``.  With ``late_dir``, rows dropped as late are kept there.
     """
 
     def __init__(self, key: str, order: str, time_ms: str, gap_ms: int, delay_ms: int, value: str | None,
-                 state_dir: str, output_dir: str, bucket_rows: int | None = None):
+                 state_dir: str, output_dir: str, bucket_rows: int | None = None, late_dir: str | None = None):
+        self.late_dir = late_dir and late_dir.rstrip("/")
         self.key, self.order, self.time_ms, self.value = key, order, time_ms, value
         self.gap, self.delay = int(gap_ms), int(delay_ms)
         self.state_dir, self.output_dir = state_dir.rstrip("/"), output_dir.rstrip("/")
@@ -135,24 +140,32 @@ class EventTimeSessionStream:
         new_max_seq = max(max_seq, stats["max_seq"]) if stats["max_seq"] is not None else max_seq
         wm_end = new_max_time - self.delay
 
-        data = scanned.select("key", F.lit(1).alias("kind"), "seq", "t", "wm", "v",
+        held = carried.groupBy(F.col("key").alias("held_key")).agg(F.max("last").alias("held_last"))
+        scanned = scanned.join(held, F.col("key").eqNullSafe(F.col("held_key")), "left").drop("held_key")
+        scanned = with_epochs(scanned, "key", "seq", "t",
+                              lambda prev: F.greatest(prev, F.col("held_last")) + F.lit(self.gap - 1) <= F.col("wm"),
+                              bucket_rows=self.bucket_rows)
+        data = scanned.select("key", EPOCH, F.lit(1).alias("kind"), "seq", "t", "wm", "v",
                               *[F.lit(None).cast(t).alias(c) for c, t in
                                 (("s_start", "long"), ("s_last", "long"), ("s_n", "long"), ("s_nv", "long"),
                                  ("s_total", "double"), ("s_number", "long"))])
-        seeds = carried.select("key", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
+        seeds = carried.select("key", F.lit(1).cast("long").alias(EPOCH), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
                                F.lit(None).cast("long").alias("t"), F.lit(None).cast("long").alias("wm"),
                                F.lit(None).cast("double").alias("v"),
                                F.col("start").alias("s_start"), F.col("last").alias("s_last"),
                                F.col("n").alias("s_n"), F.col("n_values").alias("s_nv"),
                                F.col("total").alias("s_total"), F.col("number").alias("s_number"))
         merged = (data.unionByName(seeds).withColumn("wm_end", F.lit(wm_end))
-                  .repartition("key").sortWithinPartitions("key", "kind", "seq")
+                  .repartition("key", EPOCH).sortWithinPartitions("key", EPOCH, "kind", "seq")
                   .mapInPandas(_stream_machine(self.gap), _OUT_SCHEMA))
         path = f"{self.state_dir}/result/batch={batch_id}"
         merged.write.mode("overwrite").parquet(path)
         result = spark.read.parquet(path)
         (result.where("status = 'closed'").drop("status")
                .write.mode("overwrite").parquet(f"{self.output_dir}/batch={batch_id}"))
+        if self.late_dir:
+            (result.where("status = 'late'").select("key", F.col("number").alias("seq"), F.col("start").alias("time"))
+                   .write.mode("overwrite").parquet(f"{self.late_dir}/batch={batch_id}"))
         (result.where("status = 'open'").drop("status")
                .write.mode("overwrite").parquet(self._open_path(batch_id)))
         (spark.createDataFrame([(new_max_time, new_max_seq)], _META_SCHEMA)
@@ -178,6 +191,10 @@ class EventTimeSessionStream:
         opened = spark.read.schema(_OPEN_SCHEMA).parquet(self._open_path(last))
         opened.write.mode("overwrite").parquet(f"{self.output_dir}/batch=-1")
 
+    def late_rows(self, spark: SparkSession) -> DataFrame:
+        """``key``, ``seq`` and ``time`` (ms) of the rows dropped as late."""
+        return spark.read.schema("key string, seq long, time long").parquet(self.late_dir)
+
     def results(self, spark: SparkSession) -> DataFrame:
         out = spark.read.schema(_OPEN_SCHEMA).parquet(self.output_dir)
         total = F.when(F.col("n_values") > 0, F.col("total"))
