@@ -35,7 +35,8 @@ END, START = 10, 11  # line feed and vertical tab never occur inside a word
 FREQUENT_WORDS = 1 << 19
 FREQUENT_GRAMS = 1 << 20
 PRIOR = 8.0
-_MERGE = 1 << 22
+_MERGE = 1 << 20
+_WINDOW = 1 << 17
 
 
 def symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +160,7 @@ class Lookup:
         self.layers: list[tuple[np.uint64, np.uint64, np.ndarray, np.ndarray]] = []
         while len(codes):
             factor = np.uint64(pow(0x9E3779B97F4A7C15, len(self.layers) + 1, 1 << 64))
-            shift = np.uint64(63 - len(codes).bit_length())
+            shift = np.uint64(64 - len(codes).bit_length())
             slots = (codes * factor) >> shift
             keys, held = np.zeros(1 << (64 - int(shift)), np.uint64), np.full(1 << (64 - int(shift)), np.nan)
             keys[slots], held[slots] = codes, values
@@ -169,13 +170,17 @@ class Lookup:
 
     def find(self, codes: np.ndarray) -> np.ndarray:
         """The value of each code, or NaN."""
-        out = np.full(len(codes), np.nan)
-        left = slice(None)
-        for factor, shift, keys, held in self.layers:
-            wanted = codes[left]
-            slots = (wanted * factor) >> shift
-            out[left] = np.where(keys[slots] == wanted, held[slots], np.nan)
-            left = np.flatnonzero(np.isnan(out))
+        out = np.empty(len(codes))
+        for start in range(0, len(codes), _WINDOW):
+            wanted = codes[start : start + _WINDOW]
+            found, left = np.full(len(wanted), np.nan), np.arange(len(wanted))
+            for factor, shift, keys, held in self.layers:
+                own = wanted[left]
+                slots = (own * factor) >> shift
+                hit = keys[slots] == own
+                found[left[hit]] = held[slots[hit]]
+                left = left[~hit]
+            out[start : start + _WINDOW] = found
         return out
 
 
