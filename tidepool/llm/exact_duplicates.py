@@ -57,6 +57,8 @@ def chunk_ends(data: np.ndarray) -> list[int]:
         ends.append(size)
     return ends
 
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 
 def _read_recipes(schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +127,22 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without exact duplicates; all columns stay as they are.
 
     Of rows with equal texts (A-Z taken as a-z, null as empty) the one with the
-    largest ``doc_id`` stays; of repeated rows with that id, one.  Copies are
-    dropped before the shuffle already, so a text moves once for each task that
-    reads it at most.
+    largest ``doc_id`` stays; of repeated rows with that id, or of rows without any, one.
+
+    Recipes decide, and only ids and digests of rows that must go are joined back to the
+    texts.  ``docs`` is read more than once, so it should be a table, not a long plan.
     """
-    order = F.struct(F.col("row.doc_id"), F.col("row.text"))
-    kept = recipes(docs, F.struct(*docs.columns)).groupBy("digests").agg(F.max_by("row", order).alias("row"))
-    return kept.select("row.*")
+    def named(df: DataFrame) -> Column:
+        return F.struct(df["doc_id"].cast("long"), F.sha2(F.translate(F.coalesce(df["text"].cast("string"), F.lit("")), _CAPITALS, _CAPITALS.lower()), 256))
+
+    rows = exact_duplicates(docs).groupBy(F.struct("doc_id", "text_sha256").alias("name")).agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+    rows = stage(rows.where("not kept or copies > 1"), "dropped")
+    single = docs.join(rows, named(docs).eqNullSafe(rows["name"]), "left_anti")
+    repeated = rows.where("kept")
+    if repeated.isEmpty():
+        return single
+    copies = docs.select(F.struct(*docs.columns).alias("row"), named(docs).alias("own")).join(repeated, F.col("own").eqNullSafe(F.col("name")))
+    return single.unionByName(copies.groupBy("own").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
