@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, folder)`` and works on all that the one before
-it kept.  ``run`` writes every stage's result as a Parquet table in the shared
+it kept.  All stages but the last return the columns of their input.  A null text counts as
+empty: it has no letters, so the first stage drops it.  Of equal or similar texts one
+row stays, repeated rows included; an empty table goes through and gives no sequence.  ``run`` writes every stage's result as a Parquet table in the shared
 checkpoint folder and reads it back for the next.
 """
 
@@ -37,10 +39,11 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group (five-word shingles, similarity of 0.8).
 
-    Documents without a ``doc_id`` can't be named by a group and stay.
+    Documents without a ``doc_id`` can't be named by a group and stay.  Rows that share a
+    ``doc_id`` share its decision.
     """
-    dropped = near_duplicate_groups(docs).where("not kept and doc_id is not null").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = near_duplicate_groups(docs).where("not kept and doc_id is not null")
+    return docs.alias("docs").join(dropped.alias("dropped"), F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
