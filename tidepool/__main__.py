@@ -12,11 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidepool.plans import employees, feeds, gauges, keyvalue, sensors, text, timed
+from tidepool.plans import employees, feeds, gauges, keyvalue, levels, sensors, text, timed
+from tidepool.session import use_local_work_dir
 
 JOBS = {
     module.__name__.rsplit(".", 1)[-1] + "." + name: fn
-    for module in (text, keyvalue, timed, sensors, gauges, feeds, employees)
+    for module in (text, keyvalue, timed, sensors, levels, gauges, feeds, employees)
     for name, fn in vars(module).items()
     if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_")
     and fn.__code__.co_varnames[:2] == ("spark", "folder")
@@ -44,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", required=True)
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--replace", action="store_true", help="replace an existing output folder")
+    run.add_argument("--work-dir", help="folder for checkpoints and intermediate tables that all executors share "
+                                        "(default: spark.checkpoint.dir, or a temporary folder when Spark runs locally)")
     args = parser.parse_args(argv)
     if args.cmd == "list":
         for name, fn in sorted(JOBS.items()):
@@ -52,9 +55,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from pyspark.sql import SparkSession
 
-    spark = (SparkSession.builder.appName(f"tidepool {args.job}")
-             .config("spark.ui.enabled", "false").getOrCreate())
+    builder = SparkSession.builder.appName(f"tidepool {args.job}").config("spark.ui.enabled", "false")
+    if args.work_dir:
+        builder = builder.config("spark.checkpoint.dir", args.work_dir)
+    spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_local_work_dir(spark)
     df = _find(args.job)(spark, args.input)
     df.write.mode("overwrite" if args.replace else "errorifexists").format(args.format).save(args.output)
     return 0
