@@ -132,7 +132,7 @@ class UnitIds:
     emptied when it holds ``most`` units, so its memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 1 << 19):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 3 << 19):
         self.encode, self.most = encode, most
         self.clear()
 
@@ -177,7 +177,7 @@ class UnitIds:
         if 2 * self.units > len(self.keys):
             held = np.flatnonzero(self.keys)
             keys, entry = self.keys[held], self.entry[held]
-            size = 1 << (4 * self.units - 1).bit_length()
+            size = 1 << (2 * self.units).bit_length()
             self.keys, self.entry = np.zeros(size, np.uint64), np.zeros(size, np.int32)
             self._place(keys, entry)
         self._place(hashes, np.arange(first, self.units, dtype=np.int32))
