@@ -155,8 +155,8 @@ def round_robin_redistribute(spark: SparkSession, folder: str, n: int = 4, start
 
 
 def sensor_temperature_alerts(spark: SparkSession, folder: str, threshold: float = 30.0, n: int = 3) -> DataFrame:
-    """Per sensor, an alert for every 3 readings at or above 30 degrees (no expiry)."""
-    a = threshold_alerts(readings(spark, folder), ["sensor_id"], "seq", "temperature", threshold, n,
+    """Per sensor, an alert for every 3 readings at or above 30 degrees (no expiry); null and NaN are none."""
+    a = threshold_alerts(readings(spark, folder).where("not isnan(temperature)"), ["sensor_id"], "seq", "temperature", threshold, n,
                          carry=["times"], distinct=True)
     return a.select(
         "sensor_id",
