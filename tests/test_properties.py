@@ -4,7 +4,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests import models
-from tidepool.operators.sequential import event_time_sessions, expiring_alerts
+from tidepool.operators.expiry import expiring_alerts
+from tidepool.operators.sequential import event_time_sessions
 
 # made-up readings: a few keys, times that jump forward or arrive late, some null values
 rows_strategy = st.lists(

@@ -7,7 +7,8 @@ import pytest
 
 from tests import models
 from tests.conftest import data_root
-from tidepool.operators.sequential import event_time_sessions, expiring_alerts
+from tidepool.operators.expiry import expiring_alerts
+from tidepool.operators.sequential import event_time_sessions
 from tidepool.plans import gauges, sensors, timed
 
 

@@ -9,8 +9,7 @@ from tests.conftest import data_root
 from tidepool.functions.tokenize import streaming_tokens
 from tidepool.operators.wordcount import windowed_counts
 from tidepool.plans import text
-from tidepool.streaming import stateful
-from tidepool.streaming.keyed import GroupStream, RunningSumStream
+from tidepool.streaming.keyed import ExpiringAlertStream, GroupStream, RunningSumStream
 from tidepool.streaming.runner import file_stream, run_available
 
 
@@ -129,29 +128,53 @@ def test_arrival_sessions_stream_equal_batch(spark, tmp_path):
     assert got == norm(sensors.processing_time_sessions(spark, folder).collect())
 
 
-def test_expiring_alerts_stream_equal_batch(spark, tmp_path):
+@pytest.mark.parametrize("bucket_rows", [None, 200])
+def test_expiring_alerts_stream_equal_batch(spark, tmp_path, bucket_rows):
     from tidepool.plans import gauges
 
     folder = os.path.join(data_root(), "sf0.01")
     raw = spark.read.parquet(os.path.join(folder, "gauge_readings.parquet")).withColumn("ms", F.unix_millis("ts"))
-    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    src, work = str(tmp_path / "in"), str(tmp_path)
     hi = raw.agg(F.max("seq")).first()[0]
 
-    def start():
-        alerts = stateful.expiring_alerts(file_stream(spark, src, raw.schema), "key", "seq", "value", 400, 3, 5000,
-                                          time_col="ms")
-        return (alerts.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-                .trigger(availableNow=True).start())
+    def alerts():
+        return ExpiringAlertStream("key", "seq", "value", 3, 5000, f"{work}/state", f"{work}/out", "ms", bucket_rows)
 
     for lo, up in [(0, hi // 3), (hi // 3 + 1, 2 * hi // 3), (2 * hi // 3 + 1, hi)]:
         raw.where(F.col("seq").between(lo, up)).write.mode("append").parquet(src)
-        run_available(start)
-    got = sorted((r.key, r.fired_seq, tuple(r["values"])) for r in spark.read.parquet(out).collect())
+        run_available(lambda: alerts().start(file_stream(spark, src, raw.schema).where("value >= 400"), f"{work}/ckpt"))
+    got = sorted((r.key, r.fired_seq, tuple(r["values"])) for r in alerts().results(spark).collect())
     want = sorted((r.key, r.fired_seq, tuple(r["values"]))
                   for r in gauges.threshold_alerts_keyed_ttl(spark, folder).collect())
     assert got == want
 
 
+def test_expiry_across_a_restart(spark, tmp_path):
+    """Hit times made up for the test: the first expires before the alert, the last two wait in vain."""
+    hits = spark.createDataFrame([("k", i, t, 500) for i, t in enumerate([0, 3000, 6000, 7000, 20000, 20001])],
+                                 "key string, seq long, t long, value long")
+    src, work = str(tmp_path / "in"), str(tmp_path)
+    for part in ("seq < 3", "seq >= 3"):
+        hits.where(part).write.mode("append").parquet(src)
+        alerts = ExpiringAlertStream("key", "seq", "value", 3, 5000, f"{work}/state", f"{work}/out", "t")
+        run_available(lambda: alerts.start(file_stream(spark, src, hits.schema), f"{work}/ckpt"))
+    assert [(r.fired_seq, list(r["values"]), r.first_ms) for r in alerts.results(spark).collect()] == [(3, [500] * 3, 3000)]
+
+
+def test_hits_expire_on_the_wall_clock(spark, tmp_path):
+    """Hits made up for the test: two in one micro-batch, the third in the next, before or after the others expire."""
+    import time
+
+    schema = "key string, seq long, value long"
+    for name, ttl, pause, alerts in (("kept", 3_600_000, 0, 1), ("gone", 50, 0.1, 0)):
+        stream = ExpiringAlertStream("key", "seq", "value", 3, ttl, f"{tmp_path}/{name}/state", f"{tmp_path}/{name}/out")
+        stream.process(spark.createDataFrame([("k", 1, 400), ("k", 2, 401)], schema), 0)
+        time.sleep(pause)
+        stream.process(spark.createDataFrame([("k", 2, 401), ("k", 3, 402)], schema), 1)
+        found = stream.results(spark).collect()
+        assert [list(r["values"]) for r in found] == [[400, 401, 402]] * alerts
+
+
 def test_cli_lists_the_jobs():
     import subprocess
     import sys

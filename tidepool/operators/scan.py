@@ -180,7 +180,20 @@ def large_keys(df: DataFrame, keys: Sequence[str], rows: int, limit: int | None
     return _large(data, rows, MAX_HOT_KEYS if limit is None else limit)
 
 
-def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, hot: list | None) -> DataFrame:
+def in_blocks(df: DataFrame, keys: Sequence[str], order: str, rows: int, name: str) -> tuple[DataFrame, bool]:
+    """Add the block of ``rows`` consecutive ``order`` values of each row whose key has more than ``rows`` rows.
+
+    Rows of smaller keys have a null ``name``.  Also returns whether there is any larger key.
+    """
+    data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    hot = _large(data, rows, MAX_HOT_KEYS)
+    if hot == []:
+        return df.withColumn(name, F.lit(None).cast("long")), False
+    blocks = _bucket_hot_keys(data, F.expr(f"`{order}` div {int(rows)}"), hot, small=None)
+    return blocks.withColumnRenamed(_BUCKET, name).drop(_KEY), True
+
+
+def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, hot: list | None, small: int | None = -1) -> DataFrame:
     """Cut only the ``hot`` keys, those with more rows than a bucket, into order buckets.
 
     Any bucket numbering that grows with the order inside a key gives the
@@ -194,12 +207,12 @@ def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, hot: list | None) -> D
     if hot is None:
         return data.withColumn(_BUCKET, seq_bucket)
     if not hot:
-        return data.withColumn(_BUCKET, F.lit(-1).cast("long"))
+        return data.withColumn(_BUCKET, F.lit(small).cast("long"))
     key_type = data.schema[_KEY].dataType
     hot_df = data.sparkSession.createDataFrame([(k,) for k in hot], f"__hot_key {key_type.simpleString()}")
     hot_df = F.broadcast(hot_df.withColumn("__hot", F.lit(True)))
     marked = data.join(hot_df, data[_KEY] == hot_df["__hot_key"], "left")
-    return marked.withColumn(_BUCKET, F.when(F.col("__hot"), seq_bucket).otherwise(F.lit(-1).cast("long"))).drop(
+    return marked.withColumn(_BUCKET, F.when(F.col("__hot"), seq_bucket).otherwise(F.lit(small).cast("long"))).drop(
         "__hot_key", "__hot")
 
 

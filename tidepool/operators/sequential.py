@@ -1,17 +1,16 @@
-"""Order-dependent rules that no closed-form column expression captures.
+"""Event-time sessions, which no closed-form column expression captures.
 
-Two rules depend on where the previous result ended:
-event-time sessions that can be closed by the watermark before a late row
-arrives, and threshold alerts whose buffered entries expire one by one.  Both
-run as a small state machine over rows in arrival order.
+A session can be closed by the watermark before a late row arrives, so what a
+row does depends on the sessions before it.  This runs as a small state machine
+over rows in arrival order.
 
 To keep that sequential pass from becoming one huge task, the rows of each key
 are first cut into *epochs*: a row starts a new epoch when the machine's state
-is provably empty before it (every earlier row of the key has expired or been
+is provably empty before it (every session of the key has been
 closed).  Epoch boundaries come from distributed prefix scans; the machine then
 runs per ``(key, epoch)`` over rows streamed in sorted order through
 ``mapInPandas``, so memory holds the open state only, never a whole group, and
-the epochs of a hot key spread over many tasks.  For sessions, an epoch whose
+the epochs of a hot key spread over many tasks.  An epoch whose
 rows provably form one session (checked by another prefix scan) is not
 replayed at all but aggregated, so even a key that never pauses is handled
 in parallel.
@@ -25,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, DETECT, Prefix, large_keys, positions, prefix_scan
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, DETECT, Prefix, large_keys, prefix_scan
 from tidepool.session import stage
 
 EPOCH = "epoch"
@@ -276,104 +275,3 @@ def event_time_sessions(
         F.timestamp_millis("session_end_ms").alias("session_end"),
         *[c for c in sessions.columns if c not in ("key", EPOCH, "session_no")],
     )
-
-
-# --------------------------------------------------------------------------- expiring alerts
-
-def _ttl_machine(n: int, ttl: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[tuple] = []
-        current = None
-        buf: list[tuple] = []
-        for pdf in batches:
-            cols = [pdf[c].tolist() for c in ("key", EPOCH, "seq", "t", "v")]
-            for k, e, q, t, v in zip(*cols):
-                if (k, e) != current:
-                    current = (k, e)
-                    buf = []
-                if buf:
-                    buf = [x for x in buf if x[0] + ttl > t]
-                buf.append((t, q, v))
-                if len(buf) >= n:
-                    out.append((k, q, [x[2] for x in buf], buf[0][0], buf[-1][0]))
-                    buf = []
-            if len(out) >= 4096:
-                yield pd.DataFrame.from_records(out, columns=["key", "fired_seq", "values", "first_t", "last_t"])
-                out = []
-        if out:
-            yield pd.DataFrame.from_records(out, columns=["key", "fired_seq", "values", "first_t", "last_t"])
-
-    return run
-
-
-def _expiry_free_epochs_grouped(epochs: DataFrame, n: int, ttl: int, bucket_rows, machine,
-                                schema: str) -> DataFrame:
-    """Group the epochs in which no buffered hit expires; replay only the others.
-
-    The buffer is empty when an epoch starts.  If no entry expires before its
-    group of ``n`` fills, the alerts are the epoch's hits in consecutive groups
-    of ``n`` by position; that holds when, in every full group, each hit is
-    less than ``ttl`` after every earlier hit of the group.
-    """
-    pos = positions(epochs, "seq", "__pos", keys=["key", EPOCH], bucket_rows=bucket_rows)
-    grouped = pos.withColumn("__group", F.floor(F.col("__pos") / F.lit(n)).cast("long"))
-    groups = grouped.groupBy("key", EPOCH, "__group").agg(
-        F.count(F.lit(1)).alias("__size"),
-        F.sort_array(F.collect_list(F.struct("seq", "t", "v"))).alias("__hits"))
-    # a group keeps all its entries when no hit is ttl or more after an earlier hit of the group
-    keeps = F.forall(F.sequence(F.lit(1), F.size("__hits")),
-                     lambda i: F.forall(F.slice("__hits", 1, i), lambda h: h["t"] + F.lit(ttl) >
-                                        F.element_at("__hits", i)["t"]))
-    groups = stage(groups.withColumn("__keeps", (F.col("__size") < F.lit(n)) | keeps), "alert_groups")
-    epoch_ok = groups.groupBy("key", EPOCH).agg(F.min(F.col("__keeps").cast("int")).alias("__simple"))
-    simple = (groups.join(epoch_ok.where("__simple = 1"), ["key", EPOCH], "left_semi")
-              .where(F.col("__size") == F.lit(n))
-              .select("key", F.element_at("__hits", -1)["seq"].alias("fired_seq"),
-                      F.transform("__hits", lambda h: h["v"]).alias("values"),
-                      F.element_at("__hits", 1)["t"].alias("first_t"), F.element_at("__hits", -1)["t"].alias("last_t")))
-    replay = epochs.join(epoch_ok.where("__simple = 0").select("key", EPOCH), ["key", EPOCH], "left_semi")
-    replayed = run_sorted(replay.select("key", EPOCH, "seq", "t", "v"), "key", "seq", machine, schema)
-    return simple.unionByName(replayed)
-
-
-def expiring_alerts(
-    hits: DataFrame,
-    key: str,
-    order: str,
-    time_col: str,
-    value: str,
-    n: int,
-    ttl: int,
-    value_type: str = "long",
-    bucket_rows: int | None = None,
-    distinct: bool = False,
-) -> DataFrame:
-    """Alerts of ``n`` buffered hits per key where each buffered hit expires.
-
-    ``hits`` holds only the rows that count (e.g. readings at or over a
-    threshold).  For each hit at time ``t`` (in ``order``): entries added at
-    ``a`` with ``a + ttl <= t`` are removed, the hit is appended, and when
-    ``n`` entries remain they form an alert and the buffer empties.  Entries
-    left at the end never fire.  ``time_col`` is an integer time (any unit,
-    the same as ``ttl``).
-
-    Output: ``key`` (as the input key column), ``fired_seq``, ``values``
-    (array in order), ``first_t`` and ``last_t`` (times of the first and last
-    entry).
-    """
-    if n < 1:
-        raise ValueError("n must be at least 1")
-    prepared = hits.select(
-        F.col(key).alias("key"),
-        F.col(order).alias("seq"),
-        F.col(time_col).cast("long").alias("t"),
-        F.col(value).alias("v"),
-    )
-    width = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
-    hot = large_keys(prepared, ["key"], width)
-    epochs = with_epochs(prepared, "key", "seq", "t", lambda prev: prev + F.lit(int(ttl)) <= F.col("t"),
-                         bucket_rows=width, distinct=distinct, hot_keys=hot)
-    schema = f"key string, fired_seq long, values array<{value_type}>, first_t long, last_t long"
-    machine = _ttl_machine(int(n), int(ttl))
-    out = _expiry_free_epochs_grouped(stage(epochs, "alert_epochs"), int(n), int(ttl), bucket_rows, machine, schema)
-    return out.withColumnRenamed("key", key) if key != "key" else out

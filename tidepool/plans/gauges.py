@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import eventtime as et
 from tidepool.operators.alerts import count_groups, threshold_alerts
+from tidepool.operators.expiry import expiring_alerts
 from tidepool.operators.incidents import incidents
-from tidepool.operators.sequential import expiring_alerts
 from tidepool.session import new_work_dir
 from tidepool.sinks.search import FolderBulkTransport, index_actions, index_content, send_bulk
 from tidepool.sources.tables import load
@@ -51,7 +51,7 @@ def threshold_alerts_checkpointed(spark: SparkSession, folder: str) -> DataFrame
 def threshold_alerts_keyed_ttl(spark: SparkSession, folder: str, ttl_ms: int = TTL_MS) -> DataFrame:
     """Per key, alerts of 3 buffered hits where each hit expires 5 s (of ``ts``) after it was added."""
     hits = readings(spark, folder).where(F.col("value") >= F.lit(THRESHOLD)).withColumn("__us", F.unix_micros("ts"))
-    a = expiring_alerts(hits, "key", "seq", "__us", "value", ALERT_SIZE, ttl_ms * 1000, distinct=True)
+    a = expiring_alerts(hits, "key", "seq", "__us", "value", ALERT_SIZE, ttl_ms * 1000)
     return a.select("key", "fired_seq", "values",
                     F.timestamp_micros("first_t").alias("first_ts"), F.timestamp_micros("last_t").alias("last_ts"))
 

@@ -1,9 +1,9 @@
-"""Running totals and groups of ``n`` rows per key on a stream, one micro-batch at a time.
+"""Running totals, groups of ``n`` rows and expiring alerts per key on a stream, one micro-batch at a time.
 
 Each micro-batch is a table for the batch operators, so a key with many rows is
 split over tasks just as in a batch job.  Between batches a key carries one row:
 its total, or its count of full groups and the fewer than ``n`` rows that wait
-for the next one.  ``order`` is the arrival position over all keys; rows at or
+for the next one or the next alert.  ``order`` is the arrival position over all keys; rows at or
 below the largest position of earlier batches are redelivered copies.
 
 Every write is named after the batch and replaced when the batch runs again, so
@@ -12,10 +12,13 @@ a query restarted from its checkpoint gives each result once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.operators.expiry import buffered_hits
 from tidepool.operators.running import running_sum
 from tidepool.operators.scan import positions
 
@@ -36,14 +39,17 @@ class _KeyedStream:
         """Write the batch's results and return the next state."""
         raise NotImplementedError
 
+    def _columns(self) -> list[Column]:
+        return [F.col(self.key).cast("string").alias("key"), F.col(self.order).cast("long").alias("seq"),
+                F.col(self.value).cast(self.value_type).alias("value")]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_id:
             carried = spark.read.schema(self.state_schema).parquet(f"{self.state_dir}/carried/batch={batch_id - 1}")
         else:
             carried = spark.createDataFrame([], self.state_schema)
-        rows = batch.select(F.col(self.key).cast("string").alias("key"), F.col(self.order).cast("long").alias("seq"),
-                            F.col(self.value).cast(self.value_type).alias("value"))
+        rows = batch.select(*self._columns())
         seen = carried.agg(F.max("last")).first()[0]
         if seen is not None:
             rows = rows.where(F.col("seq") > F.lit(seen))
@@ -127,3 +133,43 @@ class GroupStream(_KeyedStream):
             "key", F.col("group_no").alias("window_no"), F.element_at("rows", 1)["seq"].alias("first_seq"),
             F.element_at("rows", -1)["seq"].alias("last_seq"), F.when(F.size(values) > 0, total).alias("total"),
             F.array_max(values).alias("max_value"))
+
+
+class ExpiringAlertStream(_KeyedStream):
+    """``key, fired_seq, values, first_ms, last_ms``: every ``n`` buffered hits of a key, each kept for ``ttl_ms``.
+
+    Filter the stream first, so that it holds hits only.  Hits expire by ``time_ms``, a column of epoch
+    milliseconds; such alerts equal those of the batch operator.  Without it a hit has the time at which its
+    micro-batch is processed, so the alerts depend on when the stream runs.
+    """
+
+    def __init__(self, key: str, order: str, value: str, n: int, ttl_ms: int, state_dir: str, output_dir: str,
+                 time_ms: str | None = None, bucket_rows: int | None = None):
+        super().__init__(key, order, value, state_dir, output_dir, bucket_rows)
+        self.n, self.ttl_ms, self.time_ms = int(n), int(ttl_ms), time_ms
+        self.state_schema = "key string, last long, seqs array<long>, times array<long>, vals array<long>"
+        self.output_schema = "key string, fired_seq long, values array<long>, first_ms long, last_ms long"
+
+    def _columns(self) -> list[Column]:
+        added = F.col(self.time_ms) if self.time_ms else F.lit(time.time_ns() // 1_000_000)
+        return [*super()._columns(), added.cast("long").alias("t")]
+
+    def _step(self, rows: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
+        spark = rows.sparkSession
+        waiting = carried.select("key", F.inline(F.arrays_zip("seqs", "times", "vals"))).toDF("key", "seq", "t", "v")
+        hits = rows.select("key", "seq", "t", F.col("value").alias("v")).unionByName(waiting)
+        path = f"{self.state_dir}/buffers/batch={batch_id}"
+        buffers = buffered_hits(hits, self.n, self.ttl_ms, bucket_rows=self.bucket_rows)
+        buffers.write.mode("overwrite").parquet(path)
+        buffers = spark.read.schema(buffers.schema).parquet(path)
+        self._write(spark, buffers.where("fired").select(
+            "key", F.element_at("seqs", -1).alias("fired_seq"), F.col("vals").alias("values"),
+            F.element_at("times", 1).alias("first_ms"), F.element_at("times", -1).alias("last_ms")), batch_id)
+
+        # A key waits with the hits after its last alert; one that ended with an alert keeps only its last position.
+        final = buffers.withColumn("last", F.element_at("seqs", -1)).groupBy("key").agg(
+            F.max("last").alias("last"), F.max_by(F.struct("fired", "seqs", "times", "vals"), "last").alias("top"))
+        left = [F.when(F.col("top.fired"), F.slice(f"top.{c}", 1, 0)).otherwise(F.col(f"top.{c}")).alias(c) for c in ("seqs", "times", "vals")]
+        now = final.select("key", "last", *left)
+        gone = carried.alias("c").join(now.alias("n"), F.col("c.key").eqNullSafe(F.col("n.key")), "left_anti")
+        return gone.unionByName(now)

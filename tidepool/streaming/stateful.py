@@ -1,6 +1,6 @@
-"""State on streams: unkeyed alerts and alerts whose buffered hits expire.
+"""Alerts without keys on a stream, and watermarks on its rows.
 
-Alerts without expiry, count windows and running sums per key are in
+Alerts, count windows and running sums per key are in
 ``tidepool.streaming.keyed``.  The state here lives in Spark's state store
 (``applyInPandasWithState``) and is saved with every checkpoint, so a query
 stopped mid-input resumes with its buffers intact.
@@ -76,52 +76,6 @@ def unkeyed_alerts(df: DataFrame, order: str, value: str, threshold, n: int, car
         GroupStateTimeout.NoTimeout)
 
 
-def expiring_alerts(df: DataFrame, key: str, order: str, value: str, threshold, n: int, ttl_ms: int,
-                    time_col: str | None = None) -> DataFrame:
-    """Alerts of ``n`` buffered hits per key where each buffered hit expires after ``ttl_ms``.
-
-    With ``time_col`` (epoch milliseconds) a hit is added at its own time and
-    expiry is measured on that column, which replays exactly.  Without it a
-    hit is added at the wall-clock time of the micro-batch that processes it,
-    and entries expire ``ttl_ms`` of processing time later - the behaviour of a
-    state time-to-live; such results depend on timing and are not replayable.
-    Output: ``key``, ``fired_seq``, ``values``, ``first_ms``, ``last_ms``.
-    """
-    import time as _time
-
-    if n < 1:
-        raise ValueError("n must be at least 1")
-    ttl = int(ttl_ms)
-
-    def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            added, seqs, vals, last = list(state.get[0]), list(state.get[1]), list(state.get[2]), state.get[3]
-        else:
-            added, seqs, vals, last = [], [], [], _NONE
-        pdf = _fresh(frames, order, last)
-        now = int(_time.time() * 1000)
-        times = pdf["__t"].tolist() if time_col else [now] * len(pdf)
-        out = []
-        for q, t, v in zip(pdf[order].tolist(), times, pdf[value].tolist()):
-            keep = [i for i, a in enumerate(added) if a + ttl > t]
-            added, seqs, vals = [added[i] for i in keep], [seqs[i] for i in keep], [vals[i] for i in keep]
-            added.append(t)
-            seqs.append(q)
-            vals.append(v)
-            last = q
-            if len(vals) >= n:
-                out.append((k[0], q, vals, added[0], added[-1]))
-                added, seqs, vals = [], [], []
-        state.update((added, seqs, vals, last))
-        yield pd.DataFrame.from_records(out, columns=[key, "fired_seq", "values", "first_ms", "last_ms"])
-
-    t = F.col(time_col).cast("long") if time_col else F.lit(None).cast("long")
-    hits = df.where(F.col(value) >= F.lit(threshold)).select(key, order, value, t.alias("__t"))
-    return hits.groupBy(key).applyInPandasWithState(
-        step, f"{key} string, fired_seq long, values array<long>, first_ms long, last_ms long",
-        "added array<long>, seqs array<long>, vals array<long>, last long", "append", GroupStateTimeout.NoTimeout)
-
-
 def stamp_event_time(df: DataFrame, time_ms: str, delay: str, name: str = "event_time") -> DataFrame:
     """Add the event time (from epoch ms) and a bounded-delay watermark on it.
 
