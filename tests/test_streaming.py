@@ -187,7 +187,7 @@ def test_cli_lists_the_jobs():
 
 
 def test_event_time_stamping_passes_every_row(spark, tmp_path):
-    from tidepool.streaming.stateful import stamp_event_time
+    from tidepool.streaming.windows import stamp_event_time
 
     folder = os.path.join(data_root(), "sf0.001")
     readings = spark.read.parquet(os.path.join(folder, "sensor_readings.parquet"))

@@ -4,7 +4,8 @@ A session can be closed by the watermark before a late row arrives, so what a
 row does depends on the sessions before it.  This runs as a small state machine
 over rows in arrival order.
 
-To keep that sequential pass from becoming one huge task, the rows of each key
+A key of at most 2^20 rows is replayed by one task.  To keep that sequential
+pass from becoming one huge task, the rows of each larger key
 are first cut into *epochs*: a row starts a new epoch when the machine's state
 is provably empty before it (every session of the key has been
 closed).  Epoch boundaries come from distributed prefix scans; the machine then
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, DETECT, Prefix, large_keys, prefix_scan
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, DETECT, Prefix, in_blocks, prefix_scan
 from tidepool.session import stage
 
 EPOCH = "epoch"
@@ -258,15 +259,21 @@ def event_time_sessions(
     )
     from tidepool.operators.eventtime import with_watermark
 
-    wm = with_watermark(prepared, "seq", "t", delay_ms, name="wm", bucket_rows=bucket_rows, distinct=distinct)
-    wm = stage(wm.withColumn("wm", F.coalesce(F.col("wm"), F.lit(_NO_TIME))), "watermarks")
     width = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
-    hot = large_keys(wm, ["key"], width)
-    epochs = with_epochs(wm, "key", "seq", "t", lambda prev: prev + F.lit(gap - 1) <= F.col("wm"),
-                         bucket_rows=width, hot_keys=hot)
+    prepared, cut = in_blocks(prepared, ["key"], "seq", width, "block")
+    wm = with_watermark(prepared, "seq", "t", delay_ms, name="wm", bucket_rows=bucket_rows, distinct=distinct)
+    wm = wm.withColumn("wm", F.coalesce(F.col("wm"), F.lit(_NO_TIME)))
     schema = SESSION_MEMBER_SCHEMA if members else SESSION_SCHEMA
     machine = _session_machine(gap, members)
-    sessions = _one_session_epochs_aggregated(stage(epochs, "epochs"), gap, members, bucket_rows, machine, schema)
+    if cut:
+        wm = stage(wm, "watermarks")
+    sessions = run_sorted(wm.where("block is null").select("key", F.lit(0).cast("long").alias(EPOCH), "seq", "t", "wm", "v"),
+                          "key", "seq", machine, schema)
+    if cut:
+        epochs = with_epochs(wm.where("block is not null").drop("block"), "key", "seq", "t",
+                             lambda prev: prev + F.lit(gap - 1) <= F.col("wm"), bucket_rows=width)
+        sessions = sessions.unionByName(
+            _one_session_epochs_aggregated(stage(epochs, "epochs"), gap, members, bucket_rows, machine, schema))
     return sessions.select(
         F.col("key").alias(key),
         EPOCH,

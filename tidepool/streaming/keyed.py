@@ -135,6 +135,26 @@ class GroupStream(_KeyedStream):
             F.array_max(values).alias("max_value"))
 
 
+class SharedAlertStream(GroupStream):
+    """``alert_no, fired_seq, records``: every ``n`` rows of the whole stream, which share one buffer.
+
+    ``records`` has the columns ``carry`` (names and types) of the rows.  Filter the stream first, so that it holds hits only.
+    """
+
+    def __init__(self, order: str, carry: dict[str, str], n: int, state_dir: str, output_dir: str, bucket_rows: int | None = None):
+        fields = ", ".join(f"{name}: {kind}" for name, kind in carry.items())
+        super().__init__("", order, "", n, state_dir, output_dir, bucket_rows, value_type=f"struct<{fields}>")
+        self.carry = list(carry)
+
+    def _columns(self) -> list[Column]:
+        return [F.lit("").alias("key"), F.col(self.order).cast("long").alias("seq"),
+                F.struct(*self.carry).cast(self.value_type).alias("value")]
+
+    def alerts(self, spark: SparkSession) -> DataFrame:
+        return self.results(spark).select(
+            F.col("group_no").alias("alert_no"), F.element_at("rows", -1)["seq"].alias("fired_seq"), F.col("rows.value").alias("records"))
+
+
 class ExpiringAlertStream(_KeyedStream):
     """``key, fired_seq, values, first_ms, last_ms``: every ``n`` buffered hits of a key, each kept for ``ttl_ms``.
 
