@@ -63,6 +63,15 @@ def test_chunks_follow_content():
     assert len({len(data) - e for e in ends} & {len(data) + 100 - e for e in moved}) > len(ends) // 2
 
 
+def test_linked_members_of_a_bucket_are_not_compared(spark):
+    """One bucket of 3,000 made-up members, all but three of them linked."""
+    members = spark.range(3000).selectExpr("1L as bucket", "id as node", "if(id < 2997, 0L, id) as component", "3000L as members")
+    facing = near_duplicates._facing(near_duplicates._with_largest(members), ["node", "component"])
+    pairs = facing.selectExpr("explode(left) as l", "right").selectExpr("l", "explode(right) as r").where("l.component != r.component")
+    assert pairs.selectExpr("least(l.node, r.node)", "greatest(l.node, r.node)").distinct().count() == 3 * 2997 + 3
+    assert facing.selectExpr("sum(size(left) * size(right))").first()[0] == 3 * 2997 + 9
+
+
 def test_near_duplicates(odd_docs, no_docs):
     found = {(r.doc_id, r.n_shingles): r for r in near_duplicates.near_duplicate_groups(odd_docs, 3, 85).collect()}
     sets = {}

@@ -226,6 +226,34 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _with_largest(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with the largest of these (``main``) and its size (``n_main``)."""
+    largest = (
+        members.groupBy("bucket", "component").agg(F.count("*").alias("size")).groupBy("bucket")
+        .agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
+        .select("bucket", F.col("top.component").alias("main"), F.col("top.size").alias("n_main"))
+    )
+    return members.join(largest, "bucket")
+
+
+def _facing(members: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs of blocks (``left``, ``right``) that bring together all members of a bucket in different components.
+
+    The left block is always outside the bucket's largest component, so a bucket whose members are
+    nearly all linked takes about as many comparisons as it has members.
+    """
+    outside = F.col("component") != F.col("main")
+    crowd = F.when(outside, F.col("members") - F.col("n_main")).otherwise(F.col("n_main"))
+    blocks = stage(
+        members.groupBy("bucket", outside.alias("outside"), F.pmod(F.xxhash64("node"), F.ceil(crowd / BLOCK)).alias("block"))
+        .agg(F.collect_list(F.struct(*columns)).alias("rows")), "blocks")
+    seeking = blocks.where("outside").select("bucket", F.col("block").alias("first"), F.col("rows").alias("left"))
+    return (
+        seeking.join(blocks.select("bucket", "outside", "block", F.col("rows").alias("right")), "bucket")
+        .where("not outside or first <= block").select("bucket", "left", "right")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) that chains of near-duplicate links connect.
 
@@ -278,26 +306,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = stage(connected_components(links), "groups")
 
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     far = found.select("a", "b", (1 - F.col("shared") / F.col("total")).alias("far"))
-    apart = members.join(split, "bucket", "left_semi").join(nodes.select("node", "sketch", "n_shingles", "bands"), "node")
+    apart = _with_largest(members).join(nodes.select("node", "sketch", "n_shingles", "bands"), "node")
     for end in ("centre", "hub"):
         apart = (
             apart.withColumns({"a": F.least("node", end), "b": F.greatest("node", end)}).join(far, ["a", "b"], "left")
             .withColumn(f"from_{end}", F.when(F.col("node") == F.col(end), 0.0).otherwise(F.coalesce("far", F.lit(float("nan")))))
             .drop("a", "b", "far")
         )
-    apart = (
-        apart
-        .withColumn("blocks", F.ceil(F.col("members") / BLOCK))
-        .groupBy("bucket", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("node", "component", "from_centre", "from_hub", "n_shingles", "sketch", "bands")).alias("rows"))
-    )
-    apart = stage(apart, "blocks")
-    facing = apart.select("bucket", F.col("block").alias("first"), F.col("rows").alias("left")).join(
-        apart.select("bucket", "block", F.col("rows").alias("right")), "bucket").where("first <= block")
+    facing = _facing(apart, ["node", "component", "from_centre", "from_hub", "n_shingles", "sketch", "bands"])
     rest = (
-        facing.select("bucket", "left", "right")
+        facing
         .mapInArrow(_between_parts(_least_agreement(percent), 1 - percent / 100 + 1e-9), "a binary, b binary")
         .select(*_ordered("a", "b")).distinct().join(found, ["a", "b"], "left_anti")
     )
