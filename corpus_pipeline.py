@@ -1,10 +1,11 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, folder)`` and works on all that the one before
-it kept.  All stages but the last return the columns of their input.  A null text counts as
-empty: it has no letters, so the first stage drops it.  Of equal or similar texts one
-row stays, repeated rows included; an empty table goes through and gives no sequence.  ``run`` writes every stage's result as a Parquet table in the shared
-checkpoint folder and reads it back for the next.
+it kept.  All stages but the last return the columns of their input.  A null text
+counts as empty: it has no letters, so the first stage drops it.  Of equal or
+similar texts one row stays, repeated rows included; an empty table goes through
+and gives no sequence.  ``run`` writes every stage's result as a Parquet table in
+the shared checkpoint folder and reads it back for the next.
 """
 
 from __future__ import annotations
