@@ -81,3 +81,14 @@ def test_only_large_keys_are_cut(spark, skewed):
     # the hot key (a third of 3000 rows) is cut; the others stay whole: a small broadcast marks it
     assert "BroadcastHashJoin" in plan
     assert {r.seq: r.c for r in out.collect()} == {r.seq: r.c for r in _naive(df, True).collect()}
+
+
+@pytest.mark.parametrize("rows", [2000, 8000])
+def test_rows_of_a_task_do_not_grow_with_the_input(spark, monkeypatch, rows):
+    from tidepool.operators import scan
+
+    monkeypatch.setattr(scan, "TASK_ROWS", 100, raising=False)
+    df = spark.range(rows).withColumnRenamed("id", "seq")
+    out = scan.prefix_scan(df, "seq", [scan.Prefix("n", "count")], bucket_rows=20)
+    assert out.where("n != seq + 1").isEmpty()
+    assert out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 400

@@ -6,7 +6,7 @@ prefix scan.  The direct form, ``agg(...).over(Window.partitionBy(keys)
 are no keys) into one task.  Here the order column is cut into buckets of
 ``bucket_rows`` consecutive values (by default 2^20 for keyed scans; a scan
 without keys sizes it from the range of the order column so that every core
-gets a few buckets, never above 2^20):
+gets a few buckets, never above 2^18):
 
 1. each row gets ``bucket = seq div bucket_rows``;
 2. a local prefix runs inside each ``(keys, bucket)`` group, which holds at
@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 MIN_BUCKET_ROWS = 1 << 12
-MAX_BUCKET_ROWS = 1 << 20
+MAX_BUCKET_ROWS = 1 << 18
+#: Rows that one task sorts, on average, however large the input is.
+TASK_ROWS = 1 << 19
 MAX_HOT_KEYS = 10_000
 DETECT = "detect"
 
@@ -77,6 +79,18 @@ def _combine(kind: str, offset: Column, local: Column) -> Column:
     return F.least(offset, local)
 
 
+def deal_rows(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Shuffle ``df``, which has about ``rows`` rows, by ``columns`` for tasks that sort what they get.
+
+    The number of tasks grows with the rows, so the memory of a task doesn't.
+    Spark chooses it for inputs that give each core less than ``TASK_ROWS`` rows.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*columns)
+    return df.repartition(tasks, *columns)
+
+
 def prefix_scan(
     df: DataFrame,
     order: str,
@@ -134,7 +148,7 @@ def prefix_scan(
         *[_agg(s.kind, F.col(f"__scan_v{i}")).alias(f"__scan_t{i}") for i, s in enumerate(specs)]
     )
 
-    data = pre.repartition(*part)
+    data = deal_rows(pre, df.count(), *part)
     if distinct:
         w_copy = Window.partitionBy(*part, order).orderBy(order)
         data = data.withColumn("__scan_copy", F.row_number().over(w_copy)).where("__scan_copy = 1").drop("__scan_copy")
@@ -223,10 +237,10 @@ def _large(data: DataFrame, rows: int, limit: int) -> list | None:
 
 
 def auto_bucket_rows(df: DataFrame, order: str) -> int:
-    """A bucket width that gives every core a few buckets, within [2^12, 2^20] order values.
+    """A bucket width that gives every core a few buckets, within [2^12, 2^18] order values.
 
     Reads the range of ``order`` with one aggregate.  At the upper bound a
-    group holds at most 2^20 rows and the offset table has one row per 2^20
+    group holds at most 2^18 rows and the offset table has one row per 2^18
     order values per key, so it stays small however large the input is.
     """
     lo, hi = df.agg(F.min(order), F.max(order)).first()
@@ -234,7 +248,7 @@ def auto_bucket_rows(df: DataFrame, order: str) -> int:
 
 
 def bucket_rows_for_range(spark, lo: int | None, hi: int | None) -> int:
-    """The bucket width for order values ``lo..hi``: a few buckets per core, within [2^12, 2^20]."""
+    """The bucket width for order values ``lo..hi``: a few buckets per core, within [2^12, 2^18]."""
     if lo is None or hi is None:
         return MIN_BUCKET_ROWS
     cores = spark.sparkContext.defaultParallelism

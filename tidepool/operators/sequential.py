@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, DETECT, Prefix, in_blocks, prefix_scan
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, DETECT, Prefix, deal_rows, in_blocks, prefix_scan
 from tidepool.session import stage
 
 EPOCH = "epoch"
@@ -63,10 +63,11 @@ def run_sorted(
     order: str,
     machine: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
     schema: str,
+    rows: int,
 ) -> DataFrame:
-    """Stream each ``(key, epoch)`` group in ``order`` through ``machine``."""
+    """Stream each ``(key, epoch)`` group in ``order`` through ``machine``; ``df`` has at most ``rows`` rows."""
     return (
-        df.repartition(key, EPOCH)
+        deal_rows(df, rows, key, EPOCH)
         .sortWithinPartitions(key, EPOCH, order)
         .mapInPandas(machine, schema)
     )
@@ -217,7 +218,7 @@ def _one_session_epochs_aggregated(epochs: DataFrame, gap: int, members: bool, b
         *([F.col("__members.seq").alias("member_seqs"), F.col("__members.t").alias("member_times")]
           if members else []))
     replay = checked.join(summary.where(F.col("__simple") == 0).select("key", EPOCH), ["key", EPOCH], "left_semi")
-    replayed = run_sorted(replay.select("key", EPOCH, "seq", "t", "wm", "v"), "key", "seq", machine, schema)
+    replayed = run_sorted(replay.select("key", EPOCH, "seq", "t", "wm", "v"), "key", "seq", machine, schema, checked.count())
     return simple.unionByName(replayed)
 
 
@@ -268,7 +269,7 @@ def event_time_sessions(
     if cut:
         wm = stage(wm, "watermarks")
     sessions = run_sorted(wm.where("block is null").select("key", F.lit(0).cast("long").alias(EPOCH), "seq", "t", "wm", "v"),
-                          "key", "seq", machine, schema)
+                          "key", "seq", machine, schema, df.count())
     if cut:
         epochs = with_epochs(wm.where("block is not null").drop("block"), "key", "seq", "t",
                              lambda prev: prev + F.lit(gap - 1) <= F.col("wm"), bucket_rows=width)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.scan import Prefix, bucket_rows_for_range, prefix_scan
+from tidepool.operators.scan import Prefix, bucket_rows_for_range, deal_rows, prefix_scan
 from tidepool.operators.sequential import EPOCH, SessionBook, with_epochs
 from tidepool.streaming.runner import latest_batch_id
 
@@ -131,7 +131,7 @@ class EventTimeSessionStream:
             (F.col(self.value).cast("double") if self.value else F.lit(None).cast("double")).alias("v"),
         ).where(F.col("seq") > F.lit(max_seq))
         stats = rows.agg(F.max("t").alias("max_time"), F.min("seq").alias("min_seq"),
-                         F.max("seq").alias("max_seq")).first()
+                         F.max("seq").alias("max_seq"), F.count("*").alias("rows")).first()
         width = self.bucket_rows or bucket_rows_for_range(spark, stats["min_seq"], stats["max_seq"])
         scanned = prefix_scan(rows, "seq", [Prefix("__m", "max", "t")], inclusive=False, bucket_rows=width,
                               distinct=True)
@@ -155,8 +155,8 @@ class EventTimeSessionStream:
                                F.col("start").alias("s_start"), F.col("last").alias("s_last"),
                                F.col("n").alias("s_n"), F.col("n_values").alias("s_nv"),
                                F.col("total").alias("s_total"), F.col("number").alias("s_number"))
-        merged = (data.unionByName(seeds).withColumn("wm_end", F.lit(wm_end))
-                  .repartition("key", EPOCH).sortWithinPartitions("key", EPOCH, "kind", "seq")
+        merged = (deal_rows(data.unionByName(seeds).withColumn("wm_end", F.lit(wm_end)), stats["rows"], "key", EPOCH)
+                  .sortWithinPartitions("key", EPOCH, "kind", "seq")
                   .mapInPandas(_stream_machine(self.gap), _OUT_SCHEMA))
         path = f"{self.state_dir}/result/batch={batch_id}"
         merged.write.mode("overwrite").parquet(path)
