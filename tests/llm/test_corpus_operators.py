@@ -13,7 +13,7 @@ from tidepool.llm import (
     byte_pairs, components, exact_duplicates, fuzzy_lines, language, language_model, near_duplicates, packing, quality,
     sharding, token_files, units, words,
 )
-from tidepool.session import new_work_dir
+from tidepool.session import new_work_dir, stage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -260,6 +260,31 @@ def test_short_lines_that_differ_in_a_letter_are_linked(spark):
     assert found == {(d, i): (1, i) for d in (1, 2) for i in range(40)}
 
 
+def test_fuzzy_lines_write_little_beside_the_texts(spark, monkeypatch):
+    lines = ["".join(hashlib.sha256(f"{i} {j}".encode()).hexdigest() for j in range(8)) for i in range(1000)]
+    docs = spark.createDataFrame([(i, f"{x}\n{x[:99]}#{x[100:]}") for i, x in enumerate(lines)], "doc_id long, text string")
+    written = []
+
+    def measured(df, name):
+        table = stage(df, name)
+        written.append(sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(fuzzy_lines, "stage", measured)
+    rows = fuzzy_lines.fuzzy_line_groups(docs).collect()
+    assert {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in rows} == {(d, i): (d, 0) for d in range(1000) for i in (0, 1)}
+    assert sum(written) < 2 * 2000 * len(lines[0])
+
+
+def test_partners_are_compared_across_batches():
+    line = "a line that is long enough to have many shingles, number"
+    rows = [(1, 1, f"{line} 1"), (2, 1, f"{line} 2"), (3, 1, "something else"), (4, 1, f"{line} 4"), (5, 5, "abc"), (6, 5, "abc"), (7, 5, "abd")]
+    for size in (1, 2, 3, 7):
+        batches = [pa.RecordBatch.from_pylist([dict(zip(("a", "b", "line"), r)) for r in rows[i:i + size]]) for i in range(0, len(rows), size)]
+        found = [tuple(r.values()) for b in fuzzy_lines._compare(iter(batches)) for r in b.to_pylist()]
+        assert found == [(2, 1), (4, 1), (6, 5)]
+
+
 def test_units_cover_text():
     data, offsets = words.flat_text(pa.array(["a b  c\n\nd", " x", ""]))
     starts, ends = units.units_with_space(data, offsets)

@@ -1,25 +1,27 @@
 """Near-equal lines across documents, of which one per group is kept.
 
-Everything is a column expression.  A line is the set of its character shingles.
-The least hash of the set under each of several permutations is its signature;
-lines that agree in a band of it meet in a bucket.  Candidates are confirmed by
-the exact Jaccard similarity of their shingle sets and joined by distributed
-union-find.
-
-Shingles are cut from the line's UTF-32 form, where every character has four
-bytes, so that a shingle costs the same wherever it stands.  They are aggregated
-in the task that reads the line; only signatures are shuffled.
+A line is the set of its character shingles.  The least hash of the set under
+each of several permutations is its signature; lines that agree in a band of it
+meet in a bucket.  Candidates are confirmed by the exact Jaccard similarity of
+their shingle sets and joined by distributed union-find.
+
+Texts are by far the largest part of the data, so they travel late and seldom:
+pairs are first sifted by brief signatures, each line is first compared only
+with its likeliest partner, and later only with lines it isn't yet grouped with.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
+from tidepool.llm.words import U64, flat_text, mix, parts, ragged, span_hashes
 from tidepool.session import stage
 from tidepool.sources.tables import load
 
@@ -31,8 +33,10 @@ PERCENT = 80
 #: Coordinates in which likely pairs agree; a pair at the limit has fewer once in 20,000 times.
 AGREEMENT = 15
 BLOCK = 128
-#: Shingles hashed in one row, so that the 30 minima of a line are updated once for all of them.
-RUN = 8
+#: Lines compared with one partner in the same task.
+CROWD = 4096
+#: What each permutation exclusive-ors a hash with.  The top bits differ, so each looks for its least value in another range.
+MASKS = [np.uint32((i * 2**32 // (BANDS * ROWS)) ^ (i * 0x5DEECE66D % 2**24)) for i in range(BANDS * ROWS)]
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -46,63 +50,87 @@ def _keyed(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"k1": F.xxhash64("line"), "k2": F.xxhash64(F.lit(1), "line")})
 
 
-def _starts(wide: Column) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(wide) - (4 * SHINGLE - 1), F.lit(1)), F.lit(4))
-
-
-def _signatures(lines: DataFrame) -> DataFrame:
-    """``k1, k2, signature`` of every distinct line.
-
-    The permutations exclusive-or a shingle's hash with constants whose top bits
-    differ, so each looks for its least value in another range of hashes.
+def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all character shingles of non-empty lines, and how many each line has; a shorter line is one shingle."""
+    data, offsets = flat_text(lines)
+    edges = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    rows = np.searchsorted(edges, offsets)
+    counts = np.maximum(np.diff(rows) - SHINGLE + 1, 1)
+    at = ragged(rows[:-1], counts)
+    ends = np.minimum(at + SHINGLE, np.repeat(rows[1:], counts))
+    return span_hashes(data, edges[at], edges[ends], fold_case=False), counts
+
+
+def _sets(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each line, sorted, and how many there are; the row's number stands in the top bits."""
+    bits = U64(64 - len(counts).bit_length())
+    marked = np.repeat(np.arange(len(counts), dtype=np.uint64) << bits, counts) | (hashes >> (U64(64) - bits))
+    marked.sort()
+    marked = marked[np.append(True, marked[1:] != marked[:-1])]
+    return marked, np.bincount((marked >> bits).astype(np.int64), minlength=len(counts))
+
+
+_SKETCH = "doc_id long, line_no int, k1 long, k2 long, n long, x long, y long, bands array<long>"
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each line by the size of its set, its bands, and four bits of each coordinate in two integers."""
+    for batch in batches:
+        for part in parts(batch, "line"):
+            hashes, counts = _shingles(part.column("line"))
+            short, starts = (hashes >> U64(32)).astype(np.uint32), np.cumsum(counts) - counts
+            signature = np.stack([np.minimum.reduceat(short ^ mask, starts) for mask in MASKS], axis=1).astype(np.uint64)
+            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(counts), 1))
+            for row in range(ROWS):
+                bands = mix(bands * U64(31) + signature[:, row::ROWS] + U64(1))
+            nibbles = (signature & U64(15)) << np.tile(np.arange(0, 60, 4, dtype=np.uint64), 2)
+            x, y = (nibbles[:, half].sum(axis=1, dtype=np.uint64).view(np.int64) for half in (slice(15), slice(15, 30)))
+            ends = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("doc_id", "line_no", "k1", "k2")), pa.array(_sets(hashes, counts)[1]), pa.array(x), pa.array(y),
+                 pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64)))],
+                names=["doc_id", "line_no", "k1", "k2", "n", "x", "y", "bands"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of similar lines.  Rows are sorted by ``b`` and ``part``, and the line ``b`` itself comes before its partners."""
+    hub = None
+    for batch in batches:
+        for part in parts(batch, "line"):
+            own = part.column("a").to_numpy() == part.column("b").to_numpy()
+            lines = part.column("line")
+            if not own[0]:
+                lines, own = pa.concat_arrays([hub, lines]), np.append(True, own)
+            hashes, counts = _shingles(lines)
+            marked, sizes = _sets(hashes, counts)
+            bits = U64(64 - len(counts).bit_length())
+            rows, values = (marked >> bits).astype(np.int64), marked & ((U64(1) << bits) - U64(1))
+            leader = np.maximum.accumulate(np.where(own, np.arange(len(own)), 0))
+            # A shingle is shared if the line's leader has it too.
+            wanted = (leader[rows].astype(np.uint64) << bits) | values
+            found = marked[np.minimum(np.searchsorted(marked, wanted), len(marked) - 1)] == wanted
+            shared = np.bincount(rows[found], minlength=len(sizes))
+            similar = (shared * (100 + PERCENT) >= (sizes + sizes[leader]) * PERCENT) & ~own
+            hub = lines.slice(int(leader[-1]), 1)
+            yield part.select(["a", "b"]).filter(pa.array(similar[len(own) - part.num_rows:]))
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose shingle sets are similar enough.
+
+    The text of ``b`` is sent once for up to ``CROWD`` partners, not once for each.
     """
-    size = BANDS * ROWS
-    runs = (
-        lines.select("k1", "k2", F.encode("line", "UTF-32").alias("wide"))
-        .withColumn("last", F.greatest(F.length("wide") - (4 * SHINGLE - 1), F.lit(1)))
-        .select("k1", "k2", "wide", "last", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * RUN))).alias("at"))
+    crowds = pairs.groupBy("b").agg(F.ceil(F.count("*") / CROWD).alias("parts"))
+    pairs = pairs.join(crowds, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
+    wanted = pairs.unionByName(pairs.select(F.col("b").alias("a"), "b", "part").distinct())
+    places = nodes.select(F.col("node").alias("a"), "k1", "k2", "keep").join(wanted, "a")
+    # Of equal lines only the first has its text sent on.
+    texts = lines.join(places, ["k1", "k2"]).where(F.struct("doc_id", "line_no").eqNullSafe(F.col("keep")))
+    texts = stage(texts.select("a", "b", "part", "line"), "texts")
+    return (
+        texts.repartition("b", "part").sortWithinPartitions("b", "part", F.col("a") != F.col("b"))
+        .mapInArrow(_compare, "a long, b long")
     )
-    # A run that reaches past the line's end takes its last shingle again, which changes no minimum.
-    starts = [F.least(F.col("at") + 4 * i, "last") for i in range(RUN)]
-    shingles = runs.select("k1", "k2", *(
-        F.shiftright(F.xxhash64(F.substring(F.col("wide"), at, F.lit(4 * SHINGLE))), 32).cast("int").alias(f"h{i}")
-        for i, at in enumerate(starts)))
-    masks = [((i * 2**32 // size) ^ (i * 0x5DEECE66D % 2**24)) - 2**31 for i in range(size)]
-    least = [F.min(F.least(*(F.col(f"h{j}").bitwiseXOR(F.lit(m)) for j in range(RUN)))).alias(f"s{i}") for i, m in enumerate(masks)]
-    return shingles.groupBy("k1", "k2").agg(*least).select("k1", "k2", F.array(*(f"s{i}" for i in range(size))).alias("signature"))
-
-
-def _pair(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
-def _shingles(column: str) -> Column:
-    """Hashes of all shingles.  The text is a variable here, since each look at a binary column copies all of it."""
-    return F.transform(F.array(column), lambda wide: F.transform(
-        _starts(wide), lambda at: F.xxhash64(F.substring(wide, at, F.lit(4 * SHINGLE)))))[0]
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough; only likely pairs have their texts joined and cut."""
-    for side in "ab":
-        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}"), F.col("n").alias(f"n_{side}")), side)
-    pairs = pairs.where(_agreement(F.col("signature_a"), F.col("signature_b")) >= AGREEMENT).select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both"))
-    for side in "ab":
-        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("wide").alias(f"wide_{side}")), side)
-    # The intersection stands once in the condition, as Spark works it out once for each mention.
-    shared = F.size(F.array_intersect(_shingles("wide_a"), _shingles("wide_b")))
-    return pairs.where(shared * (100 + PERCENT) >= F.col("both") * PERCENT).select("a", "b")
-
-
-def _agreement(left: Column, right: Column) -> Column:
-    """In how many coordinates two signatures agree."""
-    return reduce(lambda x, y: x + y, ((left[i] == right[i]).cast("int") for i in range(BANDS * ROWS)))
-
-
-def _brief(half: int) -> Column:
-    """Four bits of each of 15 coordinates in one integer."""
-    return reduce(lambda x, y: x.bitwiseOR(y), (
-        F.shiftleft(F.col("signature")[half * 15 + i].bitwiseAND(15).cast("long"), 4 * i) for i in range(15)))
 
 
 def _differences(left: Column, right: Column) -> Column:
@@ -112,7 +140,27 @@ def _differences(left: Column, right: Column) -> Column:
     return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(0x111111111111111))
 
 
-def _between_parts(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+def _likely(n: Column, x: Column, y: Column, other: Column) -> Column:
+    """Whether sets are of similar size and agree in enough coordinates."""
+    return ((F.least(other["n"], n) * 100 >= F.greatest(other["n"], n) * PERCENT)
+            & (_differences(other["x"], x) + _differences(other["y"], y) <= BANDS * ROWS - AGREEMENT))
+
+
+def _stars(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Likely pairs ``a, b`` of each member and the first or last one of its bucket, and in how many coordinates they differ."""
+    brief = nodes.select("node", F.struct("n", "x", "y").alias("brief"))
+    # Dealt by member, so that a pair found in several buckets becomes one without another shuffle.
+    pairs = members.select(F.col("node").alias("a"), "first", "last").repartition("a")
+    # The last member looks for the first one, so the first needn't look for the last.
+    pairs = pairs.select("a", F.explode(F.array("first", F.when(F.col("a") != F.col("first"), F.col("last")))).alias("b")).where("a != b").distinct()
+    for side in "ab":
+        pairs = pairs.join(brief.select(F.col("node").alias(side), F.col("brief").alias(f"brief_{side}")), side)
+    a, b = F.col("brief_a"), F.col("brief_b")
+    return pairs.where(_likely(a["n"], a["x"], a["y"], b)).select(
+        "a", "b", (_differences(a["x"], b["x"]) + _differences(a["y"], b["y"])).alias("apart"))
+
+
+def _between_parts(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Likely pairs of a bucket's members that lie in different components.
 
     One of the two is always outside the bucket's largest component, so only
@@ -120,7 +168,7 @@ def _between_parts(members: DataFrame, groups: DataFrame, texts: DataFrame) -> D
     they look among members of about their own size, in blocks of bounded length.
     """
     step = math.log(100 / PERCENT)
-    sizes = texts.select("node", "n", _brief(0).alias("x"), _brief(1).alias("y"), F.floor(F.log("n") / step).alias("class"))
+    sizes = nodes.select("node", "n", "x", "y", F.floor(F.log("n") / step).alias("class"))
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = (
         members.groupBy("bucket", "component").count().groupBy("bucket")
@@ -134,12 +182,9 @@ def _between_parts(members: DataFrame, groups: DataFrame, texts: DataFrame) -> D
         .agg(F.collect_list(F.struct("node", "component", "n", "x", "y")).alias("rows"))
     )
     seeking = members.where("component != main").withColumn("class", F.explode(F.array(*(F.col("class") + i for i in (-1, 0, 1)))))
-    likely = F.filter("rows", lambda other: (
-        (other["component"] != F.col("component"))
-        & (F.least(other["n"], "n") * 100 >= F.greatest(other["n"], "n") * PERCENT)
-        & (_differences(other["x"], F.col("x")) + _differences(other["y"], F.col("y")) <= BANDS * ROWS - AGREEMENT)))
+    likely = F.filter("rows", lambda other: (other["component"] != F.col("component")) & _likely(F.col("n"), F.col("x"), F.col("y"), other))
     pairs = seeking.join(blocks.select("bucket", "class", "rows"), ["bucket", "class"])
-    return pairs.select("node", F.explode(F.transform(likely, lambda other: other["node"])).alias("other")).select(*_pair("node", "other")).distinct()
+    return pairs.select("node", F.explode(F.transform(likely, lambda other: other["node"])).alias("other")).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
@@ -154,34 +199,31 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
     share their decisions.  A null ``doc_id`` comes before all others.
     """
     lines = _keyed(document_lines(docs))
-    nodes = stage(_signatures(lines).withColumn("node", F.monotonically_increasing_id()), "signatures")
-    bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("signature")[b * ROWS + r] for r in range(ROWS))) for b in range(BANDS)))
-    members = nodes.select("node", F.explode(bands).alias("bucket"))
+    sketched = lines.select("doc_id", "line_no", "k1", "k2", "line").mapInArrow(_sketch, _SKETCH)
+    nodes = sketched.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"), *(F.first(c).alias(c) for c in ("n", "x", "y", "bands")))
+    nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "lines")
+    members = nodes.select("node", F.explode("bands").alias("bucket")).repartition("bucket")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"), F.max("node").alias("last")).where("members > 1")
     members = stage(members.join(buckets, "bucket"), "buckets")
 
-    stars = members.where("node != first").select(*_pair("node", "first")).unionByName(
-        members.where("node != last").select(*_pair("node", "last"))).distinct()
-    inside = members.select("node").distinct()
-    texts = stage(
-        lines.select("k1", "k2", "line").join(nodes.join(inside, "node"), ["k1", "k2"])
-        .groupBy("node").agg(F.first("line").alias("line"), F.first("signature").alias("signature"))
-        .select("node", "signature", F.encode("line", "UTF-32").alias("wide"))
-        .withColumn("n", F.size(F.array_distinct(_shingles("wide")))), "texts")
-    links = stage(_confirmed(stars, texts), "links")
+    stars = stage(_stars(members, nodes), "stars")
+    nearest = stars.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    links = stage(_confirmed(nearest, nodes, lines), "links")
     groups = stage(connected_components(links), "groups")
 
     # Stars have compared the first and the last member of a bucket with all others.
     middle = members.where("members > 3 and node != first and node != last").select("bucket", "node")
-    rest = _between_parts(middle, groups, texts).join(stars, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(_confirmed(rest, texts)))
+    rest = stars.select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    for side in "ab":
+        rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
+    rest = rest.where("not (group_a <=> group_b) or group_a is null").select("a", "b")
+    rest = stage(rest.unionByName(_between_parts(middle, groups, nodes)).distinct(), "rest")
+    groups = connected_components(links.unionByName(_confirmed(rest, nodes, lines)))
 
-    named = lines.select("doc_id", "line_no", "k1", "k2")
-    firsts = named.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
-    grouped = firsts.join(nodes.select("k1", "k2", "node").join(groups, "node"), ["k1", "k2"], "left")
-    grouped = stage(grouped.select("k1", "k2", "component", "keep"), "firsts")
+    grouped = stage(nodes.select("k1", "k2", "node", "keep").join(groups, "node", "left").select("k1", "k2", "component", "keep"), "firsts")
     shared = grouped.where("component is not null").groupBy("component").agg(F.min("keep").alias("first"))
     kept = grouped.join(shared, "component", "left").select("k1", "k2", F.coalesce("first", "keep").alias("keep"))
+    named = lines.select("doc_id", "line_no", "k1", "k2")
     return (
         named.join(kept, ["k1", "k2"])
         .select("doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"),
