@@ -8,6 +8,7 @@ from tidepool.plans import sensors
 from tidepool.session import new_work_dir
 from tidepool.streaming.indexing import MessageIndexStream
 from tidepool.streaming.monitoring import SensorMonitor
+from tidepool.streaming.sessions import EventTimeSessionStream
 
 
 def batches(df, order, n=3):
@@ -40,6 +41,24 @@ def test_monitor_survives_a_stop_between_its_tables(spark, sf0001, bucket_rows):
     assert sum(r.late for r in totals) > 0 and all(r.readings == r.in_sessions + r.late for r in totals)
 
 
+def test_sessions_compute_a_micro_batch_few_times(spark):
+    """Work after the watermarks must not compute them, and with them the whole batch, again."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) key", "id seq", "id * 900 t").mapInArrow(counted, "key string, seq long, t long")
+    folder = new_work_dir(spark, "test-session-reads")
+    sessions = EventTimeSessionStream("key", "seq", "t", 5000, 1000, None, f"{folder}/state", f"{folder}/out")
+    sessions.process(rows, 0)
+    sessions.flush(spark)
+    assert sessions.results(spark).agg(F.sum("n")).first()[0] == 1000
+    assert seen.value <= 5 * 1000
+
+
 def test_message_index_is_unharmed_by_redelivery(spark):
     """Messages made up for the test: copies, a tombstone, an empty text, line breaks and malformed UTF-8."""
     values = [b"one", b"", b"a\n\nb \"c\"", b"x\xff\xfey", None, b"one"] + [b"%d" % i for i in range(250)]

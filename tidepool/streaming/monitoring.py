@@ -32,7 +32,7 @@ class SensorMonitor:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take one micro-batch into all tables."""
-        batch = batch.persist()
+        batch = batch.select("sensor_id", "seq", "times", "temperature").persist()
         try:
             self.session_step.process(batch, batch_id)
             hits = (F.col("temperature") >= self.threshold) & ~F.isnan("temperature")

@@ -8,8 +8,8 @@ table inside ``foreachBatch``:
 
 1. the watermark of every row is a distributed prefix scan over the batch,
    started from the largest time of all earlier batches;
-2. the rows of each key are cut into epochs where no session can still be
-   open, as in the batch job, so a large key spreads over many tasks;
+2. the rows of each key too large for one task are cut into epochs where no session
+   can still be open, as in the batch job, so it spreads over many tasks;
 3. the sessions left open by the previous batch are read from a state table
    and handed to the key's first epoch; the same state machine as in the batch
    job runs per epoch;
@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.scan import Prefix, bucket_rows_for_range, deal_rows, prefix_scan
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, bucket_rows_for_range, deal_rows, in_blocks, prefix_scan
 from tidepool.operators.sequential import EPOCH, SessionBook, with_epochs
+from tidepool.session import stage
 from tidepool.streaming.runner import latest_batch_id
 
 _OPEN_SCHEMA = "key string, start long, last long, n long, n_values long, total double, number long"
@@ -133,6 +134,7 @@ class EventTimeSessionStream:
         stats = rows.agg(F.max("t").alias("max_time"), F.min("seq").alias("min_seq"),
                          F.max("seq").alias("max_seq"), F.count("*").alias("rows")).first()
         width = self.bucket_rows or bucket_rows_for_range(spark, stats["min_seq"], stats["max_seq"])
+        rows, cut = in_blocks(rows, ["key"], "seq", self.bucket_rows or DEFAULT_BUCKET_ROWS, "block")
         scanned = prefix_scan(rows, "seq", [Prefix("__m", "max", "t")], inclusive=False, bucket_rows=width,
                               distinct=True)
         scanned = scanned.withColumn("wm", F.greatest(F.col("__m"), F.lit(max_time)) - F.lit(self.delay)).drop("__m")
@@ -140,16 +142,22 @@ class EventTimeSessionStream:
         new_max_seq = max(max_seq, stats["max_seq"]) if stats["max_seq"] is not None else max_seq
         wm_end = new_max_time - self.delay
 
-        held = carried.groupBy(F.col("key").alias("held_key")).agg(F.max("last").alias("held_last"))
-        scanned = scanned.join(held, F.col("key").eqNullSafe(F.col("held_key")), "left").drop("held_key")
-        scanned = with_epochs(scanned, "key", "seq", "t",
-                              lambda prev: F.greatest(prev, F.col("held_last")) + F.lit(self.gap - 1) <= F.col("wm"),
-                              bucket_rows=self.bucket_rows)
+        first = F.lit(1).cast("long")
+        if cut:
+            scanned = stage(scanned, "watermarks")
+            held = carried.groupBy(F.col("key").alias("held_key")).agg(F.max("last").alias("held_last"))
+            large = scanned.where("block is not null").join(held, F.col("key").eqNullSafe(F.col("held_key")), "left").drop("held_key")
+            large = with_epochs(large, "key", "seq", "t",
+                                lambda prev: F.greatest(prev, F.col("held_last")) + F.lit(self.gap - 1) <= F.col("wm"),
+                                bucket_rows=self.bucket_rows)
+            scanned = scanned.where("block is null").withColumn(EPOCH, first).unionByName(large.drop("held_last"))
+        else:
+            scanned = scanned.withColumn(EPOCH, first)
         data = scanned.select("key", EPOCH, F.lit(1).alias("kind"), "seq", "t", "wm", "v",
                               *[F.lit(None).cast(t).alias(c) for c, t in
                                 (("s_start", "long"), ("s_last", "long"), ("s_n", "long"), ("s_nv", "long"),
                                  ("s_total", "double"), ("s_number", "long"))])
-        seeds = carried.select("key", F.lit(1).cast("long").alias(EPOCH), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
+        seeds = carried.select("key", first.alias(EPOCH), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
                                F.lit(None).cast("long").alias("t"), F.lit(None).cast("long").alias("wm"),
                                F.lit(None).cast("double").alias("v"),
                                F.col("start").alias("s_start"), F.col("last").alias("s_last"),
