@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -276,6 +277,25 @@ def test_fuzzy_lines_write_little_beside_the_texts(spark, monkeypatch):
     assert sum(written) < 2 * 2000 * len(lines[0])
 
 
+def test_few_pairs_of_a_crowd_of_unlinked_lines_are_compared(spark, monkeypatch):
+    # Made-up lines that share about 30 of 40 words, so that any two are similar but below the limit.
+    word = lambda *x: hashlib.sha256(repr(x).encode()).hexdigest()[:8]
+    own = [random.Random(i).sample(range(40), 5) for i in range(100)]
+    lines = [" ".join(word(i, j) if j in own[i] else word(j) for j in range(40)) for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    compared = []
+
+    def counted(df, name):
+        table = stage(df, name)
+        if name == "rest":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(fuzzy_lines, "stage", counted)
+    assert all(r.kept for r in fuzzy_lines.fuzzy_line_groups(docs).collect())
+    assert sum(compared) < len(lines)
+
+
 def test_partners_are_compared_across_batches():
     line = "a line that is long enough to have many shingles, number"
     rows = [(1, 1, f"{line} 1"), (2, 1, f"{line} 2"), (3, 1, "something else"), (4, 1, f"{line} 4"), (5, 5, "abc"), (6, 5, "abc"), (7, 5, "abd")]

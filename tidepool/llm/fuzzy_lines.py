@@ -13,7 +13,9 @@ with its likeliest partner, and later only with lines it isn't yet grouped with.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ PERCENT = 80
 #: Coordinates in which likely pairs agree; a pair at the limit has fewer once in 20,000 times.
 AGREEMENT = 15
 BLOCK = 128
+#: 64-bit words in which the parities of a set are kept.
+PARITIES = [f"p{i}" for i in range(4)]
+#: What likely pairs are told by.
+BRIEF = ["n", "x", "y", *PARITIES]
 #: Lines compared with one partner in the same task.
 CROWD = 4096
 #: What each permutation exclusive-ors a hash with.  The top bits differ, so each looks for its least value in another range.
@@ -70,11 +76,23 @@ def _sets(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return marked, np.bincount((marked >> bits).astype(np.int64), minlength=len(counts))
 
 
-_SKETCH = "doc_id long, line_no int, k1 long, k2 long, n long, x long, y long, bands array<long>"
+def _parities(marked: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Deal the shingles of each set from ``_sets`` to bits, which tell whether they got an odd number.
+
+    A shingle of only one of two sets changes one bit, so the sets differ in
+    at least as many shingles as their parities in bits.
+    """
+    top = marked << U64(len(sizes).bit_length())
+    word, bit = (top >> U64(58)) % U64(len(PARITIES)), U64(1) << (top << U64(6) >> U64(58))
+    starts = np.cumsum(sizes) - sizes
+    return [np.bitwise_xor.reduceat(np.where(word == i, bit, U64(0)), starts).view(np.int64) for i in range(len(PARITIES))]
+
+
+_SKETCH = "doc_id long, line_no int, k1 long, k2 long, n long, x long, y long, " + "".join(f"{p} long, " for p in PARITIES) + "bands array<long>"
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each line by the size of its set, its bands, and four bits of each coordinate in two integers."""
+    """Replace each line by the size and parities of its set, its bands, and four bits of each coordinate in two integers."""
     for batch in batches:
         for part in parts(batch, "line"):
             hashes, counts = _shingles(part.column("line"))
@@ -86,10 +104,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nibbles = (signature & U64(15)) << np.tile(np.arange(0, 60, 4, dtype=np.uint64), 2)
             x, y = (nibbles[:, half].sum(axis=1, dtype=np.uint64).view(np.int64) for half in (slice(15), slice(15, 30)))
             ends = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
+            marked, sizes = _sets(hashes, counts)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("doc_id", "line_no", "k1", "k2")), pa.array(_sets(hashes, counts)[1]), pa.array(x), pa.array(y),
-                 pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64)))],
-                names=["doc_id", "line_no", "k1", "k2", "n", "x", "y", "bands"])
+                [*(part.column(c) for c in ("doc_id", "line_no", "k1", "k2")), pa.array(sizes), pa.array(x), pa.array(y),
+                 *map(pa.array, _parities(marked, sizes)), pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64)))],
+                names=["doc_id", "line_no", "k1", "k2", "n", "x", "y", *PARITIES, "bands"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +142,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataFram
     crowds = pairs.groupBy("b").agg(F.ceil(F.count("*") / CROWD).alias("parts"))
     pairs = pairs.join(crowds, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
     wanted = pairs.unionByName(pairs.select(F.col("b").alias("a"), "b", "part").distinct())
-    places = nodes.select(F.col("node").alias("a"), "k1", "k2", "keep").join(wanted, "a")
+    # Stored, so that Spark knows its size and needn't shuffle all texts for a few pairs.
+    places = stage(nodes.select(F.col("node").alias("a"), "k1", "k2", "keep").join(wanted, "a"), "places")
     # Of equal lines only the first has its text sent on.
     texts = lines.join(places, ["k1", "k2"]).where(F.struct("doc_id", "line_no").eqNullSafe(F.col("keep")))
     texts = stage(texts.select("a", "b", "part", "line"), "texts")
@@ -140,15 +160,22 @@ def _differences(left: Column, right: Column) -> Column:
     return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(0x111111111111111))
 
 
-def _likely(n: Column, x: Column, y: Column, other: Column) -> Column:
-    """Whether sets are of similar size and agree in enough coordinates."""
-    return ((F.least(other["n"], n) * 100 >= F.greatest(other["n"], n) * PERCENT)
-            & (_differences(other["x"], x) + _differences(other["y"], y) <= BANDS * ROWS - AGREEMENT))
+def _odd(line: Callable[[str], Column], other: Column) -> Column:
+    """In how many parities two sets differ, which is never more than the shingles that only one of them has."""
+    return reduce(add, (F.bit_count(line(p).bitwiseXOR(other[p])) for p in PARITIES))
+
+
+def _likely(line: Callable[[str], Column], other: Column) -> Column:
+    """Whether two sets can be similar by their parities and sizes, and agree in enough coordinates."""
+    n, m = line("n"), other["n"]
+    return ((_odd(line, other) * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
+            & (F.least(m, n) * 100 >= F.greatest(m, n) * PERCENT)
+            & (_differences(other["x"], line("x")) + _differences(other["y"], line("y")) <= BANDS * ROWS - AGREEMENT))
 
 
 def _stars(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Likely pairs ``a, b`` of each member and the first or last one of its bucket, and in how many coordinates they differ."""
-    brief = nodes.select("node", F.struct("n", "x", "y").alias("brief"))
+    brief = nodes.select("node", F.struct(*BRIEF).alias("brief"))
     # Dealt by member, so that a pair found in several buckets becomes one without another shuffle.
     pairs = members.select(F.col("node").alias("a"), "first", "last").repartition("a")
     # The last member looks for the first one, so the first needn't look for the last.
@@ -156,7 +183,7 @@ def _stars(members: DataFrame, nodes: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(brief.select(F.col("node").alias(side), F.col("brief").alias(f"brief_{side}")), side)
     a, b = F.col("brief_a"), F.col("brief_b")
-    return pairs.where(_likely(a["n"], a["x"], a["y"], b)).select(
+    return pairs.where(_likely(a.getField, b)).select(
         "a", "b", (_differences(a["x"], b["x"]) + _differences(a["y"], b["y"])).alias("apart"))
 
 
@@ -168,7 +195,7 @@ def _between_parts(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> D
     they look among members of about their own size, in blocks of bounded length.
     """
     step = math.log(100 / PERCENT)
-    sizes = nodes.select("node", "n", "x", "y", F.floor(F.log("n") / step).alias("class"))
+    sizes = nodes.select("node", *BRIEF, F.floor(F.log("n") / step).alias("class"))
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = (
         members.groupBy("bucket", "component").count().groupBy("bucket")
@@ -179,10 +206,10 @@ def _between_parts(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> D
     crowds = members.groupBy("bucket", "class").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     blocks = (
         members.join(crowds, ["bucket", "class"]).groupBy("bucket", "class", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("node", "component", "n", "x", "y")).alias("rows"))
+        .agg(F.collect_list(F.struct("node", "component", *BRIEF)).alias("rows"))
     )
     seeking = members.where("component != main").withColumn("class", F.explode(F.array(*(F.col("class") + i for i in (-1, 0, 1)))))
-    likely = F.filter("rows", lambda other: (other["component"] != F.col("component")) & _likely(F.col("n"), F.col("x"), F.col("y"), other))
+    likely = F.filter("rows", lambda other: (other["component"] != F.col("component")) & _likely(F.col, other))
     pairs = seeking.join(blocks.select("bucket", "class", "rows"), ["bucket", "class"])
     return pairs.select("node", F.explode(F.transform(likely, lambda other: other["node"])).alias("other")).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
@@ -200,7 +227,7 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
     """
     lines = _keyed(document_lines(docs))
     sketched = lines.select("doc_id", "line_no", "k1", "k2", "line").mapInArrow(_sketch, _SKETCH)
-    nodes = sketched.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"), *(F.first(c).alias(c) for c in ("n", "x", "y", "bands")))
+    nodes = sketched.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"), *(F.first(c).alias(c) for c in (*BRIEF, "bands")))
     nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "lines")
     members = nodes.select("node", F.explode("bands").alias("bucket")).repartition("bucket")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"), F.max("node").alias("last")).where("members > 1")
