@@ -296,6 +296,23 @@ def test_few_pairs_of_a_crowd_of_unlinked_lines_are_compared(spark, monkeypatch)
     assert sum(compared) < len(lines)
 
 
+def test_lines_meet_only_if_they_are_similar():
+    # Made-up lines; each has a partner with a fifth of the shingles in common and one with four fifths.
+    text = lambda *x: "".join(hashlib.sha256(repr((x, i)).encode()).hexdigest() for i in range(4))[:204]
+    lines = [text(i) for i in range(2000)]
+    far = [x[:70] + text(i, "other")[70:] for i, x in enumerate(lines)]
+    near = ["".join("#" if j in (40, 80, 120, 160) else c for j, c in enumerate(x)) for x in lines]
+
+    def bands(lines):
+        rows = pa.RecordBatch.from_pylist([{"doc_id": i, "line_no": 0, "k1": i, "k2": i, "line": x} for i, x in enumerate(lines)])
+        return [x for b in fuzzy_lines._sketch(iter([rows])) for x in b.column("bands").to_pylist()]
+
+    own, far, near = bands(lines), bands(far), bands(near)
+    meets = lambda a, b: any(x == y for x, y in zip(a, b))
+    assert sum(map(meets, own, near)) >= 1998
+    assert sum(map(meets, own, far)) < 100
+
+
 def test_partners_are_compared_across_batches():
     line = "a line that is long enough to have many shingles, number"
     rows = [(1, 1, f"{line} 1"), (2, 1, f"{line} 2"), (3, 1, "something else"), (4, 1, f"{line} 4"), (5, 5, "abc"), (6, 5, "abc"), (7, 5, "abd")]

@@ -1,7 +1,7 @@
 """Near-equal lines across documents, of which one per group is kept.
 
-A line is the set of its character shingles.  The least hash of the set under
-each of several permutations is its signature; lines that agree in a band of it
+A line is the set of its character shingles.  The hashes of the set that follow
+several fixed points are its signature; lines that agree in a band of it
 meet in a bucket.  Candidates are confirmed by the exact Jaccard similarity of
 their shingle sets and joined by distributed union-find.
 
@@ -12,8 +12,7 @@ with its likeliest partner, and later only with lines it isn't yet grouped with.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from operator import add
 
@@ -23,26 +22,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
-from tidepool.llm.words import U64, flat_text, mix, parts, ragged, span_hashes
+from tidepool.llm.words import U64, flat_text, mix, parts, ragged
 from tidepool.session import stage
 from tidepool.sources.tables import load
 
 #: Characters of a shingle.  One changed letter alters this many, so longer ones would part short lines that hardly differ.
 SHINGLE = 5
-BANDS, ROWS = 10, 3
+#: With 4 coordinates in a band, few lines meet that are hardly similar; with 17 bands, a pair at the limit is missed about once in 8,000 times.
+BANDS, ROWS = 17, 4
 #: Least similarity of linked lines.
 PERCENT = 80
-#: Coordinates in which likely pairs agree; a pair at the limit has fewer once in 20,000 times.
-AGREEMENT = 15
-BLOCK = 128
+#: Coordinates of a brief signature, and in how many of them likely pairs agree; a pair at the limit has fewer once in 20,000 times.
+COORDINATES, AGREEMENT = 30, 15
 #: 64-bit words in which the parities of a set are kept.
 PARITIES = [f"p{i}" for i in range(4)]
 #: What likely pairs are told by.
 BRIEF = ["n", "x", "y", *PARITIES]
 #: Lines compared with one partner in the same task.
 CROWD = 4096
-#: What each permutation exclusive-ors a hash with.  The top bits differ, so each looks for its least value in another range.
-MASKS = [np.uint32((i * 2**32 // (BANDS * ROWS)) ^ (i * 0x5DEECE66D % 2**24)) for i in range(BANDS * ROWS)]
+#: Where each coordinate begins to look for a hash.
+POINTS = np.arange(BANDS * ROWS, dtype=np.uint64) * U64(2**64 // (BANDS * ROWS))
+#: Odd factors of the characters of a shingle.
+FACTORS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | U64(1)
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -56,15 +57,34 @@ def _keyed(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"k1": F.xxhash64("line"), "k2": F.xxhash64(F.lit(1), "line")})
 
 
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of UTF-8 text begins, and a positive number for it."""
+    edges = np.flatnonzero((data & 0xC0) != 0x80)
+    codes = data[edges].astype(np.uint64)
+    if len(edges) < len(data):
+        lengths = np.diff(np.append(edges, len(data)))
+        for i in range(1, 4):
+            longer = np.flatnonzero(lengths > i)
+            codes[longer] = codes[longer] << U64(8) | data[edges[longer] + i]
+    return edges, codes + U64(1)
+
+
 def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all character shingles of non-empty lines, and how many each line has; a shorter line is one shingle."""
     data, offsets = flat_text(lines)
-    edges = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    edges, codes = _characters(data)
     rows = np.searchsorted(edges, offsets)
-    counts = np.maximum(np.diff(rows) - SHINGLE + 1, 1)
-    at = ragged(rows[:-1], counts)
-    ends = np.minimum(at + SHINGLE, np.repeat(rows[1:], counts))
-    return span_hashes(data, edges[at], edges[ends], fold_case=False), counts
+    lengths = np.diff(rows)
+    counts = np.maximum(lengths - SHINGLE + 1, 1)
+    codes = np.append(codes, np.zeros(SHINGLE, np.uint64))
+    hashes = codes[: len(edges)] * FACTORS[0]
+    for i in range(1, SHINGLE):
+        hashes += codes[i : i + len(edges)] * FACTORS[i]
+    short = np.flatnonzero(lengths < SHINGLE)
+    for i in range(1, SHINGLE):
+        beyond = rows[short[lengths[short] <= i]]
+        hashes[beyond] -= codes[beyond + i] * FACTORS[i]
+    return mix(hashes[ragged(rows[:-1], counts)]), counts
 
 
 def _sets(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,32 +102,44 @@ def _parities(marked: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     A shingle of only one of two sets changes one bit, so the sets differ in
     at least as many shingles as their parities in bits.
     """
-    top = marked << U64(len(sizes).bit_length())
-    word, bit = (top >> U64(58)) % U64(len(PARITIES)), U64(1) << (top << U64(6) >> U64(58))
-    starts = np.cumsum(sizes) - sizes
-    return [np.bitwise_xor.reduceat(np.where(word == i, bit, U64(0)), starts).view(np.int64) for i in range(len(PARITIES))]
+    width = 64 * len(PARITIES)
+    bits = U64(64 - len(sizes).bit_length())
+    # The row's number and the top bits of the hash make the bit's place.
+    places = (marked >> (bits - U64(width.bit_length() - 1))).astype(np.int64)
+    odd = (np.bincount(places, minlength=width * len(sizes)) & 1).astype(np.uint8)
+    return list(np.packbits(odd).view(np.int64).reshape(-1, len(PARITIES)).T)
+
 
+def _signature(marked: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set from ``_sets`` its first hash from each of the ``POINTS`` on, beginning again after the last.
+
+    Two sets have the same one as often as their Jaccard similarity says.
+    """
+    row_bits, ends = U64(len(sizes).bit_length()), np.cumsum(sizes)
+    wanted = (np.arange(len(sizes), dtype=np.uint64) << (U64(64) - row_bits))[:, None] | (POINTS >> row_bits)
+    found = np.searchsorted(marked, wanted.reshape(-1)).reshape(wanted.shape)
+    found = np.where(found == ends[:, None], (ends - sizes)[:, None], found)
+    return marked[found] << row_bits >> U64(32)
 
-_SKETCH = "doc_id long, line_no int, k1 long, k2 long, n long, x long, y long, " + "".join(f"{p} long, " for p in PARITIES) + "bands array<long>"
+
+_SKETCH = "doc_id long, line_no int, k1 long, k2 long, n long, x long, y long, " + "".join(f"{p} long, " for p in PARITIES) + "bands array<int>"
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each line by the size and parities of its set, its bands, and four bits of each coordinate in two integers."""
     for batch in batches:
-        for part in parts(batch, "line"):
-            hashes, counts = _shingles(part.column("line"))
-            short, starts = (hashes >> U64(32)).astype(np.uint32), np.cumsum(counts) - counts
-            signature = np.stack([np.minimum.reduceat(short ^ mask, starts) for mask in MASKS], axis=1).astype(np.uint64)
-            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(counts), 1))
+        for part in parts(batch, "line", 1 << 18):
+            marked, sizes = _sets(*_shingles(part.column("line")))
+            signature = _signature(marked, sizes)
+            bands = np.zeros((len(sizes), BANDS), np.uint64)
             for row in range(ROWS):
                 bands = mix(bands * U64(31) + signature[:, row::ROWS] + U64(1))
-            nibbles = (signature & U64(15)) << np.tile(np.arange(0, 60, 4, dtype=np.uint64), 2)
+            nibbles = (signature[:, : 2 * COORDINATES : 2] & U64(15)) << np.tile(np.arange(0, 60, 4, dtype=np.uint64), 2)
             x, y = (nibbles[:, half].sum(axis=1, dtype=np.uint64).view(np.int64) for half in (slice(15), slice(15, 30)))
             ends = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
-            marked, sizes = _sets(hashes, counts)
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in ("doc_id", "line_no", "k1", "k2")), pa.array(sizes), pa.array(x), pa.array(y),
-                 *map(pa.array, _parities(marked, sizes)), pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64)))],
+                 *map(pa.array, _parities(marked, sizes)), pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).astype(np.uint32).view(np.int32)))],
                 names=["doc_id", "line_no", "k1", "k2", "n", "x", "y", *PARITIES, "bands"])
 
 
@@ -160,17 +192,17 @@ def _differences(left: Column, right: Column) -> Column:
     return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 2)).bitwiseAND(0x111111111111111))
 
 
-def _odd(line: Callable[[str], Column], other: Column) -> Column:
+def _odd(line: Callable[[str], Column], other: Column | Mapping[str, Column]) -> Column:
     """In how many parities two sets differ, which is never more than the shingles that only one of them has."""
     return reduce(add, (F.bit_count(line(p).bitwiseXOR(other[p])) for p in PARITIES))
 
 
-def _likely(line: Callable[[str], Column], other: Column) -> Column:
+def _likely(line: Callable[[str], Column], other: Column | Mapping[str, Column]) -> Column:
     """Whether two sets can be similar by their parities and sizes, and agree in enough coordinates."""
     n, m = line("n"), other["n"]
-    return ((_odd(line, other) * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
-            & (F.least(m, n) * 100 >= F.greatest(m, n) * PERCENT)
-            & (_differences(other["x"], line("x")) + _differences(other["y"], line("y")) <= BANDS * ROWS - AGREEMENT))
+    return ((F.least(m, n) * 100 >= F.greatest(m, n) * PERCENT)
+            & (_odd(line, other) * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
+            & (_differences(other["x"], line("x")) + _differences(other["y"], line("y")) <= COORDINATES - AGREEMENT))
 
 
 def _stars(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -191,27 +223,22 @@ def _between_parts(members: DataFrame, groups: DataFrame, nodes: DataFrame) -> D
     """Likely pairs of a bucket's members that lie in different components.
 
     One of the two is always outside the bucket's largest component, so only
-    such members look for partners.  Linked sets differ little in size, so
-    they look among members of about their own size, in blocks of bounded length.
+    such members look for partners.
     """
-    step = math.log(100 / PERCENT)
-    sizes = nodes.select("node", *BRIEF, F.floor(F.log("n") / step).alias("class"))
     members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = (
         members.groupBy("bucket", "component").count().groupBy("bucket")
         .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts"))
         .where("parts > 1").select("bucket", F.col("top.component").alias("main"))
     )
-    members = stage(members.select("bucket", "node", "component").join(main, "bucket").join(sizes, "node"), "apart")
-    crowds = members.groupBy("bucket", "class").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = (
-        members.join(crowds, ["bucket", "class"]).groupBy("bucket", "class", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("node", "component", *BRIEF)).alias("rows"))
-    )
-    seeking = members.where("component != main").withColumn("class", F.explode(F.array(*(F.col("class") + i for i in (-1, 0, 1)))))
-    likely = F.filter("rows", lambda other: (other["component"] != F.col("component")) & _likely(F.col, other))
-    pairs = seeking.join(blocks.select("bucket", "class", "rows"), ["bucket", "class"])
-    return pairs.select("node", F.explode(F.transform(likely, lambda other: other["node"])).alias("other")).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    members = stage(members.join(main, "bucket").join(nodes.select("node", *BRIEF), "node"), "apart")
+    seeking = members.where("component != main")
+    others = members.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", *BRIEF)))
+    # Two members that both look for partners meet once.
+    once = F.col("other_component").eqNullSafe(F.col("main")) | (F.col("node") < F.col("other_node"))
+    apart = F.col("component") != F.col("other_component")
+    pairs = seeking.join(others, "bucket").where(apart & once & _likely(F.col, {c: F.col(f"other_{c}") for c in BRIEF}))
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
@@ -229,7 +256,8 @@ def fuzzy_line_groups(docs: DataFrame) -> DataFrame:
     sketched = lines.select("doc_id", "line_no", "k1", "k2", "line").mapInArrow(_sketch, _SKETCH)
     nodes = sketched.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"), *(F.first(c).alias(c) for c in (*BRIEF, "bands")))
     nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "lines")
-    members = nodes.select("node", F.explode("bands").alias("bucket")).repartition("bucket")
+    members = nodes.select("node", F.posexplode("bands").alias("band", "hash"))
+    members = members.select("node", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("hash")).alias("bucket")).repartition("bucket")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"), F.max("node").alias("last")).where("members > 1")
     members = stage(members.join(buckets, "bucket"), "buckets")
 
