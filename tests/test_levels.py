@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.compare import rows_of_spark
+from tidepool.operators import combine
 from tidepool.operators.combine import running_combine
 from tidepool.operators.eventtime import with_parallel_watermark
 from tidepool.operators.incidents import incidents
@@ -70,6 +71,39 @@ def test_running_combine_keeps_order(spark, bucket_rows):
     assert {r.i: (r.a, r.b) for r in running_combine(table, "key", "i", ["a", "b"], compose, bucket_rows).collect()} == expected
 
 
+def test_running_combine_folds_small_keys_once(spark, monkeypatch):
+    """Copies are dropped; only the rows of the large key are staged and combined with earlier buckets."""
+    staged = []
+
+    def stage(df, name, original=combine.stage):
+        staged.append(original(df, name))
+        return staged[-1]
+
+    monkeypatch.setattr(combine, "stage", stage)
+    rows = [(i, "large" if i % 2 else f"k{i % 20}", 1) for i in range(1000)]
+    table = spark.createDataFrame(rows + rows[::7], "i long, key string, n long").repartition(4)
+    found = running_combine(table, "key", "i", ["n"], lambda a, b: {"n": a["n"] + b["n"]}, 200, distinct=True).collect()
+    assert sorted((r.i, r.key, r.n) for r in found) == [(i, k, i // 2 + 1 if k == "large" else i // 20 + 1) for i, k, _ in rows]
+    assert [df.select("key").distinct().collect() for df in staged] == [[("large",)]]
+
+
+def test_running_stats_shuffle_the_readings_once(spark, sf0001):
+    plan = levels.sensor_running_stats(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_running_stats_of_odd_readings(spark):
+    """Readings made up for the test: copies, an empty name, and temperatures that are null, NaN or infinite."""
+    folder = new_work_dir(spark, "test-odd-readings")
+    rows = [(0, "", None), (1, "a", 2.0), (2, "", 1.0), (3, "a", float("nan")), (4, "A", float("inf")), (5, "a", 4.0), (5, "a", 4.0), (0, "", None)]
+    table = spark.createDataFrame([(q, s, q * 1000, t, START) for q, s, t in rows], "seq long, sensor_id string, times long, temperature double, arrival_ts timestamp")
+    table.write.parquet(f"{folder}/some/sensor_readings.parquet")
+    table.limit(0).write.parquet(f"{folder}/none/sensor_readings.parquet")
+    assert sorted(map(tuple, levels.sensor_running_stats(spark, f"{folder}/some").collect())) == [
+        (0, "", 0, None, None), (1, "a", 1, 2.0, 0.0), (2, "", 1, 1.0, 0.0), (3, "a", 1, 2.0, 0.0), (4, "A", 0, None, None), (5, "a", 2, 3.0, 1.0)]
+    assert levels.sensor_running_stats(spark, f"{folder}/none").isEmpty()
+
+
 @pytest.mark.parametrize("bucket_rows", [None, 500])
 def test_running_stats_of_a_large_sensor(spark, sf0001, bucket_rows):
     expected = defaultdict(list)

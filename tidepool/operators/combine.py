sensor_running_stats: shuffle the readings once and cut only large sensors

Symptom: with ten times the readings, the query shuffled nineteen times the data.
Evidence: once one sensor had over 2^20 readings, the readings of all sensors were cut into buckets, staged, joined and combined again; copies were also removed in two shuffles of their own, one of them only to count readings per sensor.
Fix: running_combine drops copies (equal seq within a sensor) where it folds, and only the rows of large keys are cut, staged and combined with earlier buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 538 s, shuffle 2.68 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 0.57 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 3221 -> 1632 s, shuffle 16.63 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 12.03 -> 3.39 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 654 -> 436 MB; with hot keys, at 1 GB of input CPU 564 -> 422 s, shuffle 2.70 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 0.88 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,9 +4,9 @@ The function takes two states and returns their combination, for many pairs at
 once: each state is a dictionary of NumPy arrays, one per state column.  It must be associative:
 ``combine(combine(a, b), c)`` equals ``combine(a, combine(b, c))``.  Then rows need not be
 folded one after the other.  Inside a batch, prefixes are built by doubling: each row is combined
-with the one 1, 2, 4, ... rows before it.  Keys larger than a bucket are cut into buckets,
+with the one 1, 2, 4, ... rows before it.  Only keys larger than a bucket are cut into buckets,
 which are folded side by side, and each bucket's rows are then combined with the state
-of all buckets before.
+of all buckets before.  The rows of all other keys are shuffled and folded once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, large_keys
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, in_blocks
 from tidepool.session import stage
 
 State = dict[str, np.ndarray]
@@ -37,14 +37,14 @@ def prefixes(state: State, first: np.ndarray, combine: Combine) -> State:
     return state
 
 
-def _fold(key: str, columns: Sequence[str], combine: Combine):
-    """Running states of rows sorted by key and bucket; memory holds one batch and the last state."""
+def _fold(by: Sequence[str], columns: Sequence[str], combine: Combine):
+    """Running states of each group of rows sorted by ``by``; memory holds one batch and the last state."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, carried = None, None
         for batch in batches:
             if batch.empty:
                 continue
-            names = list(zip(batch[key], batch["__bucket"]))
+            names = list(zip(*(batch[c] for c in by)))
             new = np.array([a != b for a, b in zip(names, [last, *names[:-1]])])
             new[0] = True
             first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
@@ -74,30 +74,32 @@ def _with_earlier(columns: Sequence[str], combine: Combine):
     return run
 
 
-def running_combine(df: DataFrame, key: str, order: str, columns: Sequence[str], combine: Combine, bucket_rows: int | None = None) -> DataFrame:
+def running_combine(df: DataFrame, key: str, order: str, columns: Sequence[str], combine: Combine, bucket_rows: int | None = None,
+                    distinct: bool = False) -> DataFrame:
     """Replace the state ``columns`` of each row by the combination of the key's states up to and with this row.
 
     ``columns`` hold each row's own state at first, numbers that are never null.  ``order`` is an
-    integer column, unique within a key; ``key`` is never null.  Other columns stay.
+    integer column, unique within a key; ``key`` is never null.  Other columns stay.  With ``distinct``,
+    rows of a key that share an ``order`` value are copies and only one of them is kept, without a shuffle of its own.
     """
-    width = bucket_rows or DEFAULT_BUCKET_ROWS
-    large = large_keys(df, [key], width)
-    bucket = F.expr(f"`{order}` div {int(width)}") if large != [] else F.lit(0).cast("long")
-    rows = df.withColumn("__bucket", bucket)
-
-    def fold(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-        return rows.repartition(*by).sortWithinPartitions(*by, order).mapInPandas(_fold(key, columns, combine), rows.schema)
-
-    folded = fold(rows, [key, "__bucket"], order)
-    if large == []:
-        return folded.drop("__bucket")
-    folded = stage(folded, "folded")
-    lasts = folded.groupBy(key, "__bucket").agg(F.max_by(F.struct(*columns), order).alias("state"))
-    totals = lasts.select(key, F.lit(0).cast("long").alias("__bucket"), F.col("__bucket").alias("__number"), "state.*")
-    by_number = Window.partitionBy(key).orderBy("__number")
-    earlier = fold(totals, [key], "__number").select(
-        key, F.col("__number").alias("__bucket"), F.lag(F.lit(True), 1, False).over(by_number).alias("__has_earlier"),
-        *(F.coalesce(F.lag(c).over(by_number), F.lit(0)).alias(f"__earlier_{c}") for c in columns))
-    joined = folded.join(earlier, [key, "__bucket"])
-    return joined.select(*rows.columns, "__has_earlier", *(f"__earlier_{c}" for c in columns)).mapInPandas(
-        _with_earlier(columns, combine), rows.schema).drop("__bucket")
+    rows, cut = in_blocks(df, [key], order, bucket_rows or DEFAULT_BUCKET_ROWS, "__bucket")
+
+    def fold(rows: DataFrame, by: Sequence[str], order: str, distinct: bool = False) -> DataFrame:
+        rows = rows.repartition(*by)
+        if distinct:
+            copy = F.row_number().over(Window.partitionBy(*by, order).orderBy(order))
+            rows = rows.withColumn("__copy", copy).where("__copy = 1").drop("__copy")
+        return rows.sortWithinPartitions(*by, order).mapInPandas(_fold(by, columns, combine), rows.schema)
+
+    folded = fold(rows.where("__bucket is null").drop("__bucket"), [key], order, distinct)
+    if not cut:
+        return folded
+    large = stage(fold(rows.where("__bucket is not null"), [key, "__bucket"], order, distinct), "folded")
+    lasts = large.groupBy(key, "__bucket").agg(F.max_by(F.struct(*columns), order).alias("state")).select(key, "__bucket", "state.*")
+    by_bucket = Window.partitionBy(key).orderBy("__bucket")
+    earlier = fold(lasts, [key], "__bucket").select(
+        key, "__bucket", F.lag(F.lit(True), 1, False).over(by_bucket).alias("__has_earlier"),
+        *(F.coalesce(F.lag(c).over(by_bucket), F.lit(0)).alias(f"__earlier_{c}") for c in columns))
+    joined = large.join(earlier, [key, "__bucket"])
+    return folded.unionByName(joined.select(*large.columns, "__has_earlier", *(f"__earlier_{c}" for c in columns)).mapInPandas(
+        _with_earlier(columns, combine), large.schema).drop("__bucket"))

@@ -199,10 +199,10 @@ def in_blocks(df: DataFrame, keys: Sequence[str], order: str, rows: int, name: s
 
     Rows of smaller keys have a null ``name``.  Also returns whether there is any larger key.
     """
-    data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-    hot = _large(data, rows, MAX_HOT_KEYS)
+    hot = large_keys(df, keys, rows)
     if hot == []:
         return df.withColumn(name, F.lit(None).cast("long")), False
+    data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     blocks = _bucket_hot_keys(data, F.expr(f"`{order}` div {int(rows)}"), hot, small=None)
     return blocks.withColumnRenamed(_BUCKET, name).drop(_KEY), True
 

@@ -96,10 +96,10 @@ def combine_moments(a: State, b: State) -> State:
 def sensor_running_stats(spark: SparkSession, folder: str, bucket_rows: int | None = None) -> DataFrame:
     """After each reading, the mean and deviation of the sensor's temperatures so far (null, NaN and infinite ones left out)."""
     counts = finite("temperature")
-    own = readings(spark, folder).dropDuplicates(["seq"]).select(
+    own = readings(spark, folder).select(
         "seq", "sensor_id", counts.cast("long").alias("n"), F.when(counts, F.col("temperature")).otherwise(0.0).alias("mean"),
         F.lit(0.0).alias("squares"))
-    folded = running_combine(own, "sensor_id", "seq", ["n", "mean", "squares"], combine_moments, bucket_rows)
+    folded = running_combine(own, "sensor_id", "seq", ["n", "mean", "squares"], combine_moments, bucket_rows, distinct=True)
     some = F.col("n") > 0
     return folded.select("seq", "sensor_id", "n", F.when(some, F.col("mean")).alias("mean"),
                          F.when(some, F.sqrt(F.col("squares") / F.greatest("n", F.lit(1)))).alias("deviation"))
