@@ -41,7 +41,8 @@ def test_monitor_survives_a_stop_between_its_tables(spark, sf0001, bucket_rows):
     assert sum(r.late for r in totals) > 0 and all(r.readings == r.in_sessions + r.late for r in totals)
 
 
-def test_sessions_compute_a_micro_batch_few_times(spark):
+@pytest.mark.parametrize("bucket_rows", [None, 100])
+def test_sessions_compute_a_micro_batch_few_times(spark, bucket_rows):
     """Work after the watermarks must not compute them, and with them the whole batch, again."""
     seen = spark.sparkContext.accumulator(0)
 
@@ -52,11 +53,23 @@ def test_sessions_compute_a_micro_batch_few_times(spark):
 
     rows = spark.range(1000).selectExpr("cast(id % 7 as string) key", "id seq", "id * 900 t").mapInArrow(counted, "key string, seq long, t long")
     folder = new_work_dir(spark, "test-session-reads")
-    sessions = EventTimeSessionStream("key", "seq", "t", 5000, 1000, None, f"{folder}/state", f"{folder}/out")
+    sessions = EventTimeSessionStream("key", "seq", "t", 5000, 1000, None, f"{folder}/state", f"{folder}/out", bucket_rows)
     sessions.process(rows, 0)
     sessions.flush(spark)
     assert sessions.results(spark).agg(F.sum("n")).first()[0] == 1000
-    assert seen.value <= 5 * 1000
+    assert seen.value <= 3 * 1000
+
+
+def test_sessions_of_odd_micro_batches(spark):
+    """An empty batch, copies within and between batches, a null key, and null and NaN values."""
+    folder = new_work_dir(spark, "test-session-odd")
+    sessions = EventTimeSessionStream("key", "seq", "t", 5000, 1000, "v", f"{folder}/state", f"{folder}/out")
+    one = [("a", 0, 0, 1.0), ("a", 0, 0, 1.0), (None, 1, 500, None), ("", 2, 600, float("nan"))]
+    two = [one[-1], ("a", 3, 1000, 2.0), (None, 4, 900, 3.0)]
+    for number, rows in enumerate([[], one, [], two]):
+        sessions.process(spark.createDataFrame(rows, "key string, seq long, t long, v double"), number)
+    sessions.flush(spark)
+    assert {(r.key, r.n, r.total) for r in sessions.results(spark).collect()} == {("a", 2, 3.0), (None, 2, 3.0), ("", 1, None)}
 
 
 def test_message_index_is_unharmed_by_redelivery(spark):

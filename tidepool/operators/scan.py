@@ -101,6 +101,7 @@ def prefix_scan(
     then: Sequence[str] = (),
     distinct: bool = False,
     hot_keys=DETECT,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add one column per spec: its aggregate over the earlier rows of the key.
 
@@ -109,7 +110,8 @@ def prefix_scan(
     order, so callers use a unique order (or ties between identical rows,
     where the choice cannot show).  ``hot_keys`` may pass the result of
     ``large_keys`` for the same rows and threshold, to skip finding the keys
-    larger than one bucket again.  With ``distinct``, rows that share an
+    larger than one bucket again, and ``rows`` the number of rows, to skip
+    counting them.  With ``distinct``, rows that share an
     ``order`` value are copies and only one of them is kept; this happens in
     the same stage as the scan, without a shuffle of its own.
 
@@ -148,7 +150,7 @@ def prefix_scan(
         *[_agg(s.kind, F.col(f"__scan_v{i}")).alias(f"__scan_t{i}") for i, s in enumerate(specs)]
     )
 
-    data = deal_rows(pre, df.count(), *part)
+    data = deal_rows(pre, df.count() if rows is None else rows, *part)
     if distinct:
         w_copy = Window.partitionBy(*part, order).orderBy(order)
         data = data.withColumn("__scan_copy", F.row_number().over(w_copy)).where("__scan_copy = 1").drop("__scan_copy")
@@ -185,21 +187,23 @@ def prefix_scan(
     return out.drop(*drop)
 
 
-def large_keys(df: DataFrame, keys: Sequence[str], rows: int, limit: int | None = None) -> list | None:
+def large_keys(df: DataFrame, keys: Sequence[str], rows: int, limit: int | None = None, count: str | None = None) -> list | None:
     """The keys with more than ``rows`` rows (as structs), or None when there are more than ``limit``.
 
-    One aggregate with a map-side partial count; at most ``limit`` keys reach the driver.
+    One aggregate with a map-side partial count; at most ``limit`` keys reach the driver.  If ``df`` holds
+    counts already, ``count`` names the column that says how many rows each of its rows stands for.
     """
     data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-    return _large(data, rows, MAX_HOT_KEYS if limit is None else limit)
+    return _large(data, rows, MAX_HOT_KEYS if limit is None else limit, count)
 
 
-def in_blocks(df: DataFrame, keys: Sequence[str], order: str, rows: int, name: str) -> tuple[DataFrame, bool]:
+def in_blocks(df: DataFrame, keys: Sequence[str], order: str, rows: int, name: str, hot_keys=DETECT) -> tuple[DataFrame, bool]:
     """Add the block of ``rows`` consecutive ``order`` values of each row whose key has more than ``rows`` rows.
 
     Rows of smaller keys have a null ``name``.  Also returns whether there is any larger key.
+    ``hot_keys`` may pass the result of ``large_keys`` for the same rows.
     """
-    hot = large_keys(df, keys, rows)
+    hot = large_keys(df, keys, rows) if isinstance(hot_keys, str) and hot_keys == DETECT else hot_keys
     if hot == []:
         return df.withColumn(name, F.lit(None).cast("long")), False
     data = df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
@@ -230,8 +234,8 @@ def _bucket_hot_keys(data: DataFrame, seq_bucket: Column, hot: list | None, smal
         "__hot_key", "__hot")
 
 
-def _large(data: DataFrame, rows: int, limit: int) -> list | None:
-    counts = data.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(int(rows)))
+def _large(data: DataFrame, rows: int, limit: int, count: str | None = None) -> list | None:
+    counts = data.groupBy(_KEY).agg((F.sum(count) if count else F.count(F.lit(1))).alias("__n")).where(F.col("__n") > F.lit(int(rows)))
     found = counts.select(_KEY).limit(limit + 1).collect()
     return None if len(found) > limit else [r[0] for r in found]
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, bucket_rows_for_range, deal_rows, in_blocks, prefix_scan
+from tidepool.operators.scan import DEFAULT_BUCKET_ROWS, Prefix, bucket_rows_for_range, deal_rows, in_blocks, large_keys, prefix_scan
 from tidepool.operators.sequential import EPOCH, SessionBook, with_epochs
 from tidepool.session import stage
 from tidepool.streaming.runner import latest_batch_id
@@ -40,6 +40,7 @@ from tidepool.streaming.runner import latest_batch_id
 _OPEN_SCHEMA = "key string, start long, last long, n long, n_values long, total double, number long"
 _OUT_SCHEMA = "key string, start long, last long, n long, n_values long, total double, number long, status string"
 _META_SCHEMA = "max_time long, max_seq long"
+_KEYS_SCHEMA = "key string, max_time long, min_seq long, max_seq long, rows long"
 _NONE = -(1 << 62)
 
 
@@ -131,12 +132,19 @@ class EventTimeSessionStream:
             F.col(self.time_ms).cast("long").alias("t"),
             (F.col(self.value).cast("double") if self.value else F.lit(None).cast("double")).alias("v"),
         ).where(F.col("seq") > F.lit(max_seq))
-        stats = rows.agg(F.max("t").alias("max_time"), F.min("seq").alias("min_seq"),
-                         F.max("seq").alias("max_seq"), F.count("*").alias("rows")).first()
+        # One pass over the batch finds its bounds and its large keys.
+        path = f"{self.state_dir}/keys/batch={batch_id}"
+        rows.groupBy("key").agg(F.max("t").alias("max_time"), F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"),
+                                F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+        keys = spark.read.schema(_KEYS_SCHEMA).parquet(path)
+        stats = keys.agg(F.max("max_time").alias("max_time"), F.min("min_seq").alias("min_seq"),
+                         F.max("max_seq").alias("max_seq"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
         width = self.bucket_rows or bucket_rows_for_range(spark, stats["min_seq"], stats["max_seq"])
-        rows, cut = in_blocks(rows, ["key"], "seq", self.bucket_rows or DEFAULT_BUCKET_ROWS, "block")
+        block_rows = self.bucket_rows or DEFAULT_BUCKET_ROWS
+        large_ones = large_keys(keys, ["key"], block_rows, count="rows")
+        rows, cut = in_blocks(rows, ["key"], "seq", block_rows, "block", large_ones)
         scanned = prefix_scan(rows, "seq", [Prefix("__m", "max", "t")], inclusive=False, bucket_rows=width,
-                              distinct=True)
+                              distinct=True, rows=stats["rows"])
         scanned = scanned.withColumn("wm", F.greatest(F.col("__m"), F.lit(max_time)) - F.lit(self.delay)).drop("__m")
         new_max_time = max(max_time, stats["max_time"]) if stats["max_time"] is not None else max_time
         new_max_seq = max(max_seq, stats["max_seq"]) if stats["max_seq"] is not None else max_seq
@@ -149,7 +157,7 @@ class EventTimeSessionStream:
             large = scanned.where("block is not null").join(held, F.col("key").eqNullSafe(F.col("held_key")), "left").drop("held_key")
             large = with_epochs(large, "key", "seq", "t",
                                 lambda prev: F.greatest(prev, F.col("held_last")) + F.lit(self.gap - 1) <= F.col("wm"),
-                                bucket_rows=self.bucket_rows)
+                                bucket_rows=self.bucket_rows, hot_keys=large_ones)
             scanned = scanned.where("block is null").withColumn(EPOCH, first).unionByName(large.drop("held_last"))
         else:
             scanned = scanned.withColumn(EPOCH, first)
